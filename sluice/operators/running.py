@@ -174,7 +174,8 @@ def running_top_k(df: DataFrame, k: int = 3, key: str = "id", order: str = "seq"
     if plan.hot_keys == 0:
         rows = b.withColumn("_carry", F.array().cast("array<int>"))
     else:
-        summaries = (b.where(F.col(value).isNotNull()).groupBy(key, _BUCKET)
+        # Every bucket gets a summary row, also one whose values are all null.
+        summaries = (b.groupBy(key, _BUCKET)
                      .agg(F.slice(F.sort_array(F.collect_list(value), False), 1, k).alias("_top")))
 
         def carry(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -229,7 +230,8 @@ def running_histogram(df: DataFrame, key: str = "id", order: str = "seq", value:
         rows = (b.withColumn("_ck", F.array().cast("array<int>"))
                 .withColumn("_cv", F.array().cast("array<bigint>")))
     else:
-        counts = (b.where(F.col(value).isNotNull()).groupBy(key, _BUCKET, value).count())
+        # Null values are kept as their own group so that every bucket gets a carry row.
+        counts = b.groupBy(key, _BUCKET, value).count()
 
         def carry(pdf: pd.DataFrame) -> pd.DataFrame:
             pdf = pdf.sort_values(_BUCKET)
@@ -241,7 +243,8 @@ def running_histogram(df: DataFrame, key: str = "id", order: str = "seq", value:
                 ks.append([i for i, _ in items])
                 vs.append([c for _, c in items])
                 for v, c in zip(grp[value], grp["count"]):
-                    acc[int(v)] = acc.get(int(v), 0) + int(c)
+                    if not pd.isna(v):
+                        acc[int(v)] = acc.get(int(v), 0) + int(c)
             name = pdf[key].iloc[0]
             return pd.DataFrame({key: [name] * len(buckets), _BUCKET: buckets, "_ck": ks, "_cv": vs})
 
