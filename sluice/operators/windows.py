@@ -161,13 +161,59 @@ def window_top_n(df: DataFrame, size: int = 10, slide: int = 5, n: int = 2, ts:
     return top_n_per_window(counts, n)
 
 
-def window_process(df: DataFrame, fn: Callable[[tuple, pd.DataFrame], pd.DataFrame], schema: str,
-                   size_s: float = 5, key: str = "id", time: str = "proc_time") -> DataFrame:
-    """Run ``fn((key, window_start, window_end), rows)`` on all rows of each key and
-    tumbling processing-time window, and return the rows it emits.
-
-    Groups are one key's rows in one window, so their size is bounded by the
-    window length; they are handed to ``fn`` as Arrow-backed pandas frames."""
-    grouped = df.withColumn("_w", proc_window(time, size_s)).select(
-        "*", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end")).drop("_w")
-    return grouped.groupBy(key, "window_start", "window_end").applyInPandas(fn, schema)
+def window_process(df: DataFrame, fn: Callable, schema: str, size_s: float = 5, key: str = "id",
+                   time: str = "proc_time", per_group: bool = True) -> DataFrame:
+    """Run user logic on all rows of each key and tumbling processing-time window,
+    and return the rows it emits (columns given by ``schema``).
+
+    With ``per_group`` (the default), ``fn((key, window_start, window_end), rows)``
+    is called once per window and returns a pandas DataFrame or a list of row
+    tuples.  Otherwise ``fn(rows)`` receives a pandas DataFrame of whole windows
+    (with ``key, window_start, window_end`` columns) and may process them in one
+    vectorized call.
+
+    Rows are hash-partitioned on ``(key, window)`` and sorted inside each
+    partition, then streamed through ``mapInPandas``.  A window cut by an Arrow
+    batch boundary is carried to the next batch, so the logic always sees whole
+    windows; memory holds one batch plus one window.
+    """
+    w = proc_window(time, size_s)
+    rows = df.select("*", w.start.alias("window_start"), w.end.alias("window_end"))
+    placed = rows.repartition(key, "window_start").sortWithinPartitions(key, "window_start")
+    group_cols = [key, "window_start", "window_end"]
+    names = [f.strip().split()[0] for f in schema.split(",")]
+
+    def emit(groups: pd.DataFrame):
+        if not per_group:
+            return fn(groups)
+        parts, tuples = [], []
+        for k, g in groups.groupby(group_cols, sort=False, dropna=False):
+            res = fn(k, g)
+            if isinstance(res, pd.DataFrame):
+                parts.append(res)
+            else:
+                tuples.extend(res)
+        if tuples:
+            parts.append(pd.DataFrame.from_records(tuples, columns=names))
+        return pd.concat(parts, ignore_index=True) if parts else None
+
+    def run(batches):
+        pending = None
+        for pdf in batches:
+            if pending is not None:
+                pdf = pd.concat([pending, pdf], ignore_index=True)
+            if pdf.empty:
+                pending = None
+                continue
+            tail = (pdf[key] == pdf[key].iloc[-1]) & (pdf["window_start"] == pdf["window_start"].iloc[-1])
+            pending, done = pdf[tail], pdf[~tail]
+            if not done.empty:
+                out = emit(done)
+                if out is not None and len(out):
+                    yield out
+        if pending is not None and not pending.empty:
+            out = emit(pending.reset_index(drop=True))
+            if out is not None and len(out):
+                yield out
+
+    return placed.mapInPandas(run, schema)

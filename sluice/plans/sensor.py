@@ -461,21 +461,20 @@ def session_summary(spark: SparkSession, data_dir: str, gap_s: int = 60) -> Data
 def window_process(spark: SparkSession, data_dir: str, size_s: float = 5) -> DataFrame:
     """User logic over all readings of one sensor and processing-time window.
 
-    The logic here summarises the window: its row count, the median level and the
-    level range, with the window bounds it was given."""
-
-    def summarise(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        sensor, start, end = key
-        levels = pdf["vc"].dropna()
-        return pd.DataFrame({
-            "id": [sensor], "window_start": [start], "window_end": [end], "cnt": [len(pdf)],
-            "vc_median": [float(levels.median()) if len(levels) else None],
-            "vc_range": [int(levels.max() - levels.min()) if len(levels) else None],
-        })
+    The logic here summarises each window it is given: row count, median level
+    and level range, with the window bounds.  It is written against whole
+    windows in pandas and handed many windows per call."""
+
+    def summarise(windows: pd.DataFrame) -> pd.DataFrame:
+        g = windows.groupby(["id", "window_start", "window_end"], sort=False)["vc"]
+        out = g.agg(cnt="size", vc_median="median", vc_max="max", vc_min="min").reset_index()
+        out["vc_range"] = (out["vc_max"] - out["vc_min"]).astype("Int64")
+        return out[["id", "window_start", "window_end", "cnt", "vc_median", "vc_range"]]
 
     df = tables.readings(spark, data_dir, "id", "vc", "proc_time")
     return W.window_process(df, summarise, "id string, window_start timestamp, window_end timestamp, "
-                                           "cnt bigint, vc_median double, vc_range bigint", size_s)
+                                           "cnt bigint, vc_median double, vc_range bigint", size_s,
+                            per_group=False)
 
 
 # --- partitioning -----------------------------------------------------------------------------

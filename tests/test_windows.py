@@ -71,3 +71,23 @@ def test_window_process_gets_key_and_bounds(spark):
 
     got = collect(W.window_process(df, fn, "id string, start timestamp, n bigint", 5))
     assert got == [("s1", at(0), 2), ("s2", at(5), 1)]
+
+
+def test_window_process_vectorized_matches_per_group(spark):
+    import random
+
+    rng = random.Random(4)
+    rows = [(rng.choice(["s1", "s2", "s3"]), at(rng.randint(0, 300) / 7), rng.randint(0, 9)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "id string, proc_time timestamp, vc int")
+
+    def one(key, pdf):
+        return [(key[0], key[1], len(pdf), int(pdf["vc"].sum()))]
+
+    def many(pdf):
+        out = pdf.groupby(["id", "window_start"], sort=False)["vc"].agg(n="size", s="sum").reset_index()
+        return out[["id", "window_start", "n", "s"]].rename(columns={"window_start": "start"})
+
+    schema = "id string, start timestamp, n bigint, s bigint"
+    a = collect(W.window_process(df, one, schema, 5))
+    b = collect(W.window_process(df, many, schema, 5, per_group=False))
+    assert a == b and sum(r[2] for r in a) == 3000
