@@ -3,7 +3,7 @@ parsing, replay removal and an ingest quality report."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import tables
@@ -41,12 +41,10 @@ def first_reads(df: DataFrame, order: str = "line_no") -> DataFrame:
     """Keep the first read (smallest ``line_no``) of each (partition, offset) record.
 
     A record is read at most a few times, so the groups are small whatever the
-    key skew of the payload; ``max_by``-style selection keeps it a partial
-    aggregate instead of a sort."""
-    cols = [c for c in df.columns if c not in ("kafka_partition", "kafka_offset")]
-    first = F.min(F.struct(F.col(order), *[F.col(c) for c in cols if c != order])).alias("_first")
-    return (df.groupBy("kafka_partition", "kafka_offset").agg(first)
-            .select("kafka_partition", "kafka_offset", *[F.col(f"_first.{c}").alias(c) for c in cols]))
+    skew of the payload.  The ``row_number() = 1`` filter lets Spark keep only the
+    first row of each record within each task before the shuffle."""
+    w = Window.partitionBy("kafka_partition", "kafka_offset").orderBy(order)
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 DEDUPE_REPLAYED_MESSAGES_SQL = """
@@ -77,13 +75,16 @@ FROM p GROUP BY 1
 
 
 def sensor_ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly counts of records read, repeats, valid, invalid and tombstone values."""
+    """Hourly counts of records read, repeats, valid, invalid and tombstone values.
+
+    A read is a repeat when its record was read with a smaller ``line_no``; the
+    first read of each record comes from a window over the record's few reads."""
     df = tables.sensor_messages(spark, data_dir, "line_no", "arrived", "kafka_partition", "kafka_offset", "value")
-    first = df.groupBy("kafka_partition", "kafka_offset").agg(F.min("line_no").alias("_first"))
+    first = F.min("line_no").over(Window.partitionBy("kafka_partition", "kafka_offset"))
     p = parse_sensor_value(F.col("value"))
-    rows = df.join(first, ["kafka_partition", "kafka_offset"], "left").select(
+    rows = df.select(
         F.date_trunc("hour", F.col("arrived")).alias("hour"),
-        (F.col("line_no") > F.col("_first")).alias("_repeat"),
+        (F.col("line_no") > first).alias("_repeat"),
         p["valid"].alias("_valid"), F.col("value").isNull().alias("_tomb"))
     one = F.lit(1)
     return rows.groupBy("hour").agg(
