@@ -184,3 +184,83 @@ def test_interval_join_and_sql_on_streams(spark):
     assert view.isStreaming
     run(SS.append_to_table(view, sql_out, sql_ckpt))
     assert collect(spark.read.parquet(sql_out), "seq") == [(12,), (13,), (14,)]
+
+
+def test_interval_join_with_late_outputs_on_streams(spark):
+    from sluice.streaming.joins import IntervalJoinWithLate
+
+    rng = random.Random(21)
+    left, right = [], []
+    t = 100
+    for i in range(400):
+        t += rng.randint(0, 2)
+        ts = t - (rng.randint(5, 30) if rng.random() < 0.08 else rng.randint(0, 2))
+        row = (i, rng.choice(["a", "a", "b", "c"]), ts, T0 + dt.timedelta(seconds=i))
+        (left if rng.random() < 0.5 else right).append(row)
+    l = spark.createDataFrame(left, "seq bigint, key string, ts bigint, proc_time timestamp")
+    r = spark.createDataFrame([(s, k, ts, s % 50, p) for s, k, ts, p in right],
+                              "seq bigint, key string, ts bigint, v int, proc_time timestamp")
+    want = J.join_interval_late(l, r, 1, 3)
+    lsrc, rsrc, out, work, ckpt = fresh("l"), fresh("r"), fresh("out"), fresh("work"), fresh("ckpt")
+    job = IntervalJoinWithLate(out, work, bound=1, delay=3)
+    cuts = [0, 100, 200, 300, 400]
+    for phase in range(2):
+        for c in range(2):
+            lo, hi = cuts[2 * phase + c], cuts[2 * phase + c + 1]
+            for df, src in ((l, lsrc), (r, rsrc)):
+                df.where((F.col("seq") >= lo) & (F.col("seq") < hi)).coalesce(1).write.mode("append").parquet(src)
+            time.sleep(0.02)
+        ls = spark.readStream.schema("seq bigint, key string, ts bigint, proc_time timestamp") \
+            .option("maxFilesPerTrigger", 1).parquet(lsrc)
+        rs = spark.readStream.schema("seq bigint, key string, ts bigint, v int, proc_time timestamp") \
+            .option("maxFilesPerTrigger", 1).parquet(rsrc)
+        run(job.start(ls, rs, ckpt))
+    got = job.outputs(spark)
+    for kind in ("matched", "late_left", "late_right"):
+        assert collect(got[kind]) == collect(want[kind]), kind
+    assert len(collect(want["late_left"])) + len(collect(want["late_right"])) > 0
+    assert len(collect(want["matched"])) > 0
+
+
+def _forget_last_commit(checkpoint):
+    """Make the query look as if it crashed after its last batch wrote its output
+    but before the batch was committed (removes a file this test's query made)."""
+    import os
+
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    return last
+
+
+def test_word_totals_survive_a_crash_before_commit(spark):
+    values = [f"w{i % 11} {'x' if i % 3 else 'y y'}" for i in range(200)]
+    df = spark.createDataFrame([(i, T0, v) for i, v in enumerate(values)], "line_id bigint, arrived timestamp, line string")
+    src, out, ckpt = fresh("in"), fresh("out"), fresh("ckpt")
+    for _ in stage(df, src, "line_id"):
+        stream = spark.readStream.schema("line_id bigint, arrived timestamp, line string") \
+            .option("maxFilesPerTrigger", 1).parquet(src)
+        run(ST.restartable_word_count(stream, out, ckpt))
+        _forget_last_commit(ckpt)
+    stream = spark.readStream.schema("line_id bigint, arrived timestamp, line string").parquet(src)
+    run(ST.restartable_word_count(stream, out, ckpt))
+    assert collect(ST.word_totals(spark, out)) == collect(T.word_count(df))
+
+
+def test_rolling_sink_survives_a_crash_before_commit(spark, readings):
+    from sluice.sources.files import RollingFileSink
+
+    src, root, ckpt = fresh("in"), fresh("roll"), fresh("ckpt")
+    sink = RollingFileSink(root, prefix="sensor", suffix=".log", max_bytes=512, tasks=3)
+    for _ in stage(readings, src, "seq"):
+        run(sink.start(spark.readStream.schema(READINGS).option("maxFilesPerTrigger", 1).parquet(src), ckpt))
+        _forget_last_commit(ckpt)
+    run(sink.start(spark.readStream.schema(READINGS).parquet(src), ckpt))
+    got = collect(sink.read(spark))
+    want = collect(readings.select(F.date_format("proc_time", "yyyy-MM-dd--HH").alias("bucket"),
+                                   F.concat_ws(",", "id", F.coalesce(F.col("ts").cast("string"), F.lit("null")),
+                                               F.coalesce(F.col("vc").cast("string"), F.lit("null")))))
+    assert got == want
