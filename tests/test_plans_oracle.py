@@ -10,6 +10,7 @@ from sluice.plans import event_time as ET
 from sluice.plans import generators as G
 from sluice.plans import ingest as I
 from sluice.plans import joins as J
+from sluice.plans import quality as Q
 from sluice.plans import sensor as S
 from sluice.plans import text as TX
 
@@ -74,6 +75,8 @@ JOBS = [
     (I.dedupe_replayed_messages, I.DEDUPE_REPLAYED_MESSAGES_SQL),
     (I.sensor_ingest_quality_report, I.SENSOR_INGEST_QUALITY_REPORT_SQL),
     (G.number_sequence_job, G.NUMBER_SEQUENCE_SQL),
+    (Q.dedupe_readings, Q.DEDUPE_READINGS_SQL),
+    (Q.sensor_id_variants, Q.SENSOR_ID_VARIANTS_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
@@ -120,3 +123,25 @@ def test_running_histogram_matches_model(spark, data_root):
         want[seq] = tuple(sorted(h.items()))
     got = {r.seq: tuple(sorted(r.histogram.items())) for r in S.running_histogram(spark, folder).collect()}
     assert got == want
+
+
+def test_arrival_delay_profile_against_exact_values(spark, data_root):
+    import duckdb
+
+    folder = os.path.join(data_root, "sf0.001")
+    got = {r.hour: r for r in Q.arrival_delay_profile(spark, folder).collect()}
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    exact = con.execute(f"""
+        SELECT date_trunc('hour', proc_time) AS hour, COUNT(*), MAX(d), COUNT(*) FILTER (WHERE d < 0),
+               quantile_disc(d, 0.5), list(d ORDER BY d)
+        FROM (SELECT proc_time, (epoch_us(proc_time) - ts * 1000000) / 1e6 AS d
+              FROM read_parquet('{folder}/readings.parquet') WHERE ts IS NOT NULL) GROUP BY 1""").fetchall()
+    assert len(got) == len(exact)
+    for hour, n, mx, ahead, _, ds in exact:
+        row = got[hour.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)]
+        assert (row.readings, row.ahead) == (n, ahead)
+        assert abs(row.delay_max_s - mx) < 1e-6
+        # the approximate median has a rank error of at most n / accuracy
+        rank = sum(1 for d in ds if d <= row.delay_p50_s)
+        assert abs(rank - n / 2) <= 1 + n / 10000 + 1
