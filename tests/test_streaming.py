@@ -140,14 +140,15 @@ def test_text_line_stream_delivers_each_line_once(spark, per_trigger):
     assert got == sorted(v.rstrip("\r") for v in values)
 
 
-def test_sensor_ingest_drops_repeats_across_batches(spark):
+@pytest.mark.parametrize("horizon", [100_000, 2, None])
+def test_sensor_ingest_drops_repeats_across_batches(spark, horizon):
     msgs = [(1, 0, 0, "s1,1,2"), (2, 0, 1, "s1,2,3"), (3, 1, 0, "bad"), (4, 0, 0, "s1,1,2"), (5, 0, 2, None),
             (6, 1, 1, "s2,7201,4"), (7, 0, 1, "s1,2,3"), (8, 1, 0, "bad")]
     schema = ("line_no bigint, arrived timestamp, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, "
               "msg_key string, value string")
     df = spark.createDataFrame([(n, T0, p, o, T0, None, v) for n, p, o, v in msgs], schema)
     src, ckpt = fresh("in"), fresh("ckpt")
-    job = SS.SensorIngest(fresh("table"), fresh("quarantine"))
+    job = SS.SensorIngest(fresh("table"), fresh("quarantine"), horizon=horizon)
     for _ in stage(df, src, "line_no"):
         run(job.start(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src), ckpt))
     assert collect(job.sensor_table(spark), "kafka_partition", "kafka_offset", "id", "ts", "vc", "hour") == [
