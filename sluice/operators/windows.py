@@ -149,6 +149,18 @@ def top_n_per_window(counts: DataFrame, n: int, window: str = "window_end", valu
             .where(F.col("rank") <= n).select(window, "rank", value, cnt))
 
 
+def format_top_n_report(top: DataFrame, window: str = "window_end", value: str = "vc") -> DataFrame:
+    """Render ranked rows (``window_end, rank, vc, cnt``) as one text block per
+    window: a header line with the window end, then ``No.<rank> vc=<v> count=<c>``
+    per rank, in rank order."""
+    line = F.format_string("No.%d %s=%s count=%d", F.col("rank"), F.lit(value), F.col(value).cast("string"),
+                           F.col("cnt"))
+    lines = F.transform(F.sort_array(F.collect_list(F.struct(F.col("rank"), line.alias("l")))), lambda x: x["l"])
+    header = F.format_string("window end %d", F.col(window))
+    return (top.groupBy(window).agg(lines.alias("_lines"))
+            .select(window, F.array_join(F.concat(F.array(header), F.col("_lines")), "\n").alias("report")))
+
+
 def window_top_n(df: DataFrame, size: int = 10, slide: int = 5, n: int = 2, ts: str = "ts",
                  value: str = "vc") -> DataFrame:
     """The ``n`` most frequent values across all keys per sliding event-time window.

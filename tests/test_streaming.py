@@ -265,3 +265,48 @@ def test_rolling_sink_survives_a_crash_before_commit(spark, readings):
                                    F.concat_ws(",", "id", F.coalesce(F.col("ts").cast("string"), F.lit("null")),
                                                F.coalesce(F.col("vc").cast("string"), F.lit("null")))))
     assert got == want
+
+
+def test_keyed_process_stream_resumes_state(spark, readings):
+    from sluice.operators.process import JumpDetector
+    from sluice.streaming.process import keyed_process_stream
+
+    src, out, ckpt = fresh("in"), fresh("out"), fresh("ckpt")
+    for _ in stage(readings, src, "seq"):
+        stream = spark.readStream.schema(READINGS).option("maxFilesPerTrigger", 1).parquet(src)
+        run(SS.append_to_table(keyed_process_stream(stream.select("seq", "id", "vc"), JumpDetector(10)), out, ckpt))
+    assert collect(spark.read.parquet(out)) == collect(R.jump_alert(readings))
+
+
+def test_observe_stream_and_insert_stream(spark, readings):
+    from sluice.streaming.process import insert_stream, observe_stream
+
+    src, ckpt, loc = fresh("in"), fresh("ckpt"), fresh("table")
+    readings.write.parquet(src + "/x")
+    table = f"sink_{abs(hash(loc)) % 10**8}"
+    spark.sql(f"CREATE TABLE {table} (seq BIGINT, id STRING, ts BIGINT, vc INT) USING parquet LOCATION '{loc}'")
+    stream = spark.readStream.schema(READINGS).parquet(src + "/x").select("seq", "id", "ts", "vc")
+    q = insert_stream(observe_stream(stream, "num-lines"), table, ckpt)
+    run(q)
+    counted = sum(p["observedMetrics"]["num-lines"]["num-lines"] for p in q.recentProgress
+                  if p.get("observedMetrics"))
+    assert counted == readings.count()
+    assert collect(spark.table(table)) == collect(readings.select("seq", "id", "ts", "vc"))
+
+
+def test_number_sequence_stream_equals_table(spark):
+    from sluice.sources.generators import number_sequence, number_sequence_stream
+
+    out, ckpt = fresh("out"), fresh("ckpt")
+    q = SS.append_to_table(number_sequence_stream(spark, 25, rows_per_second=20), out, ckpt,
+                           available_now=False, interval="1 second")
+    deadline = time.time() + 60
+    while time.time() < deadline:
+        time.sleep(1)
+        try:
+            if spark.read.parquet(out).count() >= 25:
+                break
+        except Exception:
+            continue
+    q.stop()
+    assert collect(spark.read.parquet(out)) == collect(number_sequence(spark, 25))

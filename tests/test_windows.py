@@ -91,3 +91,9 @@ def test_window_process_vectorized_matches_per_group(spark):
     a = collect(W.window_process(df, one, schema, 5))
     b = collect(W.window_process(df, many, schema, 5, per_group=False))
     assert a == b and sum(r[2] for r in a) == 3000
+
+
+def test_format_top_n_report(spark):
+    top = spark.createDataFrame([(10, 2, 1, 2), (10, 1, 3, 3)], "window_end bigint, rank int, vc int, cnt bigint")
+    got = collect(W.format_top_n_report(top))
+    assert got == [(10, "window end 10\nNo.1 vc=3 count=3\nNo.2 vc=1 count=2")]
