@@ -47,3 +47,41 @@ def insert_stream(stream: DataFrame, table: str, checkpoint: str, available_now:
     if available_now:
         w = w.trigger(availableNow=True)
     return w.toTable(table)
+
+
+TIMER_SCHEMA = "id string, deadline_ms bigint, watermark_ms bigint"
+
+
+def event_timer_stream(readings: DataFrame, offset_ms: int = 5000, delay_s: int = 0, key: str = "id",
+                       ts: str = "ts") -> DataFrame:
+    """Event-time timers on a readings stream: each reading sets a timer for its key
+    at ``ts * 1000 + offset_ms``; a timer fires once the watermark (largest event
+    time minus ``delay_s``) passes it.  Emits ``id, deadline_ms, watermark_ms``
+    once per distinct timer, in the micro-batch after the watermark passed it.
+
+    Pending deadlines of a key live in the state store; the key's timeout is its
+    earliest pending deadline."""
+
+    def step(k, chunks, state):
+        pending = set(state.get[0]) if state.exists else set()
+        if not state.hasTimedOut:
+            for pdf in chunks:
+                pending |= {int(t) * 1000 + offset_ms for t in pdf[ts].dropna()}
+        # timers the watermark has already passed fire now (late readings can set such timers)
+        wm = state.getCurrentWatermarkMs()
+        fired = sorted(d for d in pending if d < wm)
+        pending -= set(fired)
+        if pending:
+            state.update((sorted(pending),))
+            state.setTimeoutTimestamp(min(pending))
+        elif state.exists:
+            state.remove()
+        yield pd.DataFrame({"id": [k[0]] * len(fired), "deadline_ms": fired,
+                            "watermark_ms": [wm] * len(fired)}).astype({"deadline_ms": "int64",
+                                                                        "watermark_ms": "int64"})
+
+    rows = (readings.where(F.col(ts).isNotNull())
+            .withColumn("_event_time", F.timestamp_seconds(F.col(ts)))
+            .withWatermark("_event_time", f"{int(delay_s)} seconds"))
+    return rows.groupBy(key).applyInPandasWithState(
+        step, TIMER_SCHEMA, "pending array<long>", "append", GroupStateTimeout.EventTimeTimeout)

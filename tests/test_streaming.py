@@ -310,3 +310,21 @@ def test_number_sequence_stream_equals_table(spark):
             continue
     q.stop()
     assert collect(spark.read.parquet(out)) == collect(number_sequence(spark, 25))
+
+
+def test_event_timer_stream_fires_each_timer_once(spark, readings):
+    from sluice.operators.event_time import event_timers
+    from sluice.streaming.process import event_timer_stream
+
+    src, out, ckpt = fresh("in"), fresh("out"), fresh("ckpt")
+    for _ in stage(readings, src, "seq"):
+        stream = spark.readStream.schema(READINGS).option("maxFilesPerTrigger", 1).parquet(src)
+        run(SS.append_to_table(event_timer_stream(stream, 5000), out, ckpt))
+    got = collect(spark.read.parquet(out), "id", "deadline_ms")
+    assert len(got) == len(set(got)) > 0
+    fired_in_batch = {(r[0], r[1]) for r in collect(event_timers(readings, 5000)) if r[2] is not None}
+    # a stream advances its watermark once per micro-batch, so it fires a subset
+    # of what the per-row rule fires, and every timer it fires is due by the end
+    assert set(got) <= fired_in_batch
+    wm = spark.read.parquet(out).agg(F.max("watermark_ms")).first()[0]
+    assert all(d < wm for _, d in got)
