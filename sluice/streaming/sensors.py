@@ -40,28 +40,37 @@ def _start(writer, checkpoint: str, available_now: bool, interval: str | None) -
 JUMP_SCHEMA = "seq bigint, id string, vc int, prev_vc int"
 
 
-def jump_alert_stream(readings: DataFrame, limit: int = 10, key: str = "id", order: str = "seq") -> DataFrame:
+def jump_alert_stream(readings: DataFrame, limit: int = 10, key: str = "id", order: str = "seq",
+                      key_groups: int = 64) -> DataFrame:
     """Jump alerts on a readings stream: the previous non-null level of each sensor
     is kept in the state store, so every reading is judged once, in order, across
-    micro-batches and restarts."""
+    micro-batches and restarts.
+
+    Sensors are hashed into ``key_groups`` groups whose state maps each sensor to
+    its last level; a group's micro-batch is judged with vectorized pandas in one
+    call (per-sensor forward fill and shift), not one call per sensor."""
 
     def judge(k, chunks, state):
-        prev = int(state.get[0]) if state.exists else 0
-        pdf = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
-        out = []
-        for s, v in zip(pdf[order], pdf["vc"]):
-            if pd.isna(v):
-                continue
-            v = int(v)
-            if abs(v - prev) > limit:
-                out.append((int(s), k[0], v, prev))
-            prev = v
-        state.update((prev,))
-        yield pd.DataFrame.from_records(out, columns=["seq", "id", "vc", "prev_vc"]).astype(
-            {"seq": "int64", "vc": "int32", "prev_vc": "int32"})
-
-    return (readings.select(order, key, "vc").groupBy(key)
-            .applyInPandasWithState(judge, JUMP_SCHEMA, "prev long", "append", GroupStateTimeout.NoTimeout))
+        pdf = pd.concat(list(chunks), ignore_index=True).sort_values([key, order], kind="stable")
+        known = dict(zip(state.get[0], state.get[1])) if state.exists else {}
+        vc = pdf["vc"].astype("float64")
+        last_seen = vc.groupby(pdf[key], sort=False).ffill()
+        prev = last_seen.groupby(pdf[key], sort=False).shift(1)
+        prev = prev.fillna(pdf[key].map(known)).fillna(0.0)
+        hit = vc.notna() & ((vc - prev).abs() > limit)
+        out = pd.DataFrame({order: pdf.loc[hit, order].astype("int64").values,
+                            key: pdf.loc[hit, key].astype(object).values,
+                            "vc": vc[hit].astype("int32").values,
+                            "prev_vc": prev[hit].astype("int32").values})
+        latest = pdf.assign(_v=vc).dropna(subset=["_v"]).groupby(key, sort=False)["_v"].last()
+        for sensor, v in latest.items():
+            known[sensor] = int(v)
+        state.update((list(known.keys()), list(known.values())))
+        yield out
+
+    grouped = readings.select(order, key, "vc").withColumn("_group", F.pmod(F.xxhash64(key), F.lit(key_groups)))
+    return grouped.groupBy("_group").applyInPandasWithState(
+        judge, JUMP_SCHEMA, "sensors array<string>, levels array<long>", "append", GroupStateTimeout.NoTimeout)
 
 
 def append_to_table(df: DataFrame, out: str, checkpoint: str, available_now: bool = True,
