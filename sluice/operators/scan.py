@@ -155,54 +155,59 @@ def _combine(r: Running, carried: Column, inner: Column) -> Column:
     return F.coalesce(inner, carried["v"])
 
 
-def _prepare(r: Running) -> Running:
-    # Sums of integers are carried as 64-bit values so that they never wrap.
-    if r.kind == "sum":
-        return Running("sum", r.col)
-    return r
-
-
 def bucketize(df: DataFrame, keys: Sequence[str], range_col: str,
               rows_per_bucket: int | None = None) -> tuple[DataFrame, Bucketing]:
-    """Add the scan bucket column to ``df`` (see the module docstring)."""
+    """Add the scan bucket column to ``df`` (see the module docstring).
+
+    One aggregate pass gives, per key, the row count and the range of the order
+    column; the global size and range and the list of hot keys are read from
+    that per-key table, so the input is scanned once for planning."""
     spark = df.sparkSession
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(range_col).alias("lo"),
-                   F.max(range_col).alias("hi")).first()
-    n = int(stats["n"] or 0)
-    lo = int(stats["lo"]) if stats["lo"] is not None else 0
-    hi = int(stats["hi"]) if stats["hi"] is not None else 0
-    if rows_per_bucket is None:
-        per_task = math.ceil(n / max(1, default_parallelism(spark)))
-        rows_per_bucket = min(MAX_ROWS_PER_BUCKET, max(MIN_ROWS_PER_BUCKET, per_task))
-    rows_per_bucket = max(1, int(rows_per_bucket))
-    span = hi - lo + 1
-    width = max(1, math.ceil(span * rows_per_bucket / max(n, 1)))
-    buckets = max(1, math.ceil(span / width))
-    bucket_expr = F.floor((F.col(range_col) - F.lit(lo)) / F.lit(width)).cast("bigint")
-
-    if not keys:
-        out = df.withColumn(_BUCKET, bucket_expr)
-        return out, Bucketing(n, lo, width, buckets, None)
-
-    # Keys with more rows than one bucket holds; at most n / rows_per_bucket of them.
-    hot = (df.groupBy(*keys).count().where(F.col("count") > F.lit(rows_per_bucket))
-           .select(*keys))
-    listed = hot.limit(MAX_LISTED_HOT_KEYS + 1).collect()
-    if not listed:
-        return df.withColumn(_BUCKET, F.lit(0).cast("bigint")), Bucketing(n, lo, width, buckets, 0)
-    if len(listed) <= MAX_LISTED_HOT_KEYS and len(keys) == 1:
-        values = [row[0] for row in listed]
-        is_hot = F.col(keys[0]).isin(values)
-        out = df.withColumn(_BUCKET, F.when(is_hot, bucket_expr).otherwise(F.lit(0).cast("bigint")))
-        return out, Bucketing(n, lo, width, buckets, len(values))
-    bound = n // rows_per_bucket + 1
-    flagged = hot.withColumn("_scan_hot", F.lit(True))
-    if bound <= BROADCAST_MAX_ROWS:
-        flagged = F.broadcast(flagged)
-    out = (df.join(flagged, list(keys), "left")
-           .withColumn(_BUCKET, F.when(F.col("_scan_hot"), bucket_expr).otherwise(F.lit(0).cast("bigint")))
-           .drop("_scan_hot"))
-    return out, Bucketing(n, lo, width, buckets, -1)
+    per_key = (df.groupBy(*keys) if keys else df.groupBy())
+    per_key = per_key.agg(F.count(F.lit(1)).alias("_n"), F.min(range_col).alias("_lo"),
+                          F.max(range_col).alias("_hi"))
+    if keys:
+        per_key = per_key.cache()
+    try:
+        stats = per_key.agg(F.sum("_n").alias("n"), F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).first()
+        n = int(stats["n"] or 0)
+        lo = int(stats["lo"]) if stats["lo"] is not None else 0
+        hi = int(stats["hi"]) if stats["hi"] is not None else 0
+        if rows_per_bucket is None:
+            per_task = math.ceil(n / max(1, default_parallelism(spark)))
+            rows_per_bucket = min(MAX_ROWS_PER_BUCKET, max(MIN_ROWS_PER_BUCKET, per_task))
+        rows_per_bucket = max(1, int(rows_per_bucket))
+        span = hi - lo + 1
+        width = max(1, math.ceil(span * rows_per_bucket / max(n, 1)))
+        buckets = max(1, math.ceil(span / width))
+        bucket_expr = F.floor((F.col(range_col) - F.lit(lo)) / F.lit(width)).cast("bigint")
+
+        if not keys:
+            return df.withColumn(_BUCKET, bucket_expr), Bucketing(n, lo, width, buckets, None)
+
+        # Keys with more rows than one bucket holds; at most n / rows_per_bucket of them.
+        hot = per_key.where(F.col("_n") > F.lit(rows_per_bucket)).select(*keys)
+        listed = hot.limit(MAX_LISTED_HOT_KEYS + 1).collect()
+        if not listed:
+            return df.withColumn(_BUCKET, F.lit(0).cast("bigint")), Bucketing(n, lo, width, buckets, 0)
+        if len(listed) <= MAX_LISTED_HOT_KEYS and len(keys) == 1:
+            values = [row[0] for row in listed]
+            is_hot = F.col(keys[0]).isin(values)
+            out = df.withColumn(_BUCKET, F.when(is_hot, bucket_expr).otherwise(F.lit(0).cast("bigint")))
+            return out, Bucketing(n, lo, width, buckets, len(values))
+        # Too many hot keys to list: write them out (cutting the lineage to the
+        # per-key pass) and broadcast them, within the proven bound.
+        bound = n // rows_per_bucket + 1
+        flagged = hot.withColumn("_scan_hot", F.lit(True)).checkpoint(eager=True)
+        if bound <= BROADCAST_MAX_ROWS:
+            flagged = F.broadcast(flagged)
+        out = (df.join(flagged, list(keys), "left")
+               .withColumn(_BUCKET, F.when(F.col("_scan_hot"), bucket_expr).otherwise(F.lit(0).cast("bigint")))
+               .drop("_scan_hot"))
+        return out, Bucketing(n, lo, width, buckets, -1)
+    finally:
+        if keys:
+            per_key.unpersist()
 
 
 def running(df: DataFrame, aggs: dict[str, Running], *, keys: Sequence[str] = (),
@@ -219,7 +224,6 @@ def running(df: DataFrame, aggs: dict[str, Running], *, keys: Sequence[str] = ()
     keys = list(keys)
     order = list(order)
     range_col = range_col or order[0]
-    aggs = {name: _prepare(r) for name, r in aggs.items()}
     base_cols = df.columns
 
     b, plan = bucketize(df, keys, range_col, rows_per_bucket)
@@ -234,6 +238,8 @@ def running(df: DataFrame, aggs: dict[str, Running], *, keys: Sequence[str] = ()
         # No key needs splitting: every key is one group and nothing is carried.
         return with_inner.select(*base_cols, *[F.col(inner_names[n]).alias(n) for n in aggs])
 
+    # The totals read only the columns they need and aggregate before their
+    # (small) shuffle; the big shuffle is the window's.
     totals = b.groupBy(*part).agg(*[_total(r, order).alias(f"_scan_tot_{n}") for n, r in aggs.items()])
     w_prev = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(*part, *[_carry(r, F.col(f"_scan_tot_{n}"), w_prev).alias(f"_scan_cy_{n}")
