@@ -31,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import default_parallelism
+from ..session import checkpoint_root, default_parallelism
 
 #: Most rows one bucket of a hot key may hold.
 MAX_ROWS_PER_BUCKET = 1 << 20
@@ -198,6 +198,7 @@ def bucketize(df: DataFrame, keys: Sequence[str], range_col: str,
         # Too many hot keys to list: write them out (cutting the lineage to the
         # per-key pass) and broadcast them, within the proven bound.
         bound = n // rows_per_bucket + 1
+        checkpoint_root(spark)
         flagged = hot.withColumn("_scan_hot", F.lit(True)).checkpoint(eager=True)
         if bound <= BROADCAST_MAX_ROWS:
             flagged = F.broadcast(flagged)

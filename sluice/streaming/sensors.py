@@ -43,14 +43,14 @@ JUMP_SCHEMA = "seq bigint, id string, vc int, prev_vc int"
 def jump_alert_stream(readings: DataFrame, limit: int = 10, key: str = "id", order: str = "seq",
                       key_groups: int = 64) -> DataFrame:
     """Jump alerts on a readings stream: the previous non-null level of each sensor
-    is kept in the state store, so every reading is judged once, in order, across
+    is kept in the state store, so every reading is checked once, in order, across
     micro-batches and restarts.
 
     Sensors are hashed into ``key_groups`` groups whose state maps each sensor to
-    its last level; a group's micro-batch is judged with vectorized pandas in one
+    its last level; a group's micro-batch is checked with vectorized pandas in one
     call (per-sensor forward fill and shift), not one call per sensor."""
 
-    def judge(k, chunks, state):
+    def alerts(k, chunks, state):
         pdf = pd.concat(list(chunks), ignore_index=True).sort_values([key, order], kind="stable")
         known = dict(zip(state.get[0], state.get[1])) if state.exists else {}
         vc = pdf["vc"].astype("float64")
@@ -70,7 +70,7 @@ def jump_alert_stream(readings: DataFrame, limit: int = 10, key: str = "id", ord
 
     grouped = readings.select(order, key, "vc").withColumn("_group", F.pmod(F.xxhash64(key), F.lit(key_groups)))
     return grouped.groupBy("_group").applyInPandasWithState(
-        judge, JUMP_SCHEMA, "sensors array<string>, levels array<long>", "append", GroupStateTimeout.NoTimeout)
+        alerts, JUMP_SCHEMA, "sensors array<string>, levels array<long>", "append", GroupStateTimeout.NoTimeout)
 
 
 def append_to_table(df: DataFrame, out: str, checkpoint: str, available_now: bool = True,
@@ -94,11 +94,11 @@ def threshold_alert_stream(readings: DataFrame, load_thresholds: Callable[[], Da
     current configuration table and is re-read for every micro-batch, so updates
     are picked up while the query runs; an alert once written is never revised."""
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def alert(batch: DataFrame, batch_id: int) -> None:
         alerts = J.threshold_alerts(batch.select("seq", "id", "vc"), load_thresholds())
         write_batch(alerts, out, batch_id)
 
-    return _start(readings.writeStream.foreachBatch(judge), checkpoint, available_now, interval)
+    return _start(readings.writeStream.foreachBatch(alert), checkpoint, available_now, interval)
 
 
 # --- running count restorable after restart -------------------------------------------------

@@ -130,3 +130,20 @@ def test_running_operators_match_model(spark, rows, rpb, gaps):
         assert got_top[seq] == top
         assert got_hist[seq] == hist
         assert (seq in got_jump) == jump
+
+
+def test_many_hot_keys_use_the_joined_key_table(spark, monkeypatch):
+    from sluice.operators import scan
+
+    monkeypatch.setattr(scan, "MAX_LISTED_HOT_KEYS", 2)
+    rows = [(i, f"k{i % 5}", i % 13) for i in range(400)]
+    df = spark.createDataFrame(rows, "seq bigint, id string, vc int")
+    _, plan = scan.bucketize(df, ["id"], "seq", rows_per_bucket=20)
+    assert plan.hot_keys == -1
+    want = {}
+    sums = {}
+    for seq, k, v in rows:
+        sums[k] = sums.get(k, 0) + v
+        want[seq] = sums[k]
+    got = dict((r.seq, r.vc_sum) for r in R.running_sum(df, rows_per_bucket=20).collect())
+    assert got == want

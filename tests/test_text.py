@@ -6,7 +6,7 @@ from sluice.operators import text as T
 
 from .conftest import collect
 
-LINES = ["hello world", "hello flink", "hello spark", "hello again"]
+LINES = ["hello world", "hello stream", "hello spark", "hello again"]
 
 
 def lines(spark, values):
@@ -17,7 +17,7 @@ def lines(spark, values):
 
 def test_word_count_fixture(spark):
     got = dict(collect(T.word_count(lines(spark, LINES))))
-    assert got == {"hello": 4, "world": 1, "flink": 1, "spark": 1, "again": 1}
+    assert got == {"hello": 4, "world": 1, "stream": 1, "spark": 1, "again": 1}
 
 
 def test_running_word_count_fixture(spark):
