@@ -328,3 +328,59 @@ def test_event_timer_stream_fires_each_timer_once(spark, readings):
     assert set(got) <= fired_in_batch
     wm = spark.read.parquet(out).agg(F.max("watermark_ms")).first()[0]
     assert all(d < wm for _, d in got)
+
+
+def _ordered_readings(spark):
+    rng = random.Random(17)
+    rows, t = [], 0
+    for seq in range(300):
+        t += rng.choice([0, 1, 1, 2, 7])
+        rows.append((seq, rng.choice(["s1", "s2"]), 1000 + t, rng.randint(0, 9), T0 + dt.timedelta(seconds=t)))
+    return spark.createDataFrame(rows, READINGS)
+
+
+def test_native_stream_windows_equal_batch_when_in_order(spark):
+    from sluice.operators import event_time as E
+    from sluice.operators import windows as W
+    from sluice.streaming.windows import event_window_counts_stream, proc_window_counts_stream, session_counts_stream
+
+    df = _ordered_readings(spark)
+    src = fresh("in")
+    for _ in stage(df, src, "seq"):
+        pass
+
+    def drain(build, name):
+        out, ckpt = fresh(name), fresh(name + "ckpt")
+        stream = spark.readStream.schema(READINGS).option("maxFilesPerTrigger", 1).parquet(src)
+        run(SS.append_to_table(build(stream), out, ckpt))
+        return collect(spark.read.parquet(out))
+
+    # In-order input: nothing is late, and windows still open at the end stay
+    # open on a stream, so compare the windows the stream closed.
+    got = drain(lambda s: event_window_counts_stream(s, 5, 0), "ev")
+    want = collect(E.window_count_dropping_late(df, 5, 0))
+    assert got and set(got) <= set(want) and len(want) - len(got) <= 2
+
+    got = drain(lambda s: proc_window_counts_stream(s, 5), "pw")
+    want = collect(W.window_counts(df, 5))
+    assert got and set(got) <= set(want) and len(want) - len(got) <= 2
+
+    got = drain(lambda s: session_counts_stream(s, 5), "ss")
+    want = collect(W.proc_sessions(df, gap_s=5))
+    assert got and set(got) <= set(want) and len(want) - len(got) <= 2
+
+
+def test_dynamic_gap_sessions_on_a_stream(spark):
+    from sluice.streaming.windows import session_counts_stream
+
+    rows = [(1, "s1", 0, 10), (2, "s1", 2, 1), (3, "s1", 8, 1), (4, "s1", 30, 2), (5, "s1", 100, 1)]
+    df = spark.createDataFrame([(s, k, T0 + dt.timedelta(seconds=t), g) for s, k, t, g in rows],
+                               "seq bigint, id string, proc_time timestamp, gap int")
+    src, out, ckpt = fresh("in"), fresh("out"), fresh("ckpt")
+    for _ in stage(df, src, "seq", per_phase=1):
+        stream = spark.readStream.schema("seq bigint, id string, proc_time timestamp, gap int") \
+            .option("maxFilesPerTrigger", 1).parquet(src)
+        run(SS.append_to_table(session_counts_stream(stream, gap=F.col("gap")), out, ckpt))
+    got = collect(spark.read.parquet(out))
+    assert got == [("s1", T0, T0 + dt.timedelta(seconds=10), 3),
+                   ("s1", T0 + dt.timedelta(seconds=30), T0 + dt.timedelta(seconds=32), 1)]
