@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -296,3 +296,100 @@ def interval_join_stream(left: DataFrame, right: DataFrame, lo: int = -3, hi: in
                 & (F.col("right_ts") <= F.col("left_ts") + F.lit(hi)))
     return lhs.join(rhs, cond, "inner").select("left_seq", "right_seq", F.col("lkey").alias("key"),
                                                "left_ts", "right_ts", "v")
+
+
+# --- allowed lateness and late routing ------------------------------------------------------
+
+FIRING_SCHEMA = "id string, window_start bigint, firing int, fire_seq bigint, cnt bigint"
+LATE_SCHEMA = "seq bigint, id string, ts bigint, vc int"
+
+
+class AllowedLateness:
+    """Windowed counts that fire when the watermark passes the window end and fire
+    again, with the full count, for each row arriving within the grace period;
+    rows after the grace period go to a late output.
+
+    Row status follows the per-row rule of :mod:`sluice.operators.event_time`
+    with the watermark carried across micro-batches.  A window's on-time rows all
+    arrive before it closes, so its on-time count is final by its first refire.
+    Each micro-batch writes the late rows, its on-time partial counts and its
+    refire firings, and emits firing 0 of the windows its watermark closed;
+    :meth:`flush` closes the rest at end of input.
+    """
+
+    def __init__(self, out: str, work: str, size: int = 10, delay: int = 3, grace: int = 2):
+        self.size, self.delay, self.grace = size, delay, grace
+        self.firings, self.late = f"{out.rstrip('/')}/firings", f"{out.rstrip('/')}/late"
+        self.partials, self.marks = f"{work}/partials", f"{work}/marks"
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        from ..operators.event_time import lateness_status
+
+        spark = batch.sparkSession
+        before = read_batches(spark, self.marks, "max_ts bigint", before=batch_id).agg(F.max("max_ts")).first()[0]
+        rows = batch.select("seq", "id", "ts", "vc").where(F.col("ts").isNotNull())
+        tagged = running(rows, {"_m": max_of("ts")}, keys=[], order=["seq"], inclusive=False)
+        if before is not None:
+            tagged = tagged.withColumn("_m", F.greatest(F.col("_m"), F.lit(before).cast("bigint")))
+        end, status = lateness_status("ts", "_m", self.size, self.delay, self.grace)
+        tagged = (tagged.withColumn("window_start", end - F.lit(self.size)).withColumn("status", status)
+                  .drop("_m").cache())
+
+        write_batch(tagged.where(F.col("status") == "late").select("seq", "id", "ts", "vc"), self.late, batch_id)
+        write_batch(tagged.where(F.col("status") == "on_time").groupBy("id", "window_start")
+                    .agg(F.count(F.lit(1)).alias("cnt")), self.partials, batch_id)
+        on_time = (read_batches(spark, self.partials, "id string, window_start bigint, cnt bigint",
+                                before=batch_id + 1)
+                   .groupBy("id", "window_start").agg(F.sum("cnt").alias("_on")))
+
+        refires = tagged.where(F.col("status") == "refire").select("id", "window_start", "seq")
+        earlier = (read_batches(spark, self.firings, FIRING_SCHEMA, before=batch_id)
+                   .where(F.col("fire_seq").isNotNull())
+                   .join(refires.select("id", "window_start").distinct(), ["id", "window_start"])
+                   .groupBy("id", "window_start").agg(F.count(F.lit(1)).alias("_prev")))
+        rank = F.row_number().over(Window.partitionBy("id", "window_start").orderBy("seq"))
+        again = (refires.withColumn("_r", rank)
+                 .join(on_time, ["id", "window_start"], "left").join(earlier, ["id", "window_start"], "left")
+                 .select("id", "window_start",
+                         (F.when(F.col("_on").isNotNull(), 1).otherwise(0) + F.coalesce(F.col("_prev"), F.lit(0))
+                          + F.col("_r") - 1).cast("int").alias("firing"),
+                         F.col("seq").alias("fire_seq"),
+                         (F.coalesce(F.col("_on"), F.lit(0)) + F.coalesce(F.col("_prev"), F.lit(0))
+                          + F.col("_r")).alias("cnt")))
+
+        batch_max = rows.agg(F.max("ts")).first()[0]
+        seen = [x for x in (before, batch_max) if x is not None]
+        new_max = max(seen) if seen else None
+        first = on_time.limit(0).select("id", "window_start", F.lit(0).alias("firing"),
+                                        F.lit(None).cast("bigint").alias("fire_seq"), F.col("_on").alias("cnt"))
+        if new_max is not None:
+            hi = new_max - self.delay
+            closing = on_time.where(F.col("window_start") + F.lit(self.size) <= F.lit(hi))
+            if before is not None:
+                closing = closing.where(F.col("window_start") + F.lit(self.size) > F.lit(before - self.delay))
+            first = closing.select("id", "window_start", F.lit(0).alias("firing"),
+                                   F.lit(None).cast("bigint").alias("fire_seq"), F.col("_on").alias("cnt"))
+        write_batch(first.unionByName(again), self.firings, batch_id)
+        write_batch(spark.createDataFrame([(new_max,)], "max_ts bigint"), self.marks, batch_id)
+        tagged.unpersist()
+
+    def flush(self, spark: SparkSession) -> None:
+        """End of input: fire every window the last watermark left open."""
+        last = read_batches(spark, self.marks, "max_ts bigint").agg(F.max("batch_id"), F.max("max_ts")).first()
+        if last[0] is None:
+            return
+        on_time = (read_batches(spark, self.partials, "id string, window_start bigint, cnt bigint")
+                   .groupBy("id", "window_start").agg(F.sum("cnt").alias("cnt")))
+        if last[1] is not None:
+            on_time = on_time.where(F.col("window_start") + F.lit(self.size) > F.lit(last[1] - self.delay))
+        write_batch(on_time.select("id", "window_start", F.lit(0).alias("firing"),
+                                   F.lit(None).cast("bigint").alias("fire_seq"), "cnt"),
+                    self.firings, int(last[0]) + 1)
+
+    def start(self, readings: DataFrame, checkpoint: str, available_now: bool = True,
+              interval: str | None = "5 seconds") -> StreamingQuery:
+        return _start(readings.writeStream.foreachBatch(self.process), checkpoint, available_now, interval)
+
+    def outputs(self, spark: SparkSession) -> dict[str, DataFrame]:
+        return {"firings": read_batches(spark, self.firings, FIRING_SCHEMA).drop("batch_id"),
+                "late": read_batches(spark, self.late, LATE_SCHEMA).drop("batch_id")}

@@ -384,3 +384,18 @@ def test_dynamic_gap_sessions_on_a_stream(spark):
     got = collect(spark.read.parquet(out))
     assert got == [("s1", T0, T0 + dt.timedelta(seconds=10), 3),
                    ("s1", T0 + dt.timedelta(seconds=30), T0 + dt.timedelta(seconds=32), 1)]
+
+
+def test_allowed_lateness_stream_equals_batch(spark, readings):
+    from sluice.operators import event_time as E
+
+    src, out, work, ckpt = fresh("in"), fresh("out"), fresh("work"), fresh("ckpt")
+    job = SS.AllowedLateness(out, work, size=10, delay=3, grace=2)
+    for _ in stage(readings, src, "seq", per_phase=3):
+        run(job.start(spark.readStream.schema(READINGS).option("maxFilesPerTrigger", 1).parquet(src), ckpt))
+    job.flush(spark)
+    got = job.outputs(spark)
+    want = E.window_allowed_lateness(readings.select("seq", "id", "ts", "vc"), 10, 3, 2)
+    assert collect(got["firings"]) == collect(want["firings"])
+    assert collect(got["late"]) == collect(want["late"].select("seq", "id", "ts", "vc"))
+    assert collect(want["firings"].where("fire_seq is not null")), "the input should refire"
