@@ -123,16 +123,25 @@ class RollingFileSink:
         return w.start()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Lines of committed batches: ``bucket`` (folder name) and ``line``."""
+        """Lines of committed batches: ``bucket`` (folder name) and ``line``.
+
+        The bucket folders are listed once and read with a file-name filter;
+        rows of files whose batch has no commit marker are left out."""
         from pyarrow import fs as pafs
 
         filesystem, base = (pafs.FileSystem.from_uri(self.root) if "://" in self.root
                             else (pafs.LocalFileSystem(), self.root))
         infos = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
-        committed = {i.base_name.split("-", 1)[1] for i in infos if i.base_name.startswith("_committed-")}
-        patterns = [f"{self.root}/*/{self.prefix}-{b}-*{self.suffix}" for b in sorted(committed)]
-        if not patterns:
+        committed = sorted(int(i.base_name.split("-", 1)[1]) for i in infos
+                           if i.base_name.startswith("_committed-"))
+        folders = [f"{self.root}/{i.base_name}" for i in infos
+                   if i.type == pafs.FileType.Directory and not i.base_name.startswith(("_", "."))]
+        if not committed or not folders:
             return spark.createDataFrame([], "bucket string, line string")
-        df = spark.read.format("text").load(patterns)
-        parent = F.element_at(F.split(F.input_file_name(), "/"), -2)
-        return df.select(parent.alias("bucket"), F.col("value").alias("line"))
+        df = (spark.read.format("text").option("pathGlobFilter", f"{self.prefix}-*{self.suffix}")
+              .load(folders))
+        parts = F.split(F.input_file_name(), "/")
+        name = F.element_at(parts, -1)
+        batch = F.split(F.substring(name, len(self.prefix) + 2, 1 << 20), "-").getItem(0).cast("bigint")
+        return (df.where(batch.isin(committed))
+                .select(F.element_at(parts, -2).alias("bucket"), F.col("value").alias("line")))
