@@ -147,3 +147,15 @@ def test_many_hot_keys_use_the_joined_key_table(spark, monkeypatch):
         want[seq] = sums[k]
     got = dict((r.seq, r.vc_sum) for r in R.running_sum(df, rows_per_bucket=20).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("rpb", [None, 3])
+def test_keyed_process_splits_hot_keys_and_matches_jump_alert(spark, rpb):
+    from sluice.operators.process import JumpDetector, keyed_process
+
+    rng = random.Random(8)
+    rows = [(s, rng.choice(["s1", "s1", "s1", "s2"]), None if rng.random() < 0.1 else rng.randint(0, 40))
+            for s in range(0, 400, 2)]
+    df = spark.createDataFrame(rows, "seq bigint, id string, vc int").repartition(3)
+    got = collect(keyed_process(df, JumpDetector(10), rows_per_bucket=rpb))
+    assert got == collect(R.jump_alert(df, 10)) and len(got) > 0
