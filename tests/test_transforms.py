@@ -74,3 +74,13 @@ def test_repartitions_keep_rows_and_place_keys(spark):
     a = collect(P.repartition_random(df, 8, seed=1), "seq", "part")
     b = collect(P.repartition_random(df.repartition(5), 8, seed=1), "seq", "part")
     assert a == b and len(a) == 2000
+
+
+def test_command_line_lists_and_runs_jobs(spark, data_root, tmp_path, capsys):
+    from sluice.__main__ import jobs, main
+
+    assert {"window_top_n", "jump_alert", "batch_word_count"} <= set(jobs())
+    assert main(["list"]) == 0 and "window_top_n" in capsys.readouterr().out
+    out = str(tmp_path / "top")
+    assert main(["run", "window_top_n", f"{data_root}/sf0.001", out]) == 0
+    assert spark.read.parquet(out).count() > 0
