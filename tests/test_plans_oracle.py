@@ -145,3 +145,21 @@ def test_arrival_delay_profile_against_exact_values(spark, data_root):
         # the approximate median has a rank error of at most n / accuracy
         rank = sum(1 for d in ds if d <= row.delay_p50_s)
         assert abs(rank - n / 2) <= 1 + n / 10000 + 1
+
+
+def test_window_process_job_matches_pandas(spark, data_root):
+    import datetime as dt
+
+    import pandas as pd
+
+    folder = os.path.join(data_root, "sf0.001")
+    pdf = pd.read_parquet(f"{folder}/readings.parquet", columns=["id", "vc", "proc_time"])
+    seconds = pdf["proc_time"].map(lambda t: t.timestamp())
+    pdf["start"] = (seconds // 5 * 5).astype("int64")
+    g = pdf.groupby(["id", "start"])["vc"]
+    sizes, medians, spans = g.size(), g.median(), g.max() - g.min()
+    want = {k: (int(sizes[k]), None if pd.isna(medians[k]) else float(medians[k]),
+                None if pd.isna(spans[k]) else int(spans[k])) for k in sizes.index}
+    got = {(r.id, int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp())): (r.cnt, r.vc_median, r.vc_range)
+           for r in S.window_process(spark, folder).collect()}
+    assert got == want

@@ -84,3 +84,13 @@ def test_command_line_lists_and_runs_jobs(spark, data_root, tmp_path, capsys):
     out = str(tmp_path / "top")
     assert main(["run", "window_top_n", f"{data_root}/sf0.001", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_parse_can_fail_on_the_first_invalid_line(spark):
+    import pytest
+
+    df = spark.createDataFrame([(1, "s1,1,2"), (2, "s1,x,2")], "line_no bigint, value string")
+    with pytest.raises(Exception, match="invalid sensor line 2"):
+        X.parse_with_rejects(df, fail_on_invalid=True)["parsed"].collect()
+    ok = spark.createDataFrame([(1, "s1,1,2")], "line_no bigint, value string")
+    assert collect(X.parse_with_rejects(ok, fail_on_invalid=True)["parsed"]) == [(1, "s1", 1, 2, True)]
