@@ -252,21 +252,53 @@ def running_histogram(df: DataFrame, key: str = "id", order: str = "seq", value:
             carry, f"{key} {key_type}, {_BUCKET} bigint, _ck array<int>, _cv array<bigint>")
         rows = b.join(carried, [key, _BUCKET], "left")
 
-    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        ck, cv = pdf["_ck"].iloc[0], pdf["_cv"].iloc[0]
-        acc: dict[int, int] = {}
-        if ck is not None:
-            acc = {int(a): int(c) for a, c in zip(ck, cv)}
-        ks, vs = [], []
-        for v in pdf[value]:
-            if not pd.isna(v):
-                acc[int(v)] = acc.get(int(v), 0) + 1
-            items = sorted(acc.items())
-            ks.append([a for a, _ in items])
-            vs.append([c for _, c in items])
-        return pd.DataFrame({order: pdf[order].values, key: pdf[key].values, "_k": ks, "_v": vs})
-
-    out = rows.groupBy(key, _BUCKET).applyInPandas(
-        finish, f"{order} {order_type}, {key} {key_type}, _k array<int>, _v array<bigint>")
-    return out.select(order, key, F.map_from_arrays("_k", "_v").alias("histogram"))
+    def finish(table):
+        return _histogram_block_maps(table, key, order, value)
+
+    return rows.groupBy(key, _BUCKET).applyInArrow(
+        finish, f"{order} {order_type}, {key} {key_type}, histogram map<int,bigint>")
+
+
+#: Most cells (rows times distinct values) of one cumulative-count block.
+HISTOGRAM_BLOCK_CELLS = 1 << 22
+
+
+def _histogram_block_maps(table, key: str, order: str, value: str):
+    """Running histograms of one (key, bucket) group, vectorized.
+
+    Rows are taken in ``order`` in blocks; a block's histograms are the counts
+    carried into it plus the cumulative sum of one-hot rows over the group's
+    distinct values, and each row's map is the non-zero cells of its row, built
+    straight into an Arrow map column."""
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    table = table.take(pc.sort_indices(table, [(order, "ascending")]))
+    vals = table[value].to_numpy(zero_copy_only=False)
+    present = ~pd.isna(vals)
+    ints = np.where(present, np.nan_to_num(vals.astype("float64")), 0).astype("int64")
+    ck = table["_ck"][0].as_py() if table.num_rows else None
+    cv = table["_cv"][0].as_py() if table.num_rows else None
+    ck = np.asarray(ck or [], dtype="int64")
+    cv = np.asarray(cv or [], dtype="int64")
+    levels = np.union1d(ck, ints[present])
+    running_counts = np.zeros(len(levels), dtype="int64")
+    running_counts[np.searchsorted(levels, ck)] = cv
+    col = np.searchsorted(levels, ints)
+    block = max(1, HISTOGRAM_BLOCK_CELLS // max(1, len(levels)))
+    maps = []
+    for start in range(0, table.num_rows, block):
+        stop = min(start + block, table.num_rows)
+        rows = stop - start
+        onehot = np.zeros((rows, len(levels)), dtype="int64")
+        hit = present[start:stop]
+        onehot[np.nonzero(hit)[0], col[start:stop][hit]] = 1
+        counts = running_counts + np.cumsum(onehot, axis=0)
+        running_counts = counts[-1] if rows else running_counts
+        r, c = np.nonzero(counts)
+        offsets = np.concatenate([[0], np.cumsum(np.bincount(r, minlength=rows))]).astype("int32")
+        maps.append(pa.MapArray.from_arrays(pa.array(offsets), pa.array(levels[c].astype("int32")),
+                                            pa.array(counts[r, c])))
+    histogram = pa.chunked_array(maps, type=pa.map_(pa.int32(), pa.int64()))
+    return pa.table({order: table[order], key: table[key], "histogram": histogram})
