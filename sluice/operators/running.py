@@ -4,8 +4,8 @@ Arrival order is a column (``seq`` by default).  Every operator here is built on
 the two-level scan in :mod:`sluice.operators.scan`, so a key holding a large
 share of the rows is still processed by many tasks.  Operators whose state is
 not a simple associative value (the k largest values, the whole histogram) carry
-bounded per-bucket summaries and finish each bucket in an Arrow-batched pandas
-function.
+bounded per-bucket summaries and finish each bucket in one Arrow function call
+(``applyInArrow``) that builds its output column from numpy arrays.
 """
 
 from __future__ import annotations
@@ -191,27 +191,47 @@ def running_top_k(df: DataFrame, k: int = 3, key: str = "id", order: str = "seq"
             carry, f"{key} {key_type}, {_BUCKET} bigint, _carry array<int>")
         rows = b.join(carried, [key, _BUCKET], "left")
 
-    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        first = pdf["_carry"].iloc[0]
-        top = sorted((int(x) for x in first), reverse=True) if first is not None else []
-        out = []
-        for v in pdf[value]:
-            if not pd.isna(v):
-                v = int(v)
-                if len(top) < k:
-                    top.append(v)
-                    top.sort(reverse=True)
-                elif v > top[-1]:
-                    top[-1] = v
-                    top.sort(reverse=True)
-            out.append(list(top))
-        return pd.DataFrame({order: pdf[order].values, key: pdf[key].values, "top": out})
-
-    return rows.groupBy(key, _BUCKET).applyInPandas(
+    def finish(table):
+        return _top_k_lists(table, k, key, order, value)
+
+    return rows.groupBy(key, _BUCKET).applyInArrow(
         finish, f"{order} {order_type}, {key} {key_type}, top array<int>")
 
 
+def _top_k_lists(table, k: int, key: str, order: str, value: str):
+    """Running k largest values of one (key, bucket) group, in ``order``.
+
+    The state is at most k values, updated row by row into preallocated arrays;
+    the list column is then built in one step from the values and offsets."""
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    table = table.take(pc.sort_indices(table, [(order, "ascending")]))
+    vals = table[value].to_numpy(zero_copy_only=False)
+    present = ~pd.isna(vals)
+    first = table["_carry"][0].as_py() if table.num_rows else None
+    top = sorted((int(x) for x in (first or [])), reverse=True)[:k]
+    n = table.num_rows
+    flat = np.zeros(n * k, dtype="int32")
+    sizes = np.zeros(n, dtype="int32")
+    for i in range(n):
+        if present[i]:
+            v = int(vals[i])
+            if len(top) < k:
+                top.append(v)
+                top.sort(reverse=True)
+            elif v > top[-1]:
+                top[-1] = v
+                top.sort(reverse=True)
+        sizes[i] = len(top)
+        flat[i * k:i * k + len(top)] = top
+    keep = np.arange(k)[None, :] < sizes[:, None]
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype("int32")
+    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.reshape(n, k)[keep]))
+    return pa.table({order: table[order], key: table[key], "top": lists})
+
+
 def running_histogram(df: DataFrame, key: str = "id", order: str = "seq", value: str = "vc",
                       rows_per_bucket: int | None = None) -> DataFrame:
     """After each row, the key's whole map from value to the number of times it
