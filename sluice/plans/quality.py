@@ -78,3 +78,21 @@ def sensor_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
               .withColumn("canonical", canonical_id(F.col("id"))))
     shared = per_id.groupBy("canonical").agg(F.count(F.lit(1)).alias("_ids")).where(F.col("_ids") > 1)
     return per_id.join(shared, "canonical").select("canonical", "id", "readings")
+
+
+HOT_SENSOR_REPORT_SQL = """
+WITH c AS (SELECT date_trunc('hour', proc_time) AS hour, id, COUNT(*) AS readings FROM readings GROUP BY 1, 2),
+t AS (SELECT hour, SUM(readings) AS total FROM c GROUP BY 1)
+SELECT c.hour, c.id, c.readings, c.readings::DOUBLE / t.total AS share
+FROM c JOIN t USING (hour) WHERE c.readings::DOUBLE / t.total > 0.05
+"""
+
+
+def hot_sensor_report(spark: SparkSession, data_dir: str, min_share: float = 0.05) -> DataFrame:
+    """Per hour of arrival, the sensors whose share of that hour's readings is above
+    ``min_share``: ``hour, id, readings, share``.  These are the keys that decide
+    how the running operators and joins split their work."""
+    df = tables.readings(spark, data_dir, "id", "proc_time")
+    per = df.groupBy(F.date_trunc("hour", "proc_time").alias("hour"), "id").agg(F.count(F.lit(1)).alias("readings"))
+    share = F.col("readings").cast("double") / F.sum("readings").over(Window.partitionBy("hour"))
+    return per.withColumn("share", share).where(F.col("share") > F.lit(min_share))

@@ -77,6 +77,7 @@ JOBS = [
     (G.number_sequence_job, G.NUMBER_SEQUENCE_SQL),
     (Q.dedupe_readings, Q.DEDUPE_READINGS_SQL),
     (Q.sensor_id_variants, Q.SENSOR_ID_VARIANTS_SQL),
+    (Q.hot_sensor_report, Q.HOT_SENSOR_REPORT_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
