@@ -62,3 +62,12 @@ def test_kafka_helpers_on_kafka_shaped_rows(spark):
     assert opts["startingOffsets"] == "earliest" and opts["kafka.group.id"] == "group"
     recs = KF.to_records(spark.createDataFrame([(7, "x y")], "line_id bigint, line string"), "line_id", "line")
     assert collect(KF.latest_per_key(recs.unionByName(recs))) == [("7", "x y")]
+
+
+def test_read_text_file_without_final_newline(spark):
+    import os
+
+    folder = tempfile.mkdtemp(prefix="sluice-text-")
+    with open(os.path.join(folder, "data.txt"), "w", encoding="utf-8") as f:
+        f.write("hello\nflow\nsensor")
+    assert sorted(r.value for r in FS.read_text_lines(spark, folder).collect()) == ["flow", "hello", "sensor"]

@@ -94,3 +94,15 @@ def test_parse_can_fail_on_the_first_invalid_line(spark):
         X.parse_with_rejects(df, fail_on_invalid=True)["parsed"].collect()
     ok = spark.createDataFrame([(1, "s1,1,2")], "line_no bigint, value string")
     assert collect(X.parse_with_rejects(ok, fail_on_invalid=True)["parsed"]) == [(1, "s1", 1, 2, True)]
+
+
+def test_sql_over_view_fixture(spark):
+    from sluice.operators.sql import insert_select, query_view
+
+    df = sensors(spark, [("s1", 1, 1), ("s2", 2, 2), ("s3", 3, 3)])
+    got = query_view(df, "sensor", "SELECT id, ts, vc FROM sensor WHERE ts > 1")
+    assert collect(got) == [("s2", 2, 2), ("s3", 3, 3)]
+    import tempfile
+
+    sink = insert_select(df.select("seq", "id", "ts", "vc"), location=tempfile.mkdtemp(prefix="sluice-sink-") + "/t")
+    assert collect(sink) == collect(df.select("seq", "id", "ts", "vc"))
