@@ -133,18 +133,30 @@ class WindowTopN:
 
     A row counts in a window while the watermark left by the rows before it (the
     largest earlier event time minus ``delay``) has not passed the window end.
-    Each micro-batch stores its per-window partial counts, and emits the windows
-    that its watermark closed; :meth:`flush` closes the rest at end of input.
+    State is the counts of the windows still open: each micro-batch reads the
+    previous batch's open counts, adds its own, emits the windows its watermark
+    closed and writes back the ones still open, so the state stays as small as
+    the set of open windows however long the stream runs.  :meth:`flush` closes
+    the rest at end of input.
     """
 
+    OPEN_SCHEMA = "window_end bigint, vc int, cnt bigint"
+
     def __init__(self, out: str, work: str, size: int = 10, slide: int = 5, n: int = 2, delay: int = 3):
         self.out, self.size, self.slide, self.n, self.delay = out, size, slide, n, delay
-        self.partials = f"{work}/partials"
+        self.open = f"{work}/open"
         self.marks = f"{work}/marks"
 
     def _rank(self, counts: DataFrame) -> DataFrame:
-        summed = counts.groupBy("window_end", "vc").agg(F.sum("cnt").alias("cnt"))
-        return W.top_n_per_window(summed, self.n)
+        return W.top_n_per_window(counts, self.n)
+
+    def _last_open(self, spark: SparkSession, before: int | None) -> DataFrame:
+        """Open counts left by the latest batch before ``before``.  Every batch writes
+        a marks row, but an empty open set writes no rows, so the batch is found in
+        the marks."""
+        last = read_batches(spark, self.marks, "max_ts bigint", before=before).agg(F.max("batch_id")).first()[0]
+        opened = read_batches(spark, self.open, self.OPEN_SCHEMA)
+        return opened.where(F.col("batch_id") == F.lit(-1 if last is None else int(last))).drop("batch_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -157,32 +169,26 @@ class WindowTopN:
                            "vc", "_m")
                    .where(F.col("_m").isNull() | (F.col("_m") - F.lit(self.delay) < F.col("window_end")))
                    .groupBy("window_end", "vc").agg(F.count(F.lit(1)).alias("cnt")))
-        write_batch(counted, self.partials, batch_id)
+        merged = (self._last_open(spark, batch_id).unionByName(counted)
+                  .groupBy("window_end", "vc").agg(F.sum("cnt").alias("cnt")).cache())
         batch_max = rows.agg(F.max("ts")).first()[0]
         seen = [x for x in (before, batch_max) if x is not None]
         new_max = max(seen) if seen else None
-        write_batch(spark.createDataFrame([(new_max,)], "max_ts bigint"), self.marks, batch_id)
         if new_max is None:
-            return
-        lo = (before - self.delay) if before is not None else None
-        hi = new_max - self.delay
-        partial = read_batches(spark, self.partials, "window_end bigint, vc int, cnt bigint", before=batch_id + 1)
-        closing = partial.where(F.col("window_end") <= F.lit(hi))
-        if lo is not None:
-            closing = closing.where(F.col("window_end") > F.lit(lo))
-        write_batch(self._rank(closing.drop("batch_id")), self.out, batch_id)
+            write_batch(merged, self.open, batch_id)
+        else:
+            hi = new_max - self.delay
+            write_batch(self._rank(merged.where(F.col("window_end") <= F.lit(hi))), self.out, batch_id)
+            write_batch(merged.where(F.col("window_end") > F.lit(hi)), self.open, batch_id)
+        write_batch(spark.createDataFrame([(new_max,)], "max_ts bigint"), self.marks, batch_id)
+        merged.unpersist()
 
     def flush(self, spark: SparkSession) -> None:
         """End of input: emit every window the last watermark left open."""
-        marks = read_batches(spark, self.marks, "max_ts bigint")
-        last = marks.agg(F.max("batch_id"), F.max("max_ts")).first()
-        if last[0] is None:
+        last = read_batches(spark, self.marks, "max_ts bigint").agg(F.max("batch_id")).first()[0]
+        if last is None:
             return
-        last_batch, max_ts = int(last[0]), last[1]
-        partial = read_batches(spark, self.partials, "window_end bigint, vc int, cnt bigint")
-        if max_ts is not None:
-            partial = partial.where(F.col("window_end") > F.lit(max_ts - self.delay))
-        write_batch(self._rank(partial.drop("batch_id")), self.out, last_batch + 1)
+        write_batch(self._rank(self._last_open(spark, None)), self.out, int(last) + 1)
 
     def start(self, readings: DataFrame, checkpoint: str, available_now: bool = True,
               interval: str | None = "5 seconds") -> StreamingQuery:

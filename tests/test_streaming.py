@@ -399,3 +399,19 @@ def test_allowed_lateness_stream_equals_batch(spark, readings):
     assert collect(got["firings"]) == collect(want["firings"])
     assert collect(got["late"]) == collect(want["late"].select("seq", "id", "ts", "vc"))
     assert collect(want["firings"].where("fire_seq is not null")), "the input should refire"
+
+
+def test_window_top_n_stream_when_all_windows_close_within_a_batch(spark):
+    # batch 1 closes every window it opened; batch 2 must not see them again
+    # the reading at 100 has no level: it moves time without opening a window
+    rows = [(1, "s1", 10, 1, T0), (2, "s1", 11, 1, T0), (3, "s1", 100, None, T0), (4, "s1", 101, 2, T0),
+            (5, "s1", 200, 3, T0), (6, "s1", 300, 4, T0)]
+    df = spark.createDataFrame(rows, READINGS)
+    src, out, work, ckpt = fresh("in"), fresh("out"), fresh("work"), fresh("ckpt")
+    job = SS.WindowTopN(out, work, size=10, slide=5, n=2, delay=3)
+    for _ in stage(df, src, "seq", per_phase=2):
+        run(job.start(spark.readStream.schema(READINGS).option("maxFilesPerTrigger", 1).parquet(src), ckpt))
+    job.flush(spark)
+    got = collect(read_batches(spark, out, SS.TOP_N_SCHEMA), "window_end", "rank", "vc", "cnt")
+    assert got == [(15, 1, 1, 2), (20, 1, 1, 2), (105, 1, 2, 1), (110, 1, 2, 1), (205, 1, 3, 1), (210, 1, 3, 1),
+                   (305, 1, 4, 1), (310, 1, 4, 1)]
