@@ -318,15 +318,23 @@ class AllowedLateness:
     Row status follows the per-row rule of :mod:`sluice.operators.event_time`
     with the watermark carried across micro-batches.  A window's on-time rows all
     arrive before it closes, so its on-time count is final by its first refire.
-    Each micro-batch writes the late rows, its on-time partial counts and its
-    refire firings, and emits firing 0 of the windows its watermark closed;
-    :meth:`flush` closes the rest at end of input.
+    State is one row per window that can still change (its on-time count, its
+    refires so far and whether firing 0 went out); a window leaves the state once
+    the watermark passes its end plus the grace period.  :meth:`flush` fires the
+    windows still open at end of input.
     """
 
+    OPEN_SCHEMA = "id string, window_start bigint, on_cnt bigint, refires bigint, fired bigint"
+
     def __init__(self, out: str, work: str, size: int = 10, delay: int = 3, grace: int = 2):
         self.size, self.delay, self.grace = size, delay, grace
         self.firings, self.late = f"{out.rstrip('/')}/firings", f"{out.rstrip('/')}/late"
-        self.partials, self.marks = f"{work}/partials", f"{work}/marks"
+        self.open, self.marks = f"{work}/open", f"{work}/marks"
+
+    def _last_open(self, spark: SparkSession, before: int | None) -> DataFrame:
+        last = read_batches(spark, self.marks, "max_ts bigint", before=before).agg(F.max("batch_id")).first()[0]
+        opened = read_batches(spark, self.open, self.OPEN_SCHEMA)
+        return opened.where(F.col("batch_id") == F.lit(-1 if last is None else int(last))).drop("batch_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         from ..operators.event_time import lateness_status
@@ -340,57 +348,62 @@ class AllowedLateness:
         end, status = lateness_status("ts", "_m", self.size, self.delay, self.grace)
         tagged = (tagged.withColumn("window_start", end - F.lit(self.size)).withColumn("status", status)
                   .drop("_m").cache())
-
         write_batch(tagged.where(F.col("status") == "late").select("seq", "id", "ts", "vc"), self.late, batch_id)
-        write_batch(tagged.where(F.col("status") == "on_time").groupBy("id", "window_start")
-                    .agg(F.count(F.lit(1)).alias("cnt")), self.partials, batch_id)
-        on_time = (read_batches(spark, self.partials, "id string, window_start bigint, cnt bigint",
-                                before=batch_id + 1)
-                   .groupBy("id", "window_start").agg(F.sum("cnt").alias("_on")))
 
+        prev = self._last_open(spark, batch_id)
+        zero, no = F.lit(0).cast("bigint"), F.lit(0).cast("bigint")
+        on_b = (tagged.where(F.col("status") == "on_time").groupBy("id", "window_start")
+                .agg(F.count(F.lit(1)).alias("on_cnt")).select("id", "window_start", "on_cnt",
+                                                                 zero.alias("refires"), no.alias("fired")))
         refires = tagged.where(F.col("status") == "refire").select("id", "window_start", "seq")
-        earlier = (read_batches(spark, self.firings, FIRING_SCHEMA, before=batch_id)
-                   .where(F.col("fire_seq").isNotNull())
-                   .join(refires.select("id", "window_start").distinct(), ["id", "window_start"])
-                   .groupBy("id", "window_start").agg(F.count(F.lit(1)).alias("_prev")))
+        re_b = (refires.groupBy("id", "window_start").agg(F.count(F.lit(1)).alias("refires"))
+                .select("id", "window_start", zero.alias("on_cnt"), "refires", no.alias("fired")))
+        merged = (prev.unionByName(on_b).unionByName(re_b).groupBy("id", "window_start")
+                  .agg(F.sum("on_cnt").alias("on_cnt"), F.sum("refires").alias("refires"),
+                       F.max("fired").alias("fired"))
+                  .cache())
+
         rank = F.row_number().over(Window.partitionBy("id", "window_start").orderBy("seq"))
+        earlier = prev.select("id", "window_start", F.col("refires").alias("_prev"))
         again = (refires.withColumn("_r", rank)
-                 .join(on_time, ["id", "window_start"], "left").join(earlier, ["id", "window_start"], "left")
+                 .join(merged.select("id", "window_start", "on_cnt"), ["id", "window_start"], "left")
+                 .join(earlier, ["id", "window_start"], "left")
                  .select("id", "window_start",
-                         (F.when(F.col("_on").isNotNull(), 1).otherwise(0) + F.coalesce(F.col("_prev"), F.lit(0))
+                         (F.when(F.col("on_cnt") > 0, 1).otherwise(0) + F.coalesce(F.col("_prev"), F.lit(0))
                           + F.col("_r") - 1).cast("int").alias("firing"),
                          F.col("seq").alias("fire_seq"),
-                         (F.coalesce(F.col("_on"), F.lit(0)) + F.coalesce(F.col("_prev"), F.lit(0))
+                         (F.coalesce(F.col("on_cnt"), F.lit(0)) + F.coalesce(F.col("_prev"), F.lit(0))
                           + F.col("_r")).alias("cnt")))
 
         batch_max = rows.agg(F.max("ts")).first()[0]
         seen = [x for x in (before, batch_max) if x is not None]
         new_max = max(seen) if seen else None
-        first = on_time.limit(0).select("id", "window_start", F.lit(0).alias("firing"),
-                                        F.lit(None).cast("bigint").alias("fire_seq"), F.col("_on").alias("cnt"))
-        if new_max is not None:
+        if new_max is None:
+            write_batch(again, self.firings, batch_id)
+            write_batch(merged, self.open, batch_id)
+        else:
             hi = new_max - self.delay
-            closing = on_time.where(F.col("window_start") + F.lit(self.size) <= F.lit(hi))
-            if before is not None:
-                closing = closing.where(F.col("window_start") + F.lit(self.size) > F.lit(before - self.delay))
-            first = closing.select("id", "window_start", F.lit(0).alias("firing"),
-                                   F.lit(None).cast("bigint").alias("fire_seq"), F.col("_on").alias("cnt"))
-        write_batch(first.unionByName(again), self.firings, batch_id)
+            closes = (F.col("on_cnt") > 0) & (F.col("fired") == 0) & (F.col("window_start") + F.lit(self.size) <= hi)
+            first = merged.where(closes).select("id", "window_start", F.lit(0).alias("firing"),
+                                                F.lit(None).cast("bigint").alias("fire_seq"),
+                                                F.col("on_cnt").alias("cnt"))
+            write_batch(first.unionByName(again), self.firings, batch_id)
+            still_open = (merged.withColumn("fired", F.when(closes, F.lit(1).cast("bigint")).otherwise(F.col("fired")))
+                          .where(F.col("window_start") + F.lit(self.size + self.grace) > F.lit(hi)))
+            write_batch(still_open, self.open, batch_id)
         write_batch(spark.createDataFrame([(new_max,)], "max_ts bigint"), self.marks, batch_id)
+        merged.unpersist()
         tagged.unpersist()
 
     def flush(self, spark: SparkSession) -> None:
         """End of input: fire every window the last watermark left open."""
-        last = read_batches(spark, self.marks, "max_ts bigint").agg(F.max("batch_id"), F.max("max_ts")).first()
-        if last[0] is None:
+        last = read_batches(spark, self.marks, "max_ts bigint").agg(F.max("batch_id")).first()[0]
+        if last is None:
             return
-        on_time = (read_batches(spark, self.partials, "id string, window_start bigint, cnt bigint")
-                   .groupBy("id", "window_start").agg(F.sum("cnt").alias("cnt")))
-        if last[1] is not None:
-            on_time = on_time.where(F.col("window_start") + F.lit(self.size) > F.lit(last[1] - self.delay))
-        write_batch(on_time.select("id", "window_start", F.lit(0).alias("firing"),
-                                   F.lit(None).cast("bigint").alias("fire_seq"), "cnt"),
-                    self.firings, int(last[0]) + 1)
+        pending = self._last_open(spark, None).where((F.col("on_cnt") > 0) & (F.col("fired") == 0))
+        write_batch(pending.select("id", "window_start", F.lit(0).alias("firing"),
+                                   F.lit(None).cast("bigint").alias("fire_seq"), F.col("on_cnt").alias("cnt")),
+                    self.firings, int(last) + 1)
 
     def start(self, readings: DataFrame, checkpoint: str, available_now: bool = True,
               interval: str | None = "5 seconds") -> StreamingQuery:
