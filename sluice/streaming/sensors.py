@@ -108,16 +108,20 @@ COUNT_SCHEMA = "seq bigint, n bigint"
 
 def running_count_stream(rows: DataFrame, out: str, state: str, checkpoint: str, order: str = "seq",
                          available_now: bool = True, interval: str | None = "5 seconds") -> StreamingQuery:
-    """Running row count of a stream in arrival order.  The count reached by the
-    earlier batches is carried in ``state``; each batch numbers its rows from it."""
+    """Running row count of a stream in arrival order.  Each batch records the
+    count reached after it in ``state``; the next batch numbers its rows from the
+    latest recorded count."""
     spark = rows.sparkSession
 
     def number(batch: DataFrame, batch_id: int) -> None:
-        before = read_batches(spark, state, "rows bigint", before=batch_id).agg(F.sum("rows")).first()[0] or 0
+        recorded = read_batches(spark, state, "total bigint", before=batch_id)
+        last = recorded.orderBy(F.col("batch_id").desc()).limit(1).collect()
+        before = int(last[0]["total"]) if last else 0
         numbered = running(batch.select(order), {"_n": count_of(F.lit(1))}, keys=[], order=[order])
-        numbered = numbered.select(order, (F.col("_n") + F.lit(int(before))).alias("n")).cache()
+        numbered = numbered.select(order, (F.col("_n") + F.lit(before)).alias("n")).cache()
         write_batch(numbered, out, batch_id)
-        write_batch(numbered.agg(F.count(F.lit(1)).alias("rows")), state, batch_id)
+        added = numbered.count()
+        write_batch(spark.createDataFrame([(before + added,)], "total bigint"), state, batch_id)
         numbered.unpersist()
 
     return _start(rows.writeStream.foreachBatch(number), checkpoint, available_now, interval)
