@@ -415,3 +415,17 @@ def test_window_top_n_stream_when_all_windows_close_within_a_batch(spark):
     got = collect(read_batches(spark, out, SS.TOP_N_SCHEMA), "window_end", "rank", "vc", "cnt")
     assert got == [(15, 1, 1, 2), (20, 1, 1, 2), (105, 1, 2, 1), (110, 1, 2, 1), (205, 1, 3, 1), (210, 1, 3, 1),
                    (305, 1, 4, 1), (310, 1, 4, 1)]
+
+
+@pytest.mark.parametrize("horizon", [100_000, None])
+def test_sensor_ingest_keeps_a_partitions_first_record_read_once(spark, horizon):
+    schema = ("line_no bigint, arrived timestamp, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, "
+              "msg_key string, value string")
+    msgs = [(1, 5, 0, "s5,1,2"), (2, 5, 1, "s5,2,3"), (3, 6, 0, "s6,3,4"), (4, 5, 1, "s5,2,3")]
+    df = spark.createDataFrame([(n, T0, p, o, T0, None, v) for n, p, o, v in msgs], schema)
+    src, ckpt = fresh("in"), fresh("ckpt")
+    job = SS.SensorIngest(fresh("table"), fresh("quarantine"), horizon=horizon)
+    for _ in stage(df, src, "line_no", per_phase=1):
+        run(job.start(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src), ckpt))
+    assert collect(job.sensor_table(spark), "kafka_partition", "kafka_offset", "id") == [
+        (5, 0, "s5"), (5, 1, "s5"), (6, 0, "s6")]
