@@ -35,6 +35,14 @@ def _start(writer, checkpoint: str, available_now: bool, interval: str | None) -
     return writer.start()
 
 
+def _marks_before(spark: SparkSession, marks: str, batch_id: int | None):
+    """``(latest batch id, largest event time)`` recorded by the batches before
+    ``batch_id`` (all batches when None), in one read."""
+    row = read_batches(spark, marks, "max_ts bigint", before=batch_id).agg(
+        F.max("batch_id").alias("b"), F.max("max_ts").alias("m")).first()
+    return row["b"], row["m"]
+
+
 # --- jump alerts with per-sensor state ------------------------------------------------------
 
 JUMP_SCHEMA = "seq bigint, id string, vc int, prev_vc int"
@@ -154,17 +162,15 @@ class WindowTopN:
     def _rank(self, counts: DataFrame) -> DataFrame:
         return W.top_n_per_window(counts, self.n)
 
-    def _last_open(self, spark: SparkSession, before: int | None) -> DataFrame:
-        """Open counts left by the latest batch before ``before``.  Every batch writes
-        a marks row, but an empty open set writes no rows, so the batch is found in
-        the marks."""
-        last = read_batches(spark, self.marks, "max_ts bigint", before=before).agg(F.max("batch_id")).first()[0]
+    def _open_of(self, spark: SparkSession, last: int | None) -> DataFrame:
+        """Open counts left by batch ``last``.  Every batch writes a marks row, but an
+        empty open set writes no rows, so the batch is taken from the marks."""
         opened = read_batches(spark, self.open, self.OPEN_SCHEMA)
         return opened.where(F.col("batch_id") == F.lit(-1 if last is None else int(last))).drop("batch_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = read_batches(spark, self.marks, "max_ts bigint", before=batch_id).agg(F.max("max_ts")).first()[0]
+        last_batch, before = _marks_before(spark, self.marks, batch_id)
         rows = batch.select("seq", "ts", "vc").where(F.col("ts").isNotNull())
         tagged = running(rows, {"_m": max_of("ts")}, keys=[], order=["seq"], inclusive=False)
         m = F.greatest(F.col("_m"), F.lit(before).cast("bigint")) if before is not None else F.col("_m")
@@ -173,7 +179,7 @@ class WindowTopN:
                            "vc", "_m")
                    .where(F.col("_m").isNull() | (F.col("_m") - F.lit(self.delay) < F.col("window_end")))
                    .groupBy("window_end", "vc").agg(F.count(F.lit(1)).alias("cnt")))
-        merged = (self._last_open(spark, batch_id).unionByName(counted)
+        merged = (self._open_of(spark, last_batch).unionByName(counted)
                   .groupBy("window_end", "vc").agg(F.sum("cnt").alias("cnt")).cache())
         batch_max = rows.agg(F.max("ts")).first()[0]
         seen = [x for x in (before, batch_max) if x is not None]
@@ -189,10 +195,10 @@ class WindowTopN:
 
     def flush(self, spark: SparkSession) -> None:
         """End of input: emit every window the last watermark left open."""
-        last = read_batches(spark, self.marks, "max_ts bigint").agg(F.max("batch_id")).first()[0]
+        last, _ = _marks_before(spark, self.marks, None)
         if last is None:
             return
-        write_batch(self._rank(self._last_open(spark, None)), self.out, int(last) + 1)
+        write_batch(self._rank(self._open_of(spark, last)), self.out, int(last) + 1)
 
     def start(self, readings: DataFrame, checkpoint: str, available_now: bool = True,
               interval: str | None = "5 seconds") -> StreamingQuery:
@@ -335,8 +341,7 @@ class AllowedLateness:
         self.firings, self.late = f"{out.rstrip('/')}/firings", f"{out.rstrip('/')}/late"
         self.open, self.marks = f"{work}/open", f"{work}/marks"
 
-    def _last_open(self, spark: SparkSession, before: int | None) -> DataFrame:
-        last = read_batches(spark, self.marks, "max_ts bigint", before=before).agg(F.max("batch_id")).first()[0]
+    def _open_of(self, spark: SparkSession, last: int | None) -> DataFrame:
         opened = read_batches(spark, self.open, self.OPEN_SCHEMA)
         return opened.where(F.col("batch_id") == F.lit(-1 if last is None else int(last))).drop("batch_id")
 
@@ -344,7 +349,7 @@ class AllowedLateness:
         from ..operators.event_time import lateness_status
 
         spark = batch.sparkSession
-        before = read_batches(spark, self.marks, "max_ts bigint", before=batch_id).agg(F.max("max_ts")).first()[0]
+        last_batch, before = _marks_before(spark, self.marks, batch_id)
         rows = batch.select("seq", "id", "ts", "vc").where(F.col("ts").isNotNull())
         tagged = running(rows, {"_m": max_of("ts")}, keys=[], order=["seq"], inclusive=False)
         if before is not None:
@@ -354,7 +359,7 @@ class AllowedLateness:
                   .drop("_m").cache())
         write_batch(tagged.where(F.col("status") == "late").select("seq", "id", "ts", "vc"), self.late, batch_id)
 
-        prev = self._last_open(spark, batch_id)
+        prev = self._open_of(spark, last_batch)
         zero, no = F.lit(0).cast("bigint"), F.lit(0).cast("bigint")
         on_b = (tagged.where(F.col("status") == "on_time").groupBy("id", "window_start")
                 .agg(F.count(F.lit(1)).alias("on_cnt")).select("id", "window_start", "on_cnt",
@@ -401,10 +406,10 @@ class AllowedLateness:
 
     def flush(self, spark: SparkSession) -> None:
         """End of input: fire every window the last watermark left open."""
-        last = read_batches(spark, self.marks, "max_ts bigint").agg(F.max("batch_id")).first()[0]
+        last, _ = _marks_before(spark, self.marks, None)
         if last is None:
             return
-        pending = self._last_open(spark, None).where((F.col("on_cnt") > 0) & (F.col("fired") == 0))
+        pending = self._open_of(spark, last).where((F.col("on_cnt") > 0) & (F.col("fired") == 0))
         write_batch(pending.select("id", "window_start", F.lit(0).alias("firing"),
                                    F.lit(None).cast("bigint").alias("fire_seq"), F.col("on_cnt").alias("cnt")),
                     self.firings, int(last) + 1)
