@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import load
-from . import exact_dedup, mixing, packing, quality_rules, sharding
+from . import exact_dedup, license_scan, mixing, packing, quality_classifier, quality_rules, sharding
 from .common import text_of
 
 
@@ -53,3 +53,17 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge(docs, keep=("doc_id",)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
     )
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence phrases and labels."""
+    return license_scan.license_labels(load(spark, data_dir, "documents", "doc_id", "text"))
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, learned from three quarters of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scored = quality_classifier.score_quality(
+        load(spark, data_dir, "documents", "doc_id", "text"), load(spark, data_dir, "labels", "doc_id", "quality"), ~held_out
+    )
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
