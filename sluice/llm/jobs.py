@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import load
-from . import exact_dedup, license_scan, mixing, packing, quality_classifier, quality_rules, sharding
+from . import exact_dedup, license_scan, mixing, ngram_join, packing, quality_classifier, quality_rules, sharding
 from .common import text_of
 
 
@@ -67,3 +67,8 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         load(spark, data_dir, "documents", "doc_id", "text"), load(spark, data_dir, "labels", "doc_id", "quality"), ~held_out
     )
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates."""
+    return ngram_join.near_duplicates(load(spark, data_dir, "documents", "doc_id", "text"))
