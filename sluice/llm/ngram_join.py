@@ -210,7 +210,9 @@ def near_duplicates(
         "node", F.struct("group", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")).alias("place")
     )
     # Rows that share an id may have different texts; each of them stands for the id.
-    with_text = texts.withColumnRenamed("doc_id", "node").join(placed.groupBy("node").agg(F.collect_list("place").alias("places")), "node")
+    # Their number grows with the table, so they are never broadcast, at any size.
+    wanted = placed.groupBy("node").agg(F.collect_list("place").alias("places")).hint("merge")
+    with_text = texts.withColumnRenamed("doc_id", "node").join(wanted, "node")
     grouped = with_text.select(F.explode("places").alias("place"), "node", "text").select(
         F.concat_ws("-", "place.group", "place.i", "place.j").alias("place"), "node", F.encode("text", "utf-8").alias("text")
     ).repartition("place").sortWithinPartitions("place")
