@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import load
-from . import exact_dedup, license_scan, mixing, ngram_join, packing, quality_classifier, quality_rules, sharding
+from . import (
+    exact_dedup, license_scan, line_dedup, mixing, ngram_join, packing, quality_classifier, quality_rules, sharding,
+)
 from .common import text_of
 
 
@@ -72,3 +74,16 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates."""
     return ngram_join.near_duplicates(load(spark, data_dir, "documents", "doc_id", "text"))
+
+
+def find_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of lines and the lines that repeat earlier ones of the corpus."""
+    docs = load(spark, data_dir, "documents", "doc_id", "text")
+    removed = line_dedup.repeated_lines(docs).withColumnRenamed("doc_id", "id")
+    counted = docs.select(
+        "doc_id", F.xxhash64(text_of("text")).alias("of"), F.size(F.split(text_of("text"), "\n")).alias("n_lines")
+    )
+    return counted.join(removed, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("of") == F.col("version")), "left").select(
+        "doc_id", "n_lines", F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
+        F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
+    )
