@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ..tables import load
 from . import (
-    exact_dedup, license_scan, line_dedup, mixing, ngram_join, packing, quality_classifier, quality_rules, sharding,
+    exact_dedup, license_scan, line_dedup, mixing, ngram_join, packing, quality_classifier, quality_rules, repeated_text,
+    sharding,
 )
 from .common import text_of
 
@@ -87,3 +88,11 @@ def find_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_lines", F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
         F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
     )
+
+
+def cut_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier passages of 100 bytes, and what is left."""
+    return repeated_text.cut_repeats(load(spark, data_dir, "documents", "doc_id", "text")).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import text_of, written
+from .common import fresh_names, text_of, written
 from .components import components
 from .shingles import digest, run_hashes, shingle_set
 
@@ -224,3 +224,16 @@ def near_duplicates(
     return rows.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
     )
+
+
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """``docs`` with one row for each group of near duplicates: that of its smallest id.
+
+    Of rows that share this id one stays, and rows without an id all stay."""
+    n_id, n_turn = fresh_names(docs, "kept_id", "turn")
+    groups = near_duplicates(docs, id_col, text_col, **options)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(n_id)).distinct().hint("merge")
+    named = docs.where(F.col(id_col).isNotNull())
+    turn = F.row_number().over(Window.partitionBy(id_col).orderBy(F.xxhash64(text_col)))
+    one = named.join(kept, F.col(id_col).cast("long") == F.col(n_id), "left_semi").withColumn(n_turn, turn)
+    return one.where(F.col(n_turn) == 1).drop(n_turn).union(docs.where(F.col(id_col).isNull()))

@@ -11,11 +11,12 @@ All of it is DataFrame aggregation over a narrow table of statistics: the texts
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import fresh_names, written
+from .common import written
 from .text_stats import text_counts
 
 #: The statistics compared, and the least spread assumed for each: in clean text most of the
@@ -80,15 +81,18 @@ def with_inverse_factor(estimates: DataFrame, names: list[str], floors: list[flo
 
 
 def robust_estimates(
-    stats: DataFrame, group: str, names: list[str], floors: list[float], central: float = 0.75, steps: int = 3
+    stats: DataFrame, group: str, names: list[str], floors: list[float],
+    looked_up: Callable[[DataFrame], DataFrame] = lambda table: table, central: float = 0.75, steps: int = 3,
 ) -> DataFrame:
-    """``group``, the centres ``m_i`` and the inverse factors ``w_i_j`` of each group."""
+    """``group``, the centres ``m_i`` and the inverse factors ``w_i_j`` of each group.
+
+    ``looked_up`` says how tables of one row a group are joined."""
     n = len(names)
     inverse = [[F.col(f"w_{i}_{j}") for j in range(i + 1)] for i in range(n)]
     centre = [F.col(f"m_{i}") for i in range(n)]
     half = lambda column: F.percentile_approx(column, F.lit(0.5), F.lit(1000))
     medians = stats.groupBy(group).agg(*[half(name).alias(f"m_{i}") for i, name in enumerate(names)])
-    spreads = stats.join(medians, group).groupBy(group).agg(
+    spreads = stats.join(looked_up(medians), group).groupBy(group).agg(
         *[F.first(f"m_{i}").alias(f"m_{i}") for i in range(n)],
         *[(half(F.abs(F.col(name) - F.col(f"m_{i}"))) * 1.4826).alias(f"s_{i}") for i, name in enumerate(names)],
     )
@@ -103,13 +107,13 @@ def robust_estimates(
     scale = central / chi_square_below(chi_square_quantile(central, n), n + 2)
     for _ in range(steps):
         estimates = written(estimates, "estimates")
-        distances = stats.join(estimates, group).select(
+        distances = stats.join(looked_up(estimates), group).select(
             group, *names, squared_distance(names, centre, inverse).alias("distance")
         )
         limits = distances.groupBy(group).agg(
             F.percentile_approx("distance", F.lit(central), F.lit(1000)).alias("limit")
         )
-        kept = distances.join(limits, group).where(F.col("distance") <= F.col("limit"))
+        kept = distances.join(looked_up(limits), group).where(F.col("distance") <= F.col("limit"))
         moments = kept.groupBy(group).agg(
             *[F.avg(name).alias(f"m_{i}") for i, name in enumerate(names)],
             *[F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i in range(n) for j in range(i + 1)],
@@ -120,47 +124,56 @@ def robust_estimates(
     return written(estimates, "estimates")
 
 
-def judge(
+def _judged(
     docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source",
-    share: float = 1 - 1e-5, least_group: int = 200, keep: tuple[str, ...] = (),
+    share: float = 1 - 1e-5, least_group: int = 200, keep: tuple[str, ...] = (), most_groups: int = 50_000,
 ) -> DataFrame:
-    """The columns ``keep`` of every row, its counts (see :func:`text_counts`), ``distance``,
-    ``base_failed`` (under 50 words, or over half of the words repeated) and ``kept``.
-
-    ``share`` of normal text lies within the distance allowed.  Groups of fewer than
-    ``least_group`` documents are judged together; if even those are fewer, the base rules
-    alone decide.  Rows without language or source form groups like any others.  Documents
-    that fail the base rules don't take part in the estimates."""
-    names, floors = list(FEATURES), list(FEATURES.values())
-    counts, group, row = "counts", "group", "row"
+    names, floors, n = list(FEATURES), list(FEATURES.values()), len(FEATURES)
     stats = written(
         docs.select(
-            F.struct(*keep).alias("doc") if keep else F.lit(None).cast("int").alias("doc"),
-            F.to_json(F.struct(F.col(lang).alias("lang"), F.col(source).alias("source"))).alias(group),
-            text_counts(text).alias(counts),
-        ).withColumns({
-            "failed": (F.col("counts.n_words") < 50) | (100 * F.col("counts.n_repeat_words") > 50 * F.col("counts.n_words")),
-        }).select("*", *features(F.col(counts))),
+            F.struct(*[F.col(f"`{name}`") for name in keep] or [F.lit(0)]).alias("doc"),
+            F.to_json(F.struct(F.col(lang).alias("lang"), F.col(source).alias("source"))).alias("group"),
+            text_counts(text).alias("counts"),
+        ).withColumn(
+            "failed", (F.col("counts.n_words") < 50) | (100 * F.col("counts.n_repeat_words") > 50 * F.col("counts.n_words"))
+        ).select("*", *features(F.col("counts"))),
         "text-stats",
     )
-    fit = stats.where(~F.col("failed"))
-    large = fit.groupBy(group).count().where(F.col("count") >= least_group).select(F.col(group), F.lit(True).alias("large"))
-    grouped = lambda rows: rows.join(large, group, "left").withColumn(
-        group, F.when(F.col("large"), F.col(group)).otherwise("others")
-    ).drop("large")
-    fit = grouped(fit.select(group, *names))
-    estimates = robust_estimates(fit, group, names, floors).join(
-        fit.groupBy(group).count().where(F.col("count") >= least_group).select(group), group
+    fit = stats.where(~F.col("failed")).select("group", *names)
+    large = written(
+        fit.groupBy("group").count().where(F.col("count") >= least_group).select("group", F.lit(True).alias("large")), "groups"
     )
-    n = len(names)
+    # A row a group: broadcast where that is few rows, joined like any table where it is many.
+    looked_up = (lambda table: F.broadcast(table)) if large.count() <= most_groups else (lambda table: table)
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        own = F.when(F.col("large"), F.col("group")).otherwise("others")
+        return rows.join(looked_up(large), "group", "left").withColumn("group", own).drop("large")
+
+    fit = grouped(fit)
+    enough = fit.groupBy("group").count().where(F.col("count") >= least_group).select("group")
+    estimates = robust_estimates(fit, "group", names, floors, looked_up).join(enough, "group")
     distance = squared_distance(
         names, [F.col(f"m_{i}") for i in range(n)], [[F.col(f"w_{i}_{j}") for j in range(i + 1)] for i in range(n)]
     )
-    limit = chi_square_quantile(share, n)
-    return grouped(stats).join(estimates, group, "left").select(
-        *[F.col(f"doc.{name}").alias(name) for name in keep],
-        f"{counts}.*",
-        F.sqrt(distance).alias("distance"),
-        F.col("failed").alias("base_failed"),
-        (~F.col("failed") & F.coalesce(distance <= limit, F.lit(True))).alias("kept"),
+    near = F.coalesce(distance <= chi_square_quantile(share, n), F.lit(True))
+    return grouped(stats).join(looked_up(estimates), "group", "left").select(
+        "doc", "counts", F.sqrt(distance).alias("distance"), F.col("failed").alias("base_failed"),
+        (~F.col("failed") & near).alias("kept"),
     )
+
+
+def judge(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), **options) -> DataFrame:
+    """The columns ``keep`` of every row, its counts (see :func:`text_counts`), ``distance``,
+    ``base_failed`` (under 50 words, or over half of the words repeated) and ``kept``.
+
+    ``share`` of normal text lies within the distance allowed.  Groups of fewer than
+    ``least_group`` documents are judged together; if even those are fewer, the base rules
+    alone decide.  Rows without language or source form groups like any others.  Documents
+    that fail the base rules don't take part in the estimates."""
+    return _judged(docs, keep=keep, **options).select("doc.*", "counts.*", "distance", "base_failed", "kept")
+
+
+def keep_good(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge` keeps, with all of their columns."""
+    return _judged(docs, keep=tuple(docs.columns), **options).where("kept").select("doc.*")
