@@ -79,15 +79,8 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of lines and the lines that repeat earlier ones of the corpus."""
-    docs = load(spark, data_dir, "documents", "doc_id", "text")
-    removed = line_dedup.repeated_lines(docs).withColumnRenamed("doc_id", "id")
-    counted = docs.select(
-        "doc_id", F.xxhash64(text_of("text")).alias("of"), F.size(F.split(text_of("text"), "\n")).alias("n_lines")
-    )
-    return counted.join(removed, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("of") == F.col("version")), "left").select(
-        "doc_id", "n_lines", F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
-        F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
-    )
+    found = line_dedup.repeated_lines(load(spark, data_dir, "documents", "doc_id", "text"))
+    return found.select("doc_id", "n_lines", F.size("removed").alias("n_removed"), "removed")
 
 
 def cut_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import fresh_names, text_of, written
-from .shingles import BYTE_VALUES, _powers, mixed
+from .shingles import BYTE_VALUES, _powers, common_prefix, mixed
 
 EDITS = 2
 #: Lines whose keys a task remembers having sent, so that common lines are sent once.
@@ -37,16 +37,19 @@ def segment(length: np.ndarray, i: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Lines:
-    """The lines of one text that are long enough, with hashes of any of their substrings."""
+    """The lines of some texts that are long enough, with hashes of any of their substrings."""
 
-    def __init__(self, text: bytes, least: int):
-        data = np.frombuffer(text, np.uint8)
+    def __init__(self, texts: list[bytes], least: int):
+        data = np.frombuffer(b"\n".join(texts), np.uint8)
         _powers.grow(len(data) + 1)
         breaks = np.flatnonzero(data == 10)
         starts, ends = np.concatenate([[0], breaks + 1]), np.concatenate([breaks, [len(data)]])
-        self.numbers = np.flatnonzero(ends - starts >= least)
-        self.starts = starts[self.numbers]
-        self.lengths = ends[self.numbers] - self.starts
+        lines = np.flatnonzero(ends - starts >= least)
+        self.starts = starts[lines]
+        self.lengths = ends[lines] - self.starts
+        text_starts = np.cumsum([0, *(len(text) + 1 for text in texts[:-1])])
+        self.texts = np.searchsorted(text_starts, self.starts, "right") - 1
+        self.numbers = lines - np.searchsorted(starts, text_starts)[self.texts]
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(BYTE_VALUES[data] * _powers.up[: len(data)], out=self.sums[1:])
         self.hashes = self.part(self.starts, self.lengths, 0)
@@ -75,6 +78,9 @@ def within_edits(a: bytes, b: bytes, edits: int = EDITS) -> bool:
     prefix of ``a`` that is ``i - edits`` bytes longer; other prefixes can't be reached."""
     if abs(len(a) - len(b)) > edits:
         return False
+    start = common_prefix(a, b)
+    end = min(common_prefix(a[:start - 1 if start else None:-1], b[:start - 1 if start else None:-1]), min(len(a), len(b)) - start)
+    a, b = a[start : len(a) - end], b[start : len(b) - end]
     places: dict[int, int] = defaultdict(int)
     for i, byte in enumerate(a):
         places[byte] |= 1 << (i + edits)
@@ -97,11 +103,10 @@ def within_edits(a: bytes, b: bytes, edits: int = EDITS) -> bool:
 def near_earlier(lines: list[bytes]) -> list[int]:
     """Which of some different lines, in corpus order, are within the edits of an earlier one."""
     known: dict[int, list[int]] = defaultdict(list)
-    found = []
+    found, segments = [], Lines(lines, 0).keys(np.arange(len(lines))) if len(lines) > 8 else None
     for i, line in enumerate(lines):
         seen: set[int] = set()
-        own = Lines(line, 0)
-        keys = own.keys(np.arange(1))[0].tolist() if len(lines) > 8 else [0]
+        keys = segments[i].tolist() if len(lines) > 8 else [0]
         for key in keys:
             for other in known[key]:
                 if other not in seen:
@@ -117,100 +122,117 @@ def near_earlier(lines: list[bytes]) -> list[int]:
     return found
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_bytes: int = 30) -> DataFrame:
-    """``doc_id, version, removed``: the numbers (from 0) of the lines to drop from each text
-    that has any; ``version`` is the text's ``xxhash64``.
+def _places(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            part = batch.slice(at, 256)
+            lines = Lines([text.as_py() for text in part.column(2)], least)
+            rows = pa.array(lines.texts)
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0).take(rows), part.column(1).take(rows), pa.array(lines.numbers, pa.int32()), pa.array(lines.hashes.view(np.int64))],
+                ["doc", "version", "number", "line"],
+            )
 
-    Rows that share id and text are one document.  A missing id comes after all others."""
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text")).where("text != ''")
-    texts = texts.select("doc_id", F.xxhash64("text").alias("version"), F.encode("text", "utf-8").alias("text"))
 
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
-                lines = [Lines(text.as_py(), least_bytes) for text in part.column(2)]
-                rows = pa.array(np.repeat(np.arange(len(lines)), [len(x.numbers) for x in lines]))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(rows), part.column(1).take(rows),
-                     pa.array(np.concatenate([x.numbers for x in lines]), pa.int32()),
-                     pa.array(np.concatenate([x.hashes for x in lines]).view(np.int64))],
-                    ["doc_id", "version", "number", "line"],
-                )
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent: set[int] = set()
-        for batch in batches:
-            for text in batch.column(0):
-                lines = Lines(text.as_py(), least_bytes)
-                new = [i for i, line in enumerate(lines.hashes.tolist()) if line not in sent and not sent.add(line)]
-                if new:
-                    found = lines.keys(np.array(new))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(found.ravel().view(np.int64)),
-                         pa.array(np.repeat(lines.hashes[new], found.shape[1]).view(np.int64))],
-                        ["key", "line"],
-                    )
-                if len(sent) > REMEMBERED:
-                    sent.clear()
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, group = None, []
-
-        def near() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict(
-                {"line": pa.array([group[i][0] for i in near_earlier([text for _, text in group])], pa.int64())}
+def _keys(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    sent: set[int] = set()
+    for batch in batches:
+        for at in range(0, batch.num_rows, 256):
+            lines = Lines([text.as_py() for text in batch.column(0).slice(at, 256)], least)
+            new = [i for i, line in enumerate(lines.hashes.tolist()) if line not in sent and not sent.add(line)]
+            found = lines.keys(np.array(new, np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found.ravel().view(np.int64)), pa.array(np.repeat(lines.hashes[new], found.shape[1]).view(np.int64))],
+                ["key", "line"],
             )
+            if len(sent) > REMEMBERED:
+                sent.clear()
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines near an earlier one of their group; a group's rows follow one another."""
+    now, group = None, []
+
+    def near() -> pa.RecordBatch:
+        found = near_earlier([text for _, text in group]) if len(group) > 1 else []
+        return pa.RecordBatch.from_pydict({"line": pa.array([group[i][0] for i in found], pa.int64())})
+
+    for batch in batches:
+        for name, line, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            if name != now:
+                yield near()
+                now, group = name, []
+            if not group or group[-1][0] != line:
+                group.append((line, text))
+    yield near()
+
+
+def _with_removed(docs: DataFrame, id_col: str, text_col: str, least_bytes: int) -> tuple[DataFrame, str]:
+    """``docs`` and a new column, also named, with the numbers of the lines to drop, or null."""
+    n_doc, n_version, n_wanted, n_removed = fresh_names(docs, "line_doc", "line_version", "wanted", "removed_lines")
+    keyed = docs.withColumns({n_doc: F.col(id_col).cast("long"), n_version: F.xxhash64(text_of(text_col))})
+    texts = keyed.select(
+        F.col(n_doc).alias("doc"), F.col(n_version).alias("version"), F.encode(text_of(text_col), "utf-8").alias("text")
+    )
+
+    def beside(rows: DataFrame, how: str) -> DataFrame:
+        """The documents with rows of theirs, which grow with the table and are never broadcast.
 
+        All columns go through both joins, so that they share one exchange of the texts."""
+        same = F.col(n_doc).eqNullSafe(F.col("of.doc")) & (F.col(n_version) == F.col("of.version"))
+        return keyed.join(rows.hint("merge"), same, how)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, line, text in zip(*(batch.column(i).to_pylist() for i in (0, 1, 2))):
-                if name != now:
-                    yield near()
-                    now, group = name, []
-                if not group or group[-1][0] != line:
-                    group.append((line, text))
-        yield near()
-
-    where = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "version", "number")
-    lines = written(texts.mapInArrow(places, "doc_id long, version long, number int, line long"), "lines")
+            rows = []
+            for text, wanted in zip(batch.column(text_col), batch.column(n_wanted)):
+                lines = text.as_py().encode().split(b"\n")
+                rows += [(w["group"], w["line"], w["doc"], w["version"], w["number"], lines[w["number"]]) for w in wanted.as_py()]
+            names = ["group", "line", "doc", "version", "number", "text"]
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+            columns = zip(*rows) if rows else [[]] * len(names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+
+    where = F.struct(F.col("doc").isNull().alias("missing"), "doc", "version", "number")
+    lines = written(
+        texts.mapInArrow(lambda x: _places(x, least_bytes), "doc long, version long, number int, line long"), "lines"
+    )
     first = written(lines.groupBy("line").agg(F.min(where).alias("first")), "first-lines")
-
     in_key = Window.partitionBy("key").orderBy("line")
-    met = texts.select("text").mapInArrow(keys, "key long, line long").select(
+    met = texts.select("text").mapInArrow(lambda x: _keys(x, least_bytes), "key long, line long").select(
         "line", F.first("line").over(in_key).alias("group")
-    ).where("line != group")
+    ).where("line != group").distinct()
     members = met.union(met.select(F.col("group").alias("line"), "group")).distinct()
     # The texts of these lines are cut out of the documents where they stand first.
-    wanted = members.join(first, "line").groupBy("first.doc_id", "first.version").agg(
-        F.collect_list(F.struct("group", "line", "first")).alias("wanted")
-    ).hint("merge")
-    cut = texts.withColumnRenamed("doc_id", "of").join(
-        wanted.withColumnRenamed("version", "of_version"),
-        F.col("of").eqNullSafe(F.col("doc_id")) & (F.col("version") == F.col("of_version")),
-    ).dropDuplicates(["of", "version"]).select(
-        F.split(F.decode("text", "utf-8"), "\n").alias("lines"), F.explode("wanted").alias("w")
-    ).select("w.group", "w.line", "w.first", F.encode(F.get("lines", F.col("w.first.number")), "utf-8").alias("text"))
-    near = cut.repartition("group").sortWithinPartitions("group", "first", "line").select("group", "line", "text").mapInArrow(
-        compare, "line long"
-    ).distinct().withColumn("near", F.lit(True))
-
-    verdicts = first.join(near, "line", "left")
-    return lines.join(verdicts, "line").where(F.col("near") | (where != F.col("first"))).groupBy("doc_id", "version").agg(
-        F.array_sort(F.collect_set("number")).alias("removed")
+    wanted = members.join(first, "line").groupBy(F.struct("first.doc", "first.version").alias("of")).agg(
+        F.collect_list(F.struct("group", "line", "first.doc", "first.version", "first.number")).alias(n_wanted)
     )
+    near = beside(wanted, "inner").drop("of").mapInArrow(
+        cut, "group long, line long, doc long, version long, number int, text binary"
+    ).repartition("group").sortWithinPartitions("group", F.col("doc").isNull(), "doc", "version", "number").select(
+        "group", "line", "text"
+    ).mapInArrow(_compare, "line long").distinct().withColumn("near", F.lit(True))
+    removed = lines.join(first.join(near, "line", "left"), "line").where(F.col("near") | (where != F.col("first"))).groupBy(
+        F.struct("doc", "version").alias("of")
+    ).agg(F.array_sort(F.collect_set("number")).alias(n_removed))
+    return beside(removed, "left").drop("of"), n_removed
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` with those lines gone from the texts; every row and every other column stays."""
-    n_id, n_version, n_removed = fresh_names(docs, "line_doc", "line_version", "removed")
-    removed = repeated_lines(docs, id_col, text_col, **options).select(
-        F.col("doc_id").alias(n_id), F.col("version").alias(n_version), F.col("removed").alias(n_removed)
-    ).hint("merge")
-    joined = docs.join(
-        removed,
-        F.col(id_col).cast("long").eqNullSafe(F.col(n_id)) & (F.xxhash64(text_of(text_col)) == F.col(n_version)), "left",
-    )
-    kept = F.array_join(
-        F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains(n_removed, i)), "\n"
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_bytes: int = 30) -> DataFrame:
+    """``doc_id, n_lines, removed`` for every row: how many lines its text has, and the numbers
+    (from 0, ascending) of those to drop.
+
+    Rows that share id and text are one document.  A missing id comes after all others.  A
+    missing text is one empty line."""
+    found, removed = _with_removed(docs.select(id_col, text_col), id_col, text_col, least_bytes)
+    return found.select(
+        F.col(id_col).alias("doc_id"), F.size(F.split(text_of(text_col), "\n")).alias("n_lines"),
+        F.coalesce(removed, F.array().cast("array<int>")).alias("removed"),
     )
-    return joined.withColumn(text_col, F.when(F.col(n_removed).isNull(), F.col(text_col)).otherwise(kept)).select(*docs.columns)
+
+
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_bytes: int = 30) -> DataFrame:
+    """``docs`` with those lines gone from the texts; every row and every other column stays."""
+    found, removed = _with_removed(docs, id_col, text_col, least_bytes)
+    kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains(removed, i)), "\n")
+    return found.withColumn(text_col, F.when(F.col(removed).isNull(), F.col(text_col)).otherwise(kept)).select(*docs.columns)

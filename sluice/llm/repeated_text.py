@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import text_of, written
-from .shingles import BYTE_VALUES, _powers, mixed
+from .shingles import BYTE_VALUES, _powers, common_prefix, mixed
 
 LENGTH, SEED = 100, 32
 REACH = LENGTH - SEED  # bytes before an anchor that count
@@ -55,12 +55,6 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return places, seeds[places].view(np.int64), around.view(np.int64)
 
 
-def common_prefix(a: bytes, b: bytes) -> int:
-    size = min(len(a), len(b))
-    differ = int.from_bytes(a[:size], "big") ^ int.from_bytes(b[:size], "big")
-    return size - (differ.bit_length() + 7) // 8
-
-
 def shared_few(group: list[tuple[bytes, bytes]]) -> Iterator[tuple[int, int, int]]:
     """``i, before, after`` for every suffix that shares 100 bytes with an earlier one.
 
