@@ -132,7 +132,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if len(group) > 1:
                     yield shared()
                 now, group = seed, []
-            group.append(row)
+            if not group or group[-1][:3] != row[:3]:  # a document may be in the table twice
+                group.append(row)
     if len(group) > 1:
         yield shared()
 

@@ -22,9 +22,10 @@ from .common import fresh_names
 
 def ring_cuts(spark: SparkSession, shards: int, nodes: int, arcs: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted ends of the ring's arcs and the shard that owns each of them: ``nodes`` virtual
-    nodes a shard and ``arcs`` evenly spaced cuts."""
+    nodes a shard, whose places don't depend on the number of shards, and ``arcs`` evenly
+    spaced cuts."""
     node = spark.range(shards * nodes).select(
-        (F.col("id") % shards).alias("shard"), F.xxhash64(F.lit("node"), "id").alias("place")
+        F.floor(F.col("id") / nodes).alias("shard"), F.xxhash64(F.lit("node"), "id").alias("place")
     )
     placed = sorted((row.place, row.shard) for row in node.collect())
     places = np.array([p for p, _ in placed], np.int64)
