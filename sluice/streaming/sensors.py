@@ -209,44 +209,6 @@ class WindowTopN:
 
 SENSOR_TABLE_SCHEMA = "kafka_partition int, kafka_offset bigint, id string, ts bigint, vc int"
 QUARANTINE_SCHEMA = "kafka_partition int, kafka_offset bigint, raw_value string"
-RECORD_SCHEMA = "kafka_partition int, kafka_offset bigint, line_no bigint, value string"
-
-
-def first_reads_within_horizon(messages: DataFrame, horizon: int = 100_000, order: str = "line_no") -> DataFrame:
-    """Drop records already read, keeping per topic partition only the offsets seen
-    within ``horizon`` of the largest offset read so far.
-
-    A consumer reads a partition roughly in offset order and, after a restart,
-    rewinds to its last committed offset, so a repeat is never far below the
-    largest offset read.  Offsets more than ``horizon`` below it count as read.
-    The state of a partition is its largest offset and at most ``horizon``
-    offsets, whatever the length of the topic; a micro-batch of one partition is
-    handled with numpy in one call."""
-    import numpy as np
-
-    def dedupe(key, chunks, state):
-        pdf = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
-        top = int(state.get[0]) if state.exists else None
-        seen = np.asarray(state.get[1] if state.exists else [], dtype="int64")
-        offs = pdf["kafka_offset"].to_numpy(dtype="int64")
-        first = ~pd.Series(offs).duplicated().to_numpy()
-        if not len(offs):
-            return
-        # largest offset read before each row (a partition's first row counts as its own)
-        start = offs[0] if top is None else top
-        prior = np.maximum.accumulate(np.concatenate([[start], offs]))[:-1]
-        fresh = first & ~np.isin(offs, seen) & (offs > prior - horizon)
-        out = pdf[fresh]
-        new_top = int(max(prior[-1], offs[-1]))
-        kept = np.union1d(seen, offs[fresh])
-        state.update((new_top, kept[kept > new_top - horizon].tolist()))
-        yield out[["kafka_partition", "kafka_offset", order, "value"]].astype(
-            {"kafka_offset": "int64", order: "int64"})
-
-    return (messages.select("kafka_partition", "kafka_offset", order, "value").groupBy("kafka_partition")
-            .applyInPandasWithState(dedupe, RECORD_SCHEMA.replace("line_no", order),
-                                    "top long, seen array<long>", "append", GroupStateTimeout.NoTimeout))
-
 
 class SensorIngest:
     """Consume sensor topic records: drop records already read, parse the lines,
@@ -254,15 +216,15 @@ class SensorIngest:
     event hour.
 
     A record is identified by ``(kafka_partition, kafka_offset)``; repeats after a
-    consumer restart are identical apart from when they were read.  By default
-    repeats are dropped with :func:`first_reads_within_horizon`, whose state per
-    topic partition is bounded.  With ``horizon=None`` Spark's streaming
-    ``dropDuplicates`` keeps every identity ever read instead (exact for any
-    order, state growing with the topic).  Each batch writes its own partition of
-    the sensor and quarantine tables, replaced on replay."""
+    consumer restart are identical apart from when they were read.  Spark's streaming
+    ``dropDuplicates`` keeps every identity read, spread over all state partitions, so
+    no record is lost in whatever order a topic is read; for long topics set
+    ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider, which keeps
+    that state on disk.  Each batch writes its own partition of the sensor and quarantine
+    tables, replaced on replay."""
 
-    def __init__(self, table: str, quarantine: str, horizon: int | None = 100_000):
-        self.table, self.quarantine, self.horizon = table, quarantine, horizon
+    def __init__(self, table: str, quarantine: str):
+        self.table, self.quarantine = table, quarantine
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = batch.select("kafka_partition", "kafka_offset", "value",
@@ -278,11 +240,8 @@ class SensorIngest:
 
     def start(self, messages: DataFrame, checkpoint: str, available_now: bool = True,
               interval: str | None = "5 seconds") -> StreamingQuery:
-        if self.horizon is None:
-            records = (messages.select("kafka_partition", "kafka_offset", "value")
-                       .dropDuplicates(["kafka_partition", "kafka_offset"]))
-        else:
-            records = first_reads_within_horizon(messages, self.horizon)
+        records = messages.select("kafka_partition", "kafka_offset", "value").dropDuplicates(
+            ["kafka_partition", "kafka_offset"])
         return _start(records.writeStream.foreachBatch(self.process), checkpoint, available_now, interval)
 
     def sensor_table(self, spark: SparkSession) -> DataFrame:

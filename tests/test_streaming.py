@@ -140,15 +140,14 @@ def test_text_line_stream_delivers_each_line_once(spark, per_trigger):
     assert got == sorted(v.rstrip("\r") for v in values)
 
 
-@pytest.mark.parametrize("horizon", [100_000, 2, None])
-def test_sensor_ingest_drops_repeats_across_batches(spark, horizon):
+def test_sensor_ingest_drops_repeats_across_batches(spark):
     msgs = [(1, 0, 0, "s1,1,2"), (2, 0, 1, "s1,2,3"), (3, 1, 0, "bad"), (4, 0, 0, "s1,1,2"), (5, 0, 2, None),
             (6, 1, 1, "s2,7201,4"), (7, 0, 1, "s1,2,3"), (8, 1, 0, "bad")]
     schema = ("line_no bigint, arrived timestamp, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, "
               "msg_key string, value string")
     df = spark.createDataFrame([(n, T0, p, o, T0, None, v) for n, p, o, v in msgs], schema)
     src, ckpt = fresh("in"), fresh("ckpt")
-    job = SS.SensorIngest(fresh("table"), fresh("quarantine"), horizon=horizon)
+    job = SS.SensorIngest(fresh("table"), fresh("quarantine"))
     for _ in stage(df, src, "line_no"):
         run(job.start(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src), ckpt))
     assert collect(job.sensor_table(spark), "kafka_partition", "kafka_offset", "id", "ts", "vc", "hour") == [
@@ -417,15 +416,26 @@ def test_window_top_n_stream_when_all_windows_close_within_a_batch(spark):
                    (305, 1, 4, 1), (310, 1, 4, 1)]
 
 
-@pytest.mark.parametrize("horizon", [100_000, None])
-def test_sensor_ingest_keeps_a_partitions_first_record_read_once(spark, horizon):
+def test_sensor_ingest_keeps_a_partitions_first_record_read_once(spark):
     schema = ("line_no bigint, arrived timestamp, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, "
               "msg_key string, value string")
     msgs = [(1, 5, 0, "s5,1,2"), (2, 5, 1, "s5,2,3"), (3, 6, 0, "s6,3,4"), (4, 5, 1, "s5,2,3")]
     df = spark.createDataFrame([(n, T0, p, o, T0, None, v) for n, p, o, v in msgs], schema)
     src, ckpt = fresh("in"), fresh("ckpt")
-    job = SS.SensorIngest(fresh("table"), fresh("quarantine"), horizon=horizon)
+    job = SS.SensorIngest(fresh("table"), fresh("quarantine"))
     for _ in stage(df, src, "line_no", per_phase=1):
         run(job.start(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src), ckpt))
     assert collect(job.sensor_table(spark), "kafka_partition", "kafka_offset", "id") == [
         (5, 0, "s5"), (5, 1, "s5"), (6, 0, "s6")]
+
+
+def test_sensor_ingest_keeps_records_first_read_far_below_the_largest_offset(spark):
+    schema = ("line_no bigint, arrived timestamp, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, "
+              "msg_key string, value string")
+    msgs = [(1, 0, 500_000, "s1,1,2"), (2, 0, 10, "s1,2,3"), (3, 0, 500_001, "s1,3,4"), (4, 0, 10, "s1,2,3")]
+    df = spark.createDataFrame([(n, T0, p, o, T0, None, v) for n, p, o, v in msgs], schema)
+    src, ckpt = fresh("in"), fresh("ckpt")
+    job = SS.SensorIngest(fresh("table"), fresh("quarantine"))
+    for _ in stage(df, src, "line_no"):
+        run(job.start(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src), ckpt))
+    assert collect(job.sensor_table(spark), "kafka_offset") == [(10,), (500_000,), (500_001,)]
