@@ -12,7 +12,7 @@ from . import (
     exact_dedup, license_scan, line_dedup, mixing, ngram_join, packing, quality_classifier, quality_rules, repeated_text,
     sharding,
 )
-from .common import text_of
+from .common import text_of, written
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mixture of the sources in weights 1, 2, 3 takes."""
     docs = load(spark, data_dir, "documents", "doc_id", "source", "text")
-    sized = docs.select("doc_id", "source", mixing.word_count("text").alias("words"))
+    sized = written(docs.select("doc_id", "source", mixing.word_count("text").alias("words")), "sizes")
     return mixing.with_copies(sized, F.col("words")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
     )
