@@ -3,17 +3,14 @@
 from .format import sensor_line, utc_millis_text
 from .parsing import parse_sensor_value, strict_bigint, strict_int
 from .text import java_split
-from .time import aligned_start, micros, seconds_window_start, timestamp_from_micros
+from .time import aligned_start
 
 __all__ = [
     "aligned_start",
     "java_split",
-    "micros",
     "parse_sensor_value",
-    "seconds_window_start",
     "sensor_line",
     "strict_bigint",
     "strict_int",
-    "timestamp_from_micros",
     "utc_millis_text",
 ]

@@ -16,17 +16,3 @@ def aligned_start(value: Column | str, size: int) -> Column:
     Works for negative values too (floor, not truncation)."""
     v = _col(value)
     return v - F.pmod(v, F.lit(size).cast("bigint"))
-
-
-def seconds_window_start(ts: Column | str, size_s: int) -> Column:
-    """Tumbling window ``[k*size, (k+1)*size)`` on epoch seconds."""
-    return aligned_start(F.col(ts).cast("bigint") if isinstance(ts, str) else ts.cast("bigint"), size_s)
-
-
-def micros(ts: Column | str) -> Column:
-    """Epoch microseconds of a timestamp."""
-    return F.unix_micros(_col(ts))
-
-
-def timestamp_from_micros(us: Column) -> Column:
-    return F.timestamp_micros(us)

@@ -16,19 +16,18 @@ def number_sequence(spark: SparkSession, n: int, prefix: str = "Number:") -> Dat
                                     F.concat(F.lit(prefix), F.col("id").cast("string")).alias("value"))
 
 
-def number_sequence_stream(spark: SparkSession, n: int, rows_per_second: int = 1,
-                           prefix: str = "Number:") -> DataFrame:
-    """The same lines as a rate-limited stream; it stops producing after index n-1
-    (the caller stops the query once ``n`` rows have arrived)."""
-    rate = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
-    return (rate.where(F.col("value") < F.lit(n))
+def number_sequence_stream(spark: SparkSession, n: int, prefix: str = "Number:") -> DataFrame:
+    """The same lines as a stream.  Started with the ``availableNow`` trigger, it ends by
+    itself after index n-1, and a restart from its checkpoint adds nothing."""
+    numbers = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", max(1, n)).load()
+    return (numbers.where(F.col("value") < F.lit(n))
             .select(F.col("value").alias("i"), F.concat(F.lit(prefix), F.col("value").cast("string")).alias("value")))
 
 
 @dataclass(frozen=True)
 class Field:
     """One generated column: ``kind`` is ``"random"`` (uniform in [lo, hi]) or
-    ``"sequence"`` (lo, lo+1, ... for the row index)."""
+    ``"sequence"`` (lo, lo+1, ... up to hi, where the table ends)."""
 
     name: str
     type: str
@@ -54,6 +53,8 @@ def _value(f: Field, index: Column, seed: int) -> Column:
 
 
 def datagen(spark: SparkSession, n: int, fields: list[Field], seed: int = 0) -> DataFrame:
-    """``n`` rows generated from ``fields``; repeatable for a seed."""
+    """``n`` rows generated from ``fields``, or fewer where a sequence ends before; repeatable
+    for a seed."""
     idx = F.col("id")
+    n = max(0, min([n, *(f.hi - f.lo + 1 for f in fields if f.kind == "sequence")]))
     return spark.range(0, n).select(*[_value(f, idx, seed).alias(f.name) for f in fields])

@@ -22,6 +22,12 @@ def test_read_text_lines_line_endings(spark):
     assert got == sorted(["plain", "ends with cr", "inner", "newline", "", "tab\tkept", "cr", "inside"])
 
 
+def test_generated_table_ends_with_its_sequence(spark):
+    fields = [G.Field("n", "int", "sequence", 5, 8), G.Field("x", "int", "random", 1, 2)]
+    assert [r.n for r in G.datagen(spark, 100, fields).orderBy("n").collect()] == [5, 6, 7, 8]
+    assert G.datagen(spark, 2, fields).count() == 2
+
+
 def test_number_sequence_and_datagen(spark):
     assert collect(G.number_sequence(spark, 3)) == [(0, "Number:0"), (1, "Number:1"), (2, "Number:2")]
     a = G.datagen(spark, 5000, G.sensor_fields(5000), seed=7)

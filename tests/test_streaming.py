@@ -297,17 +297,8 @@ def test_number_sequence_stream_equals_table(spark):
     from sluice.sources.generators import number_sequence, number_sequence_stream
 
     out, ckpt = fresh("out"), fresh("ckpt")
-    q = SS.append_to_table(number_sequence_stream(spark, 25, rows_per_second=20), out, ckpt,
-                           available_now=False, interval="1 second")
-    deadline = time.time() + 60
-    while time.time() < deadline:
-        time.sleep(1)
-        try:
-            if spark.read.parquet(out).count() >= 25:
-                break
-        except Exception:
-            continue
-    q.stop()
+    for _ in range(2):  # it ends by itself, and the restart adds nothing
+        assert SS.append_to_table(number_sequence_stream(spark, 25), out, ckpt).awaitTermination(60)
     assert collect(spark.read.parquet(out)) == collect(number_sequence(spark, 25))
 
 
