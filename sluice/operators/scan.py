@@ -196,11 +196,10 @@ def bucketize(df: DataFrame, keys: Sequence[str], range_col: str,
             out = df.withColumn(_BUCKET, F.when(is_hot, bucket_expr).otherwise(F.lit(0).cast("bigint")))
             return out, Bucketing(n, lo, width, buckets, len(values))
         # Too many hot keys to list: write them out (cutting the lineage to the
-        # per-key pass) and broadcast them, within the proven bound.
-        bound = n // rows_per_bucket + 1
+        # per-key pass) and broadcast them if they are few enough.
         checkpoint_root(spark)
         flagged = hot.withColumn("_scan_hot", F.lit(True)).checkpoint(eager=True)
-        if bound <= BROADCAST_MAX_ROWS:
+        if flagged.count() <= BROADCAST_MAX_ROWS:
             flagged = F.broadcast(flagged)
         out = (df.join(flagged, list(keys), "left")
                .withColumn(_BUCKET, F.when(F.col("_scan_hot"), bucket_expr).otherwise(F.lit(0).cast("bigint")))
