@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import WORD, fresh_names, text_of
+from .common import WORD, fresh_names, text_of, written
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0) -> DataFrame:
@@ -90,8 +90,11 @@ def word_count(text: str) -> Column:
 
 
 def mix_sources(docs: DataFrame, text: str = "text", **options) -> DataFrame:
-    """The mixture itself: each row of ``docs`` as often as :func:`with_copies` takes it."""
-    added = with_copies(docs, word_count(text), **options)
+    """The mixture itself: each row of ``docs`` as often as :func:`with_copies` takes it.
+
+    Its plan needs the sizes in several places, so words are counted once, into a table."""
+    (n_words,) = fresh_names(docs, "counted_words")
+    added = with_copies(written(docs.withColumn(n_words, word_count(text)), "counted"), F.col(n_words), **options)
     copies = added.columns[-1]
     return added.where(F.col(copies) > 0).withColumn(
         copies, F.explode(F.sequence(F.lit(1), F.col(copies)))
