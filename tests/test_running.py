@@ -159,3 +159,14 @@ def test_keyed_process_splits_hot_keys_and_matches_jump_alert(spark, rpb):
     df = spark.createDataFrame(rows, "seq bigint, id string, vc int").repartition(3)
     got = collect(keyed_process(df, JumpDetector(10), rows_per_bucket=rpb))
     assert got == collect(R.jump_alert(df, 10)) and len(got) > 0
+
+
+@pytest.mark.parametrize("broadcast_rows", [1 << 20, 0])
+def test_many_hot_keys_are_joined_instead_of_listed(spark, monkeypatch, broadcast_rows):
+    from sluice.operators import scan
+
+    monkeypatch.setattr(scan, "MAX_LISTED_HOT_KEYS", 1)
+    monkeypatch.setattr(scan, "BROADCAST_MAX_ROWS", broadcast_rows)
+    rows = spark.range(300).selectExpr("id AS seq", "id % 3 AS id")
+    got = scan.running(rows, {"n": scan.count_of("seq")}, keys=["id"], rows_per_bucket=20)
+    assert {(r.seq, r.n) for r in got.collect()} == {(i, i // 3 + 1) for i in range(300)}
