@@ -9,10 +9,10 @@ ones those that follow 96 fixed places of the ring (a pair at exactly 0.8 misses
 them about once in 10^9).  The smallest member of a run's sets names the group, so that
 sets which share many runs meet once.
 
-In a group, sets go into a prefix tree with the group's common shingles first.  Each set
-walks the tree, which counts shared prefixes once, and leaves a branch when its remaining
-length can no longer give the similarity, or when all of it is linked to the set already.
-Equal sets are one set from the start."""
+In a group, sets go into a prefix tree with the group's common shingles first.  Blocks of
+sets walk the tree together, which counts shared prefixes once.  A set leaves a branch when
+its remaining length can no longer give the similarity, or when all of the branch is linked
+to it already.  Equal sets are one set from the start."""
 
 from __future__ import annotations
 
@@ -28,6 +28,8 @@ from .components import components
 from .shingles import digest, run_hashes, shingle_set
 
 RUN = 4
+#: Bytes of the table that says which sets of a block have which shingles.
+CELLS = 2**26
 PLACES = (np.arange(96, dtype=np.uint64) * np.uint64(2**64 // 96)).astype(np.uint64)
 
 
@@ -80,52 +82,59 @@ def build(sets: list[np.ndarray], order: list[int]) -> Node:
 
 def linked_sets(sets: list[np.ndarray], percent: int = 80) -> list[int]:
     """For each of some different sets, the first set that links lead to."""
-    parent = list(range(len(sets)))
-
-    def find(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
-
     values, ranks, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rank = np.empty(len(values), np.int64)
     rank[np.argsort(-counts, kind="stable")] = np.arange(len(values))
     ranks = rank[ranks]
-    ends = np.cumsum([len(s) for s in sets])
-    ordered = [np.sort(part) for part in np.split(ranks, ends[:-1])]
+    lengths = np.array([len(s) for s in sets])
+    ordered = [np.sort(part) for part in np.split(ranks, np.cumsum(lengths)[:-1])]
     root = build(ordered, sorted(range(len(sets)), key=lambda i: ordered[i].astype(">u4").tobytes()))
-    has = np.zeros(len(values), bool)
+    first = np.arange(len(sets))  # of each set, the first one that links found so far lead to
 
     def settle(node: Node) -> None:
         """Notes that a node's members are all linked, as far as its children show it."""
         ones = [child.one for child in node.children] + ([] if node.member is None else [node.member])
-        if min(ones) >= 0 and len({find(one) for one in ones}) == 1:
+        if min(ones) >= 0 and len({int(first[one]) for one in ones}) == 1:
             node.one = ones[0]
 
-    for query, own in enumerate(ordered):
-        has[own] = True
-        size, stack, seen = len(own), [(root, 0)], []
+    width = int(np.clip(CELLS // len(values), 1, 256))
+    has = np.zeros((len(values), width), np.uint8)
+    for low in range(0, len(sets), width):
+        block = ordered[low : low + width]
+        for column, own in enumerate(block):
+            has[own, column] = 1
+        columns = np.arange(len(block))
+        stack, seen = [(root, columns, np.zeros(len(block), np.int64))], []
         while stack:
-            node, shared = stack.pop()
-            if node.one >= 0 and find(node.one) == find(query):
+            node, columns, shared = stack.pop()
+            if node.one >= 0:
+                apart = first[low + columns] != first[node.one]
+                columns, shared = columns[apart], shared[apart]
+            if not len(columns):
                 continue
-            shared += int(np.count_nonzero(has[node.tokens]))
-            most = shared + min(size - shared, node.most - node.end)
+            if 4 * len(columns) < width:
+                shared = shared + has[node.tokens[:, None], columns].sum(0, np.int64)
+            else:
+                shared = shared + has[node.tokens].sum(0, np.int64)[columns]
+            size = lengths[low + columns]
+            most = shared + np.minimum(size - shared, node.most - node.end)
             # intersection / union >= percent / 100, with the union written by the sizes
-            if (100 + percent) * most < percent * (size + node.least):
-                continue
-            if node.member is not None and (100 + percent) * shared >= percent * (size + node.end):
-                a, b = sorted((find(query), find(node.member)))
-                parent[b] = a
-            if node.children:
+            able = (100 + percent) * most >= percent * (size + node.least)
+            columns, shared, size = columns[able], shared[able], size[able]
+            if node.member is not None:
+                similar = columns[(100 + percent) * shared >= percent * (size + node.end)]
+                joined = np.unique(first[np.append(low + similar, node.member)])
+                if len(joined) > 1:
+                    first[np.isin(first, joined)] = joined[0]
+            if node.children and len(columns):
                 seen.append(node)
-                stack.extend((child, shared) for child in node.children)
+                stack.extend((child, columns, shared) for child in node.children)
         for node in reversed(seen):
             if node.one < 0:
                 settle(node)
-        has[own] = False
-    return [find(i) for i in range(len(sets))]
+        for column, own in enumerate(block):
+            has[own, column] = 0
+    return first.tolist()
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
