@@ -10,6 +10,7 @@ from sluice.plans import event_time as ET
 from sluice.plans import generators as G
 from sluice.plans import ingest as I
 from sluice.plans import joins as J
+from sluice.plans import monitoring as M
 from sluice.plans import quality as Q
 from sluice.plans import sensor as S
 from sluice.plans import text as TX
@@ -78,6 +79,9 @@ JOBS = [
     (Q.dedupe_readings, Q.DEDUPE_READINGS_SQL),
     (Q.sensor_id_variants, Q.SENSOR_ID_VARIANTS_SQL),
     (Q.hot_sensor_report, Q.HOT_SENSOR_REPORT_SQL),
+    (M.topic_gap_report, M.TOPIC_GAP_REPORT_SQL),
+    (M.threshold_incidents, M.THRESHOLD_INCIDENTS_SQL),
+    (M.valve_effect_report, M.VALVE_EFFECT_REPORT_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
