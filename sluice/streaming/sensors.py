@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -81,6 +82,35 @@ def jump_alert_stream(readings: DataFrame, limit: int = 10, key: str = "id", ord
         alerts, JUMP_SCHEMA, "sensors array<string>, levels array<long>", "append", GroupStateTimeout.NoTimeout)
 
 
+COUNT_WINDOW_SCHEMA = "kind string, id string, fire_seq bigint, first_seq bigint, size int"
+
+
+def count_window_stream(readings: DataFrame, size: int = 5, slide: int = 2, key: str = "id",
+                        order: str = "seq") -> DataFrame:
+    """Windows by number of readings on a stream: per sensor, every ``size``-th reading
+    closes a 'tumbling' window, and every ``slide``-th one a 'sliding' window of the last
+    ``size`` readings (fewer at the start).
+
+    A sensor's state is how many readings it has sent and the last few of them, so
+    windows go on across micro-batches and restarts."""
+
+    def fire(k, chunks, state):
+        before, tail = state.get if state.exists else (0, [])
+        new = np.sort(np.concatenate([chunk[order].to_numpy(np.int64) for chunk in chunks]))
+        seqs = np.concatenate([np.asarray(tail, np.int64), new])
+        numbers = np.arange(before + 1, before + len(new) + 1)
+        start = before - len(tail) + 1  # number of the first reading in seqs
+        for kind, every in (("tumbling", size), ("sliding", slide)):
+            last = numbers[numbers % every == 0]
+            first = np.maximum(last - size + 1, 1)
+            yield pd.DataFrame({"kind": kind, "id": k[0], "fire_seq": seqs[last - start], "first_seq": seqs[first - start],
+                                "size": (last - first + 1).astype("int32")})
+        state.update((before + len(new), seqs[max(0, len(seqs) - size + 1):].tolist()))
+
+    return readings.select(order, key).groupBy(key).applyInPandasWithState(
+        fire, COUNT_WINDOW_SCHEMA, "readings long, last array<long>", "append", GroupStateTimeout.NoTimeout)
+
+
 def append_to_table(df: DataFrame, out: str, checkpoint: str, available_now: bool = True,
                     interval: str | None = "5 seconds", partition_by: tuple[str, ...] = ()) -> StreamingQuery:
     """Append a stream to a parquet table (exactly once through the file sink log)."""

@@ -168,3 +168,7 @@ def test_window_process_job_matches_pandas(spark, data_root):
     got = {(r.id, int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp())): (r.cnt, r.vc_median, r.vc_range)
            for r in S.window_process(spark, folder).collect()}
     assert got == want
+
+
+def test_gaps_between_blocks_of_offsets(spark, folder):
+    assert as_rows(M.topic_gap_report(spark, folder, block=4).collect()) == as_rows(M.topic_gap_report(spark, folder).collect())

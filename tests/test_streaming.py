@@ -430,3 +430,14 @@ def test_sensor_ingest_keeps_records_first_read_far_below_the_largest_offset(spa
     for _ in stage(df, src, "line_no"):
         run(job.start(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src), ckpt))
     assert collect(job.sensor_table(spark), "kafka_offset") == [(10,), (500_000,), (500_001,)]
+
+
+def test_count_windows_go_on_across_batches_and_restarts(spark):
+    rows = spark.createDataFrame([(i, "a", i, 1, T0) for i in range(1, 12)] + [(20, "b", 1, 1, T0)], READINGS)
+    src, out, ckpt = fresh("in"), fresh("out"), fresh("ckpt")
+    for _ in stage(rows, src, "seq"):
+        stream = spark.readStream.schema(READINGS).option("maxFilesPerTrigger", 1).parquet(src)
+        run(SS.append_to_table(SS.count_window_stream(stream, 5, 2), out, ckpt))
+    assert collect(spark.read.parquet(out), "kind", "first_seq", "fire_seq", "size") == [
+        ("sliding", 1, 2, 2), ("sliding", 1, 4, 4), ("sliding", 2, 6, 5), ("sliding", 4, 8, 5), ("sliding", 6, 10, 5),
+        ("tumbling", 1, 5, 5), ("tumbling", 6, 10, 5)]
