@@ -5,7 +5,8 @@ and ``Window.orderBy(seq)`` with no key sends the whole table to one task.  When
 one sensor holds a third of the rows that task is the whole job.  This module
 computes the same running values as a two-level prefix scan:
 
-1. Split the order range into buckets of about ``rows_per_bucket`` rows.  Rows of
+1. Split the order range into buckets of about ``rows_per_bucket`` rows: ranges of
+   equal width first, then again those that hold over twice as many.  Rows of
    keys that have more rows than one bucket holds ("hot" keys) are spread over
    these buckets; every other key keeps bucket 0, so it stays one group.  Without
    a key every row is bucketed.
@@ -41,6 +42,8 @@ MIN_ROWS_PER_BUCKET = 1 << 12
 BROADCAST_MAX_ROWS = 1 << 20
 #: Largest number of hot keys listed in the plan as literals.
 MAX_LISTED_HOT_KEYS = 4096
+#: Largest number of crowded ranges that are cut by widths of their own.
+MAX_CROWDED_RANGES = 256
 
 _BUCKET = "_scan_bucket"
 
@@ -94,8 +97,6 @@ class Bucketing:
     """How rows were spread for a scan."""
 
     rows: int
-    lo: int
-    width: int
     buckets: int
     hot_keys: int | None  # None: no key; -1: more hot keys than listed
 
@@ -155,6 +156,39 @@ def _combine(r: Running, carried: Column, inner: Column) -> Column:
     return F.coalesce(inner, carried["v"])
 
 
+def _bucket_starts(rows: DataFrame, range_col: str, lo: int, hi: int, n: int, limit: int) -> tuple[Column, int]:
+    """The start of the bucket that a row lies in, and the number of buckets.
+
+    ``n`` rows between ``lo`` and ``hi`` are cut into ranges of one width, made for
+    ``limit`` rows each.  Where ``rows`` crowd, as when one distant value stretches the
+    range, the crowded ranges are counted and cut again, until none holds over twice the
+    limit or all of its rows tie."""
+    x = F.col(range_col).cast("bigint")
+
+    def cut(start: int, width: int) -> Column:
+        return F.lit(start) + F.call_function("div", x - F.lit(start), F.lit(width)) * F.lit(width)
+
+    def width_for(start: int, end: int, count: int) -> int:
+        return max(1, -(-(end - start + 1) * limit // max(count, 1)))
+
+    width, finer = width_for(lo, hi, n), []
+    while True:
+        starts = cut(lo, width)
+        for start, end, own in finer:
+            starts = F.when(x.between(start, end), cut(start, own)).otherwise(starts)
+        buckets = sum(-(-(end - start + 1) // own) for start, end, own in [(lo, hi, width), *finer])
+        crowded = rows.groupBy(starts.alias("start")).agg(
+            F.count(F.lit(1)).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi")
+        ).where((F.col("n") > 2 * limit) & (F.col("lo") < F.col("hi")))
+        found = crowded.orderBy(F.desc("n")).limit(MAX_CROWDED_RANGES + 1).collect()
+        if not found:
+            return starts.cast("bigint"), buckets
+        if len(finer) + len(found) > MAX_CROWDED_RANGES:
+            width, finer = max(1, width * limit // found[0]["n"]), []
+        else:
+            finer += [(r["lo"], r["hi"], width_for(r["lo"], r["hi"], r["n"])) for r in found]
+
+
 def bucketize(df: DataFrame, keys: Sequence[str], range_col: str,
               rows_per_bucket: int | None = None) -> tuple[DataFrame, Bucketing]:
     """Add the scan bucket column to ``df`` (see the module docstring).
@@ -177,34 +211,38 @@ def bucketize(df: DataFrame, keys: Sequence[str], range_col: str,
             per_task = math.ceil(n / max(1, default_parallelism(spark)))
             rows_per_bucket = min(MAX_ROWS_PER_BUCKET, max(MIN_ROWS_PER_BUCKET, per_task))
         rows_per_bucket = max(1, int(rows_per_bucket))
-        span = hi - lo + 1
-        width = max(1, math.ceil(span * rows_per_bucket / max(n, 1)))
-        buckets = max(1, math.ceil(span / width))
-        bucket_expr = F.floor((F.col(range_col) - F.lit(lo)) / F.lit(width)).cast("bigint")
+
+        def starts(rows: DataFrame) -> tuple[Column, int]:
+            return _bucket_starts(rows, range_col, lo, hi, n, rows_per_bucket)
 
         if not keys:
-            return df.withColumn(_BUCKET, bucket_expr), Bucketing(n, lo, width, buckets, None)
+            if n <= rows_per_bucket:
+                return df.withColumn(_BUCKET, F.lit(0).cast("bigint")), Bucketing(n, 1, None)
+            bucket, buckets = starts(df)
+            return df.withColumn(_BUCKET, bucket), Bucketing(n, buckets, None)
 
         # Keys with more rows than one bucket holds; at most n / rows_per_bucket of them.
         hot = per_key.where(F.col("_n") > F.lit(rows_per_bucket)).select(*keys)
         listed = hot.limit(MAX_LISTED_HOT_KEYS + 1).collect()
         if not listed:
-            return df.withColumn(_BUCKET, F.lit(0).cast("bigint")), Bucketing(n, lo, width, buckets, 0)
+            return df.withColumn(_BUCKET, F.lit(0).cast("bigint")), Bucketing(n, 1, 0)
         if len(listed) <= MAX_LISTED_HOT_KEYS and len(keys) == 1:
             values = [row[0] for row in listed]
             is_hot = F.col(keys[0]).isin(values)
-            out = df.withColumn(_BUCKET, F.when(is_hot, bucket_expr).otherwise(F.lit(0).cast("bigint")))
-            return out, Bucketing(n, lo, width, buckets, len(values))
+            bucket, buckets = starts(df.where(is_hot))
+            out = df.withColumn(_BUCKET, F.when(is_hot, bucket).otherwise(F.lit(0).cast("bigint")))
+            return out, Bucketing(n, buckets, len(values))
         # Too many hot keys to list: write them out (cutting the lineage to the
         # per-key pass) and broadcast them if they are few enough.
         checkpoint_root(spark)
         flagged = hot.withColumn("_scan_hot", F.lit(True)).checkpoint(eager=True)
         if flagged.count() <= BROADCAST_MAX_ROWS:
             flagged = F.broadcast(flagged)
-        out = (df.join(flagged, list(keys), "left")
-               .withColumn(_BUCKET, F.when(F.col("_scan_hot"), bucket_expr).otherwise(F.lit(0).cast("bigint")))
+        marked = df.join(flagged, list(keys), "left")
+        bucket, buckets = starts(marked.where("_scan_hot"))
+        out = (marked.withColumn(_BUCKET, F.when(F.col("_scan_hot"), bucket).otherwise(F.lit(0).cast("bigint")))
                .drop("_scan_hot"))
-        return out, Bucketing(n, lo, width, buckets, -1)
+        return out, Bucketing(n, buckets, -1)
     finally:
         if keys:
             per_key.unpersist()
@@ -234,8 +272,8 @@ def running(df: DataFrame, aggs: dict[str, Running], *, keys: Sequence[str] = ()
     inner_names = {name: f"_scan_in_{name}" for name in aggs}
     with_inner = b.select("*", *[_inner(r, w_in, order).alias(inner_names[n]) for n, r in aggs.items()])
 
-    if plan.hot_keys == 0:
-        # No key needs splitting: every key is one group and nothing is carried.
+    if plan.buckets == 1:
+        # Nothing needs splitting: every key is one group and nothing is carried.
         return with_inner.select(*base_cols, *[F.col(inner_names[n]).alias(n) for n in aggs])
 
     # The totals read only the columns they need and aggregate before their

@@ -10,6 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from sluice.operators import running as R
+from sluice.operators import scan
 
 from .conftest import collect
 
@@ -133,8 +134,6 @@ def test_running_operators_match_model(spark, rows, rpb, gaps):
 
 
 def test_many_hot_keys_use_the_joined_key_table(spark, monkeypatch):
-    from sluice.operators import scan
-
     monkeypatch.setattr(scan, "MAX_LISTED_HOT_KEYS", 2)
     rows = [(i, f"k{i % 5}", i % 13) for i in range(400)]
     df = spark.createDataFrame(rows, "seq bigint, id string, vc int")
@@ -170,3 +169,19 @@ def test_many_hot_keys_are_joined_instead_of_listed(spark, monkeypatch, broadcas
     rows = spark.range(300).selectExpr("id AS seq", "id % 3 AS id")
     got = scan.running(rows, {"n": scan.count_of("seq")}, keys=["id"], rows_per_bucket=20)
     assert {(r.seq, r.n) for r in got.collect()} == {(i, i // 3 + 1) for i in range(300)}
+
+
+@pytest.mark.parametrize("keys", [[], ["id"]])
+@pytest.mark.parametrize("most_ranges", [256, 1])
+def test_distant_order_values_leave_no_crowded_bucket(spark, monkeypatch, keys, most_ranges):
+    monkeypatch.setattr(scan, "MAX_CROWDED_RANGES", most_ranges)
+    order = [*range(400), *range(10**6, 10**6 + 400), 10**12]
+    df = spark.createDataFrame([(i, "a", i % 7) for i in order], "seq bigint, id string, vc int")
+    bucketed, _ = scan.bucketize(df, keys, "seq", rows_per_bucket=20)
+    assert max(r["count"] for r in bucketed.groupBy(scan._BUCKET).count().collect()) <= 40
+    got = scan.running(df, {"total": scan.sum_of("vc")}, keys=keys, order=["seq"], rows_per_bucket=20)
+    want, total = [], 0
+    for i in order:
+        total += i % 7
+        want.append((i, total))
+    assert collect(got, "seq", "total") == want
