@@ -1,15 +1,25 @@
-"""Repeated lines, exact and nearly so, by a segment-partition edit join.
+"""Repeated lines, exact and nearly so, by an edit join.
 
 A line of at least ``least_bytes`` UTF-8 bytes is dropped when an earlier line of the
-corpus (smaller document id, or further up in the same document) equals it or differs in
-at most two bytes inserted, deleted or replaced.
+corpus (smaller document id, or further up in the same document) equals it or is near it:
+
+* at most two characters are inserted, deleted or replaced, or
+* at most one word in twenty is, counted on the shorter line.  Words are runs of letters and
+  digits; where a script puts no spaces between words, each character is one.
 
 Cut into three segments, a line keeps one of them whole under two edits, moved by as many
-bytes as the edits allow.  Every line therefore sends the hashes of its own segments and
-of the substrings that could match those of a line up to two bytes shorter.  The smallest
-line that a hash reaches names a group; the lines of a group are compared by a banded
-bit-parallel edit distance.  Equal lines are one line there, so a line that stands in a
-third of all documents costs no more than any other."""
+characters as the edits allow.  Lines of up to 64 words therefore send the hashes of their own
+segments and of the substrings that could match those of a line up to two characters shorter.
+
+Edits of words leave most five-word shingles whole, at any length: 15 in 20 if they are
+spread as badly as possible.  Lines of 20 words or more send the smallest shingle hash of
+each of 24 equal ranges, so their number of keys doesn't grow with their length.  Two lines
+with as many edits as allowed, all far apart, miss each other about once in 10^9; fewer or
+closer edits make that rarer still.
+
+The smallest line that a hash reaches names a group; the lines of a group are compared by a
+banded bit-parallel edit distance.  Equal lines are one line there, so a line that stands in
+a third of all documents costs no more than any other."""
 
 from __future__ import annotations
 
@@ -22,11 +32,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import fresh_names, text_of, written
-from .shingles import BYTE_VALUES, _powers, common_prefix, mixed
+from .shingles import _powers, mixed, run_hashes
 
 EDITS = 2
+#: So many words allow one of them to be edited.
+WORDS_AN_EDIT = 20
+#: From so many words on, the edits of words cover those of characters.
+MANY_WORDS = 64
+SHINGLE = 5
+RANGES = 24
 #: Lines whose keys a task remembers having sent, so that common lines are sent once.
 REMEMBERED = 500_000
+#: Lines of small groups that are prepared together.
+TOGETHER = 1000
+
+#: A fixed random value for each character.
+CHARACTERS = mixed(np.arange(1, 0x110001, dtype=np.uint64))
+#: Whether a character stands between words (0), is part of one (1) or is one by itself (2).
+KINDS = np.ones(0x110000, np.uint8)
+KINDS[:128] = [chr(c).isalnum() for c in range(128)]
+for _low, _high in ((0xE00, 0xF00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x2E80, 0xAC00), (0xD7B0, 0x110000)):
+    KINDS[_low:_high] = 2
+for _low, _high in ((0xA0, 0xA1), (0x2000, 0x2070), (0x3000, 0x3020)):
+    KINDS[_low:_high] = 0
 
 
 def segment(length: np.ndarray, i: int) -> tuple[np.ndarray, np.ndarray]:
@@ -40,54 +68,107 @@ class Lines:
     """The lines of some texts that are long enough, with hashes of any of their substrings."""
 
     def __init__(self, texts: list[bytes], least: int):
-        data = np.frombuffer(b"\n".join(texts), np.uint8)
+        decoded = [text.decode() for text in texts]
+        self.data = data = np.frombuffer("\n".join(decoded).encode("utf-32-le"), np.uint32)
         _powers.grow(len(data) + 1)
         breaks = np.flatnonzero(data == 10)
         starts, ends = np.concatenate([[0], breaks + 1]), np.concatenate([breaks, [len(data)]])
-        lines = np.flatnonzero(ends - starts >= least)
+        # Characters from these on take one more byte of UTF-8 each.
+        more = np.concatenate([[0], np.cumsum(np.searchsorted([0x80, 0x800, 0x10000], data, "right"))]) if data.size and data.max() > 127 else None
+        sizes = ends - starts if more is None else ends - starts + more[ends] - more[starts]
+        lines = np.flatnonzero(sizes >= least)
         self.starts = starts[lines]
         self.lengths = ends[lines] - self.starts
-        text_starts = np.cumsum([0, *(len(text) + 1 for text in texts[:-1])])
+        text_starts = np.cumsum([0, *(len(text) + 1 for text in decoded[:-1])])
         self.texts = np.searchsorted(text_starts, self.starts, "right") - 1
         self.numbers = lines - np.searchsorted(starts, text_starts)[self.texts]
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[data] * _powers.up[: len(data)], out=self.sums[1:])
+        np.cumsum(CHARACTERS[data] * _powers.up[: len(data)], out=self.sums[1:])
         self.hashes = self.part(self.starts, self.lengths, 0)
 
     def part(self, start: np.ndarray, size: np.ndarray, kind: np.ndarray | int) -> np.ndarray:
         whole = (self.sums[start + size] - self.sums[start]) * _powers.down[start]
         return mixed(whole + mixed(np.asarray(size * 1009 + kind, np.uint64)))
 
-    def keys(self, chosen: np.ndarray) -> np.ndarray:
+    def find_words(self) -> None:
+        """Hashes of all words, and where those of each line start and end among them."""
+        kinds = np.concatenate([[0], KINDS[self.data], [0]])
+        inside, alone = kinds == 1, kinds[1:-1] == 2
+        starts = np.flatnonzero(alone | inside[1:-1] & ~inside[:-2])
+        ends = np.flatnonzero(alone | inside[1:-1] & ~inside[2:]) + 1
+        self.words = self.part(starts, ends - starts, 0)
+        self.first_word = np.searchsorted(starts, self.starts)
+        self.end_word = np.searchsorted(starts, self.starts + self.lengths)
+
+    def keys(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of what the chosen lines may share with near ones, and the line of each."""
+        self.find_words()
+        counts = self.end_word[chosen] - self.first_word[chosen]
+        few, many = chosen[counts < MANY_WORDS], chosen[counts >= WORDS_AN_EDIT]
+        segments, shingles = self.segment_keys(few), self.shingle_keys(many)
+        sent = shingles != np.uint64(2**64 - 1)
+        return (
+            np.concatenate([segments.ravel(), shingles[sent]]),
+            np.concatenate([np.repeat(few, segments.shape[1]), np.repeat(many, sent.sum(1))]),
+        )
+
+    def segment_keys(self, chosen: np.ndarray) -> np.ndarray:
         """A row for each chosen line, a column for each segment it may share."""
         starts, lengths, found = self.starts[chosen], self.lengths[chosen], []
         for shorter in range(EDITS + 1):
             for i in range(EDITS + 1):
-                at, size = segment(lengths - shorter, i)
+                at, size = segment(np.maximum(lengths - shorter, 0), i)
                 # Edits before the segment move it by i at most, those after it by the others.
                 for move in range(max(-i, shorter - EDITS + i), min(i, shorter + EDITS - i) + 1):
                     place = np.clip(at + move, 0, lengths - size)
                     found.append(self.part(starts + place, size, (lengths - shorter) * 4 + i))
         return np.stack(found, axis=1)
 
-
-def within_edits(a: bytes, b: bytes, edits: int = EDITS) -> bool:
-    """Whether ``a`` becomes ``b`` by at most so many single-byte edits.
-
-    Bit ``i`` of ``reach[d]`` says that ``d`` edits match the bytes of ``b`` so far with a
-    prefix of ``a`` that is ``i - edits`` bytes longer; other prefixes can't be reached."""
+    def shingle_keys(self, chosen: np.ndarray) -> np.ndarray:
+        """A row for each chosen line: the smallest shingle in each range, or the largest value."""
+        found = np.full((len(chosen), RANGES), 2**64 - 1, np.uint64)
+        if len(chosen):
+            first = self.first_word[chosen]
+            counts = self.end_word[chosen] - first - SHINGLE + 1
+            row = np.repeat(np.arange(len(chosen)), counts)
+            place = np.arange(len(row)) + np.repeat(first - np.cumsum(counts) + counts, counts)
+            values = run_hashes(self.words, SHINGLE)[place]
+            column = ((values >> np.uint64(32)) * np.uint64(RANGES) >> np.uint64(32)).astype(np.int64)
+            np.minimum.at(found.reshape(-1), row * RANGES + column, values)
+        return found
+
+    def near(self, i: int, j: int) -> bool:
+        a, b = (self.data[self.starts[k] : self.starts[k] + self.lengths[k]] for k in (i, j))
+        if within_edits(a, b, EDITS):
+            return True
+        a, b = (self.words[self.first_word[k] : self.end_word[k]] for k in (i, j))
+        edits = min(len(a), len(b)) // WORDS_AN_EDIT
+        return edits > 0 and within_edits(a, b, edits)
+
+
+def within_edits(a: np.ndarray, b: np.ndarray, edits: int) -> bool:
+    """Whether ``a`` becomes ``b`` by at most so many edits of single elements.
+
+    Bit ``i`` of ``reach[d]`` says that ``d`` edits match the elements of ``b`` so far with a
+    prefix of ``a`` that is ``i - edits`` elements longer; other prefixes can't be reached."""
     if abs(len(a) - len(b)) > edits:
         return False
-    start = common_prefix(a, b)
-    end = min(common_prefix(a[:start - 1 if start else None:-1], b[:start - 1 if start else None:-1]), min(len(a), len(b)) - start)
-    a, b = a[start : len(a) - end], b[start : len(b) - end]
+    size = min(len(a), len(b))
+    differ = a[:size] != b[:size]
+    start = int(differ.argmax()) if differ.any() else size
+    size -= start
+    differ = (a[len(a) - size :] != b[len(b) - size :])[::-1]
+    end = int(differ.argmax()) if differ.any() else size
+    a, b = a[start : len(a) - end].tolist(), b[start : len(b) - end].tolist()
+    if max(len(a), len(b)) <= edits:
+        return True
     places: dict[int, int] = defaultdict(int)
-    for i, byte in enumerate(a):
-        places[byte] |= 1 << (i + edits)
+    for i, element in enumerate(a):
+        places[element] |= 1 << (i + edits)
     band = (1 << (2 * edits + 1)) - 1
     reach = [((1 << (d + 1)) - 1) << edits for d in range(edits + 1)]
-    for j, byte in enumerate(b):
-        same, before = places[byte] >> j & band if byte in places else 0, None
+    for j, element in enumerate(b):
+        same, before = places[element] >> j & band if element in places else 0, None
         last = 0
         for d, now in enumerate(reach):
             new = now & same
@@ -100,26 +181,32 @@ def within_edits(a: bytes, b: bytes, edits: int = EDITS) -> bool:
     return bool(reach[edits] >> (len(a) - len(b) + edits) & 1)
 
 
-def near_earlier(lines: list[bytes]) -> list[int]:
-    """Which of some different lines, in corpus order, are within the edits of an earlier one."""
-    known: dict[int, list[int]] = defaultdict(list)
-    found, segments = [], Lines(lines, 0).keys(np.arange(len(lines))) if len(lines) > 8 else None
-    for i, line in enumerate(lines):
-        seen: set[int] = set()
-        keys = segments[i].tolist() if len(lines) > 8 else [0]
-        for key in keys:
-            for other in known[key]:
-                if other not in seen:
-                    seen.add(other)
-                    if within_edits(lines[other], line):
-                        found.append(i)
-                        break
-            else:
-                continue
-            break
-        for key in set(keys):
-            known[key].append(i)
-    return found
+def near_earlier(groups: list[list[bytes]]) -> list[list[int]]:
+    """Which of each group's different lines, in corpus order, are near an earlier one of it.
+
+    Lines are compared only if their lengths and their counts of words, by 64 classes of
+    words, allow it: an edit of a word changes these counts by two at most, one of a
+    character by four, as when it parts a word."""
+    lines, out, low = Lines([line for group in groups for line in group], 0), [], 0
+    lines.find_words()
+    words = lines.end_word - lines.first_word
+    rows = np.repeat(np.arange(len(words)), words)
+    inside = np.arange(len(rows)) + np.repeat(lines.first_word - np.cumsum(words) + words, words)
+    classes = (lines.words[inside] & np.uint64(63)).astype(np.int64)
+    counts = np.bincount(rows * 64 + classes, minlength=64 * len(words)).reshape(-1, 64)
+    for group in groups:
+        found = []
+        for i in range(low + 1, low + len(group)):
+            edits = np.minimum(words[low:i], words[i]) // WORDS_AN_EDIT
+            able = (np.abs(words[low:i] - words[i]) <= edits) | (np.abs(lines.lengths[low:i] - lines.lengths[i]) <= EDITS)
+            others = np.flatnonzero(able)
+            apart = np.abs(counts[low + others] - counts[i]).sum(1)
+            others = others[apart <= np.maximum(2 * edits[others], 4 * EDITS)]
+            if any(lines.near(low + other, i) for other in others.tolist()):
+                found.append(i - low)
+        out.append(found)
+        low += len(group)
+    return out
 
 
 def _places(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
@@ -140,10 +227,9 @@ def _keys(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBa
         for at in range(0, batch.num_rows, 256):
             lines = Lines([text.as_py() for text in batch.column(0).slice(at, 256)], least)
             new = [i for i, line in enumerate(lines.hashes.tolist()) if line not in sent and not sent.add(line)]
-            found = lines.keys(np.array(new, np.int64))
+            keys, owners = lines.keys(np.array(new, np.int64))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found.ravel().view(np.int64)), pa.array(np.repeat(lines.hashes[new], found.shape[1]).view(np.int64))],
-                ["key", "line"],
+                [pa.array(keys.view(np.int64)), pa.array(lines.hashes[owners].view(np.int64))], ["key", "line"]
             )
             if len(sent) > REMEMBERED:
                 sent.clear()
@@ -151,19 +237,26 @@ def _keys(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBa
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The lines near an earlier one of their group; a group's rows follow one another."""
-    now, group = None, []
+    now, groups, waiting = None, [], 0
 
     def near() -> pa.RecordBatch:
-        found = near_earlier([text for _, text in group]) if len(group) > 1 else []
-        return pa.RecordBatch.from_pydict({"line": pa.array([group[i][0] for i in found], pa.int64())})
+        several = [group for group in groups if len(group) > 1]
+        found = near_earlier([[text for _, text in group] for group in several]) if several else []
+        return pa.RecordBatch.from_pydict(
+            {"line": pa.array([group[i][0] for group, places in zip(several, found) for i in places], pa.int64())}
+        )
 
     for batch in batches:
         for name, line, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
             if name != now:
-                yield near()
-                now, group = name, []
-            if not group or group[-1][0] != line:
-                group.append((line, text))
+                if waiting >= TOGETHER:
+                    yield near()
+                    groups, waiting = [], 0
+                now = name
+                groups.append([])
+            if not groups[-1] or groups[-1][-1][0] != line:
+                groups[-1].append((line, text))
+                waiting += 1
     yield near()
 
 

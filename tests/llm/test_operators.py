@@ -111,7 +111,7 @@ def test_large_groups_of_suffixes_share_what_small_ones_do():
     assert cover(repeated_text.shared_many(group)) == cover(repeated_text.shared_few(group))
 
 
-def distance(a: str, b: str) -> int:
+def distance(a: str | list[str], b: str | list[str]) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
         new = [i]
@@ -121,16 +121,23 @@ def distance(a: str, b: str) -> int:
     return row[-1]
 
 
+def are_near(a: str, b: str) -> bool:
+    if abs(len(a) - len(b)) <= 2 and distance(a, b) <= 2:
+        return True
+    a, b = (re.findall(r"[^\W_]+", line) for line in (a, b))
+    edits = min(len(a), len(b)) // 20
+    return abs(len(a) - len(b)) <= edits and distance(a, b) <= edits
+
+
 def test_lines_near_earlier_ones_are_found(docs, texts):
     earlier, want = [], {}
     for i in sorted(texts):
         gone = []
         for number, line in enumerate(texts[i].split("\n")):
             if len(line.encode()) >= 30:
-                data = line.encode().decode("latin-1")
-                if any(abs(len(data) - len(other)) <= 2 and distance(data, other) <= 2 for other in earlier):
+                if any(are_near(line, other) for other in earlier):
                     gone.append(number)
-                earlier.append(data)
+                earlier.append(line)
         want[i] = gone
     rows = line_dedup.repeated_lines(docs).where("doc_id IS NOT NULL").collect()
     assert {r.doc_id: list(r.removed) for r in rows} == want
@@ -138,6 +145,19 @@ def test_lines_near_earlier_ones_are_found(docs, texts):
     assert left.columns == docs.columns and left.count() == docs.count()
 
 
+def test_allowed_edits_grow_with_the_line(spark):
+    dice = random.Random(5)  # all lines are made up
+    long = ["".join(dice.choices("abcdefgh", k=dice.randint(3, 12))) for _ in range(80)]
+    replaced = lambda *places: " ".join("replacement" if i in places else word for i, word in enumerate(long))
+    chinese = "".join(map(chr, dice.sample(range(0x4E00, 0x9F00), 12)))
+    lines = [
+        " ".join(long), replaced(40), replaced(3, 30, 50, 77), replaced(*range(1, 80, 8)),
+        chinese, chinese[:5] + "一" + chinese[6:], chinese[:3] + "一丁七" + chinese[6:],
+    ]
+    rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.repeated_lines(rows).collect() if r.removed} == {1, 2, 5}
+
+
 def test_packing_gives_back_every_token(docs, texts):
     from tokenizers import Tokenizer
 
