@@ -19,7 +19,8 @@ closer edits make that rarer still.
 
 The smallest line that a hash reaches names a group; the lines of a group are compared by a
 banded bit-parallel edit distance.  Equal lines are one line there, so a line that stands in
-a third of all documents costs no more than any other."""
+a third of all documents costs no more than any other.  Groups of over ``most_bytes`` are cut
+into blocks, and each pair of blocks is compared in a task of its own."""
 
 from __future__ import annotations
 
@@ -78,7 +79,7 @@ class Lines:
         sizes = ends - starts if more is None else ends - starts + more[ends] - more[starts]
         lines = np.flatnonzero(sizes >= least)
         self.starts = starts[lines]
-        self.lengths = ends[lines] - self.starts
+        self.lengths, self.sizes = ends[lines] - self.starts, sizes[lines]
         text_starts = np.cumsum([0, *(len(text) + 1 for text in decoded[:-1])])
         self.texts = np.searchsorted(text_starts, self.starts, "right") - 1
         self.numbers = lines - np.searchsorted(starts, text_starts)[self.texts]
@@ -216,8 +217,9 @@ def _places(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Record
             lines = Lines([text.as_py() for text in part.column(2)], least)
             rows = pa.array(lines.texts)
             yield pa.RecordBatch.from_arrays(
-                [part.column(0).take(rows), part.column(1).take(rows), pa.array(lines.numbers, pa.int32()), pa.array(lines.hashes.view(np.int64))],
-                ["doc", "version", "number", "line"],
+                [part.column(0).take(rows), part.column(1).take(rows), pa.array(lines.numbers, pa.int32()), pa.array(lines.hashes.view(np.int64)),
+                 pa.array(lines.sizes, pa.int32())],
+                ["doc", "version", "number", "line", "size"],
             )
 
 
@@ -260,7 +262,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield near()
 
 
-def _with_removed(docs: DataFrame, id_col: str, text_col: str, least_bytes: int) -> tuple[DataFrame, str]:
+def _with_removed(docs: DataFrame, id_col: str, text_col: str, least_bytes: int, most_bytes: int) -> tuple[DataFrame, str]:
     """``docs`` and a new column, also named, with the numbers of the lines to drop, or null."""
     n_doc, n_version, n_wanted, n_removed = fresh_names(docs, "line_doc", "line_version", "wanted", "removed_lines")
     keyed = docs.withColumns({n_doc: F.col(id_col).cast("long"), n_version: F.xxhash64(text_of(text_col))})
@@ -288,16 +290,23 @@ def _with_removed(docs: DataFrame, id_col: str, text_col: str, least_bytes: int)
 
     where = F.struct(F.col("doc").isNull().alias("missing"), "doc", "version", "number")
     lines = written(
-        texts.mapInArrow(lambda x: _places(x, least_bytes), "doc long, version long, number int, line long"), "lines"
+        texts.mapInArrow(lambda x: _places(x, least_bytes), "doc long, version long, number int, line long, size int"), "lines"
     )
-    first = written(lines.groupBy("line").agg(F.min(where).alias("first")), "first-lines")
+    first = written(lines.groupBy("line").agg(F.min(where).alias("first"), F.max("size").alias("size")), "first-lines")
     in_key = Window.partitionBy("key").orderBy("line")
     met = texts.select("text").mapInArrow(lambda x: _keys(x, least_bytes), "key long, line long").select(
         "line", F.first("line").over(in_key).alias("group")
     ).where("line != group").distinct()
-    members = met.union(met.select(F.col("group").alias("line"), "group")).distinct()
+    members = written(
+        met.union(met.select(F.col("group").alias("line"), "group")).distinct().join(first, "line"), "near-lines"
+    )
+    blocks = members.groupBy("group").agg(F.ceil(F.sum("size") / most_bytes).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("line"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    pair = F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other"))
+    placed = members.join(blocks, "group").select("*", block.alias("block"), other.alias("other")).withColumn("group", pair)
     # The texts of these lines are cut out of the documents where they stand first.
-    wanted = members.join(first, "line").groupBy(F.struct("first.doc", "first.version").alias("of")).agg(
+    wanted = placed.groupBy(F.struct("first.doc", "first.version").alias("of")).agg(
         F.collect_list(F.struct("group", "line", "first.doc", "first.version", "first.number")).alias(n_wanted)
     )
     near = beside(wanted, "inner").drop("of").mapInArrow(
@@ -305,27 +314,27 @@ def _with_removed(docs: DataFrame, id_col: str, text_col: str, least_bytes: int)
     ).repartition("group").sortWithinPartitions("group", F.col("doc").isNull(), "doc", "version", "number").select(
         "group", "line", "text"
     ).mapInArrow(_compare, "line long").distinct().withColumn("near", F.lit(True))
-    removed = lines.join(first.join(near, "line", "left"), "line").where(F.col("near") | (where != F.col("first"))).groupBy(
+    removed = lines.drop("size").join(first.join(near, "line", "left"), "line").where(F.col("near") | (where != F.col("first"))).groupBy(
         F.struct("doc", "version").alias("of")
     ).agg(F.array_sort(F.collect_set("number")).alias(n_removed))
     return beside(removed, "left").drop("of"), n_removed
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_bytes: int = 30) -> DataFrame:
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_bytes: int = 30, most_bytes: int = 2**20) -> DataFrame:
     """``doc_id, n_lines, removed`` for every row: how many lines its text has, and the numbers
     (from 0, ascending) of those to drop.
 
     Rows that share id and text are one document.  A missing id comes after all others.  A
     missing text is one empty line."""
-    found, removed = _with_removed(docs.select(id_col, text_col), id_col, text_col, least_bytes)
+    found, removed = _with_removed(docs.select(id_col, text_col), id_col, text_col, least_bytes, most_bytes)
     return found.select(
         F.col(id_col).alias("doc_id"), F.size(F.split(text_of(text_col), "\n")).alias("n_lines"),
         F.coalesce(removed, F.array().cast("array<int>")).alias("removed"),
     )
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_bytes: int = 30) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_bytes: int = 30, most_bytes: int = 2**20) -> DataFrame:
     """``docs`` with those lines gone from the texts; every row and every other column stays."""
-    found, removed = _with_removed(docs, id_col, text_col, least_bytes)
+    found, removed = _with_removed(docs, id_col, text_col, least_bytes, most_bytes)
     kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains(removed, i)), "\n")
     return found.withColumn(text_col, F.when(F.col(removed).isNull(), F.col(text_col)).otherwise(kept)).select(*docs.columns)

@@ -158,6 +158,27 @@ def test_allowed_edits_grow_with_the_line(spark):
     assert {r.doc_id for r in line_dedup.repeated_lines(rows).collect() if r.removed} == {1, 2, 5}
 
 
+def test_large_groups_of_lines_are_compared_by_blocks(spark, monkeypatch, tmp_path):
+    dice = random.Random(6)  # made-up lines from one template, some of them near copies
+    start = "the same twelve words stand at the start of all of these lines "
+    lines = [start + " ".join("".join(dice.choices("abcdefgh", k=6)) for _ in range(20)) for _ in range(60)]
+    lines += [line[:-9] + "x" + line[-8:] for line in lines[::3]]
+    rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    compare = line_dedup.near_earlier
+
+    def noted(groups):
+        for group in groups:
+            (tmp_path / f"{len(group)}-{dice.random()}").touch()
+        return compare(groups)
+
+    monkeypatch.setattr(line_dedup, "near_earlier", noted)
+    monkeypatch.setattr(line_dedup._compare, "__module__", "__main__")  # sent to the workers as it is here
+    found = line_dedup.repeated_lines(rows, most_bytes=4000).collect()
+    assert {r.doc_id for r in found if r.removed} == set(range(60, 80))
+    sizes = [int(path.name.split("-")[0]) for path in tmp_path.iterdir()]
+    assert sizes and max(sizes) < 60
+
+
 def test_packing_gives_back_every_token(docs, texts):
     from tokenizers import Tokenizer
 
