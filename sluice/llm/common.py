@@ -46,3 +46,16 @@ def fresh_names(df: DataFrame, *names: str) -> list[str]:
         taken.add(name.lower())
         out.append(name)
     return out
+
+
+def in_blocks(df: DataFrame, key: str, most: int) -> list[DataFrame]:
+    """``df`` cut by a hash of ``key`` into tables of at most ``most`` rows; only a single
+    value of ``key`` with more rows than that makes a longer one."""
+    blocks = -(-df.count() // most)
+    while blocks:
+        block = F.pmod(F.xxhash64(key), F.lit(blocks))
+        sizes = df.groupBy(block.alias("block")).agg(F.count("*").alias("n"), F.countDistinct(key).alias("keys")).collect()
+        if all(row.n <= most or row.keys <= 1 for row in sizes):
+            return [df.where(block == row.block) for row in sizes]
+        blocks *= 2
+    return []

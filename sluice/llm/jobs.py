@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ..tables import load
 from . import (
-    exact_dedup, license_scan, line_dedup, mixing, ngram_join, packing, quality_classifier, quality_rules, repeated_text,
-    sharding,
+    exact_dedup, hard_negatives, lexical_search, license_scan, line_dedup, mixing, ngram_join, packing, quality_classifier,
+    quality_rules, repeated_text, sharding,
 )
 from .common import text_of, written
 
@@ -89,3 +89,20 @@ def cut_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def search_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents nearest in words to each benchmark item."""
+    return lexical_search.search(load(spark, data_dir, "documents", "doc_id", "text"), load(spark, data_dir, "benchmark"))
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding and its five nearest of the same label.
+
+    Every seventh row's label is moved to the next of ten, so that some near rows differ in
+    label; components are rounded down to whole 256ths."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = load(spark, data_dir, "embeddings").where(hard_negatives.is_complete("embedding")).select(
+        "vec_id", label.alias("label"), hard_negatives.whole_numbers("embedding", 256).alias("vector")
+    )
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
