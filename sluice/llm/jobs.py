@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..tables import load
 from . import (
     exact_dedup, hard_negatives, lexical_search, license_scan, line_dedup, mixing, ngram_join, packing, quality_classifier,
-    quality_rules, repeated_text, sharding,
+    quality_rules, repeated_text, sharding, toxicity,
 )
 from .common import text_of, written
 
@@ -106,3 +106,12 @@ def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
         "vec_id", label.alias("label"), hard_negatives.whole_numbers("embedding", 256).alias("vector")
     )
     return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score, with the labels of four documents in five known."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = toxicity.score_toxicity(
+        load(spark, data_dir, "documents", "doc_id", "text"), load(spark, data_dir, "labels", "doc_id", "toxic"), ~held_out
+    )
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
