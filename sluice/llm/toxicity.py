@@ -169,9 +169,9 @@ def posterior(
     # Pairs are taken as independent, given the label, unless many texts speak against it.
     ridge = np.where((np.arange(len(weights)) >= voters) & (np.arange(len(weights)) < shared.shape[1]), 0.0003, 1 / total)
     share = np.where(bits.sum(1) >= (3 if counts[2].any() else 1), 0.95, 0.05)  # to begin with, few voters settle it
-    for _ in range(rounds):
+    for turn in range(rounds):
         seen = np.concatenate([counts[1] + counts[0] * (1 - share), counts[2] + counts[0] * share]) / total
-        for _ in range(2):  # Newton steps towards the weights under which the counts are likeliest
+        for _ in range(2 if turn else 40):  # Newton steps towards the weights under which the counts are likeliest
             scores = features @ weights
             odds = np.exp(scores - scores.max())
             odds /= odds.sum()
