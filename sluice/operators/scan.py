@@ -259,12 +259,15 @@ def running(df: DataFrame, aggs: dict[str, Running], *, keys: Sequence[str] = ()
     default the first order column); buckets are ranges of it.  Rows that tie on
     every order column have no defined order among themselves.
     """
-    keys = list(keys)
-    order = list(order)
-    range_col = range_col or order[0]
-    base_cols = df.columns
+    b, plan = bucketize(df, list(keys), range_col or order[0], rows_per_bucket)
+    return scan(b, plan, aggs, keys=keys, order=order, inclusive=inclusive).drop(_BUCKET)
 
-    b, plan = bucketize(df, keys, range_col, rows_per_bucket)
+
+def scan(b: DataFrame, plan: Bucketing, aggs: dict[str, Running], *, keys: Sequence[str] = (),
+         order: Sequence[str] = ("seq",), inclusive: bool = True) -> DataFrame:
+    """:func:`running` over rows that :func:`bucketize` has spread; the bucket stays, so that
+    further scans with the same keys need no new planning."""
+    keys, order, base_cols = list(keys), list(order), b.columns
     part = keys + [_BUCKET]
     frame_end = Window.currentRow if inclusive else -1
     w_in = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, frame_end)

@@ -183,15 +183,23 @@ def window_process(df: DataFrame, fn: Callable, schema: str, size_s: float = 5,
     tuples.  Otherwise ``fn(rows)`` receives a pandas DataFrame of whole windows
     (with ``key, window_start, window_end`` columns) and may process them in one
     vectorized call.
+    """
+    w = proc_window(time, size_s)
+    rows = df.select("*", w.start.alias("window_start"), w.end.alias("window_end"))
+    return process_windows(rows, fn, schema, key, per_group=per_group)
+
+
+def process_windows(rows: DataFrame, fn: Callable, schema: str, key: str = "id", order: Sequence[str] = (),
+                    per_group: bool = True) -> DataFrame:
+    """:func:`window_process` for rows that carry their ``window_start`` and ``window_end``;
+    each window's rows come sorted by ``order``.
 
     Rows are hash-partitioned on ``(key, window)`` and sorted inside each
     partition, then streamed through ``mapInPandas``.  A window cut by an Arrow
     batch boundary is carried to the next batch, so the logic always sees whole
     windows; memory holds one batch plus one window.
     """
-    w = proc_window(time, size_s)
-    rows = df.select("*", w.start.alias("window_start"), w.end.alias("window_end"))
-    placed = rows.repartition(key, "window_start").sortWithinPartitions(key, "window_start")
+    placed = rows.repartition(key, "window_start").sortWithinPartitions(key, "window_start", *order)
     group_cols = [key, "window_start", "window_end"]
     names = [f.strip().split()[0] for f in schema.split(",")]
 
