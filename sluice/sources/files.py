@@ -3,6 +3,7 @@ that writes lines into hourly folders of size-limited part files."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.format import sensor_line
+from ..operators.scan import running, sum_of
 
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,73 +47,73 @@ def hour_bucket(time: str = "proc_time"):
     return F.date_format(F.col(time), HOUR_BUCKET_FORMAT)
 
 
+def _open_root(root: str):
+    """The file system and the plain path of a folder; a path without a scheme must lie on a
+    disk that all machines share."""
+    from pyarrow import fs as pafs
+
+    return pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
+
+
 class RollingFileSink:
-    """Write lines into ``root/<bucket>/`` folders of part files named
-    ``<prefix>-<batch>-<task>-<n><suffix>``; a part file rolls once it reaches
-    ``max_bytes``.
-
-    Used from ``foreachBatch``: rows are partitioned by bucket and sorted, and each
-    task writes its buckets' files through ``pyarrow.fs`` (any file system Arrow
-    supports).  File names depend only on the batch id, the task and the rows, so
-    a replayed batch rewrites the same files.  A batch becomes visible to
-    :meth:`read` only when its ``_committed-<batch>`` marker exists, written after
-    all its files, inside the batch that the checkpoint then commits.
+    """Lines in ``root/<bucket>/`` folders of part files named
+    ``<prefix>-<batch>-<n><suffix>``; a new part file begins once one has ``max_bytes``.
+
+    Running sums of line sizes say which part file a line belongs to, so that a bucket's
+    files are written by many tasks, and a replayed batch writes the same files again.
+    Tasks write through ``pyarrow.fs``.  A batch becomes visible to :meth:`read` with its
+    ``_committed-<batch>`` marker, written after all its files.
+
+    :meth:`compact` joins small part files into large ones.  Which files of a bucket count
+    from then on is said by a manifest, a single small file with a number of its own, and
+    the manifest with the largest number holds.  Before it is complete, readers see
+    the old files, and after that the new ones.  Replaced files stay on disk, as files of
+    earlier runs are not this library's to remove; :meth:`replaced` lists them.
     """
 
     def __init__(self, root: str, prefix: str = "part", suffix: str = ".log", max_bytes: int = 1024,
-                 tasks: int = 8):
-        self.root, self.prefix, self.suffix, self.max_bytes, self.tasks = (
-            root.rstrip("/"), prefix, suffix, int(max_bytes), int(tasks))
+                 tasks: int | None = None):
+        self.root, self.prefix, self.suffix, self.max_bytes = root.rstrip("/"), prefix, suffix, int(max_bytes)
+        self.tasks = [tasks] if tasks else []  # else as many as the session's shuffles have
 
-    def _writer(self, batch_id: int):
-        root, prefix, suffix, limit = self.root, self.prefix, self.suffix, self.max_bytes
+    def _name(self, source, number):
+        return F.concat(F.lit(f"{self.prefix}-"), source, F.lit("-"), number.cast("string"), F.lit(self.suffix))
 
-        def write(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            from pyarrow import fs as pafs
-            from pyspark import TaskContext
-
-            task = TaskContext.get().partitionId()
-            filesystem, base = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
-            counters: dict[str, int] = {}
-            current: dict[str, tuple] = {}
-            written = []
-
-            def roll(bucket):
-                if bucket in current:
-                    current[bucket][0].close()
-                n = counters.get(bucket, 0)
-                counters[bucket] = n + 1
-                path = f"{base}/{bucket}/{prefix}-{batch_id}-{task}-{n}{suffix}"
-                filesystem.create_dir(f"{base}/{bucket}", recursive=True)
-                current[bucket] = (filesystem.open_output_stream(path), 0, path)
-                written.append(path)
+    def write_batch(self, lines: DataFrame, batch_id: int, order: str = "seq") -> None:
+        """Write ``bucket, line`` rows (in ``order`` inside each bucket) as batch ``batch_id``."""
+        root = self.root
 
+        def write(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            filesystem, base = _open_root(root)
+            path, stream, count = None, None, 0
             for pdf in chunks:
-                for bucket, line in zip(pdf["bucket"], pdf["line"]):
-                    data = (line + "\n").encode("utf-8")
-                    if bucket not in current or current[bucket][1] >= limit:
-                        roll(bucket)
-                    stream, size, path = current[bucket]
-                    stream.write(data)
-                    current[bucket] = (stream, size + len(data), path)
-            for stream, _, _ in current.values():
+                new = (pdf["bucket"] + "/" + pdf["name"]).to_numpy()
+                starts = [0, *[i for i in range(1, len(new)) if new[i] != new[i - 1]], len(new)]
+                for a, b in zip(starts, starts[1:]):
+                    if a < b and new[a] != path:
+                        if stream is not None:
+                            stream.close()
+                        path = new[a]
+                        filesystem.create_dir(f"{base}/{path.rsplit('/', 1)[0]}", recursive=True)
+                        stream, count = filesystem.open_output_stream(f"{base}/{path}"), count + 1
+                    stream.write("".join(line + "\n" for line in pdf["line"].iloc[a:b]).encode("utf-8"))
+            if stream is not None:
                 stream.close()
-            yield pd.DataFrame({"path": pd.Series(written, dtype=object)})
-
-        return write
-
-    def write_batch(self, lines: DataFrame, batch_id: int, order: str = "seq") -> None:
-        """Write ``bucket, line`` rows (sorted by ``order`` inside each bucket) as batch ``batch_id``."""
-        placed = (lines.repartition(self.tasks, "bucket").sortWithinPartitions("bucket", order)
-                  .select("bucket", "line"))
-        placed.mapInPandas(self._writer(batch_id), "path string").collect()
-        from pyarrow import fs as pafs
-
-        filesystem, base = (pafs.FileSystem.from_uri(self.root) if "://" in self.root
-                            else (pafs.LocalFileSystem(), self.root))
+            yield pd.DataFrame({"files": [count]})
+
+        sized = lines.select("bucket", "line", order, (F.octet_length("line") + 1).cast("bigint").alias("_size"))
+        placed = running(sized, {"_before": sum_of("_size")}, keys=["bucket"], order=[order], inclusive=False)
+        number = F.expr(f"coalesce(_before, 0) div {self.max_bytes}")
+        placed = placed.withColumn("name", self._name(F.lit(str(int(batch_id))), number)).repartition(*self.tasks, "bucket", "name")
+        placed = placed.sortWithinPartitions("bucket", "name", order).select("bucket", "name", "line")
+        placed.mapInPandas(write, "files bigint").agg(F.sum("files")).collect()
+        self._put(f"_committed-{int(batch_id)}", "")
+
+    def _put(self, name: str, text: str) -> None:
+        filesystem, base = _open_root(self.root)
         filesystem.create_dir(base, recursive=True)
-        with filesystem.open_output_stream(f"{base}/_committed-{batch_id}") as marker:
-            marker.write(b"")
+        with filesystem.open_output_stream(f"{base}/{name}") as stream:
+            stream.write(text.encode("utf-8"))
 
     def start(self, readings: DataFrame, checkpoint: str, available_now: bool = True,
               interval: str | None = "2 seconds") -> StreamingQuery:
@@ -122,26 +124,108 @@ class RollingFileSink:
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=interval)
         return w.start()
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Lines of committed batches: ``bucket`` (folder name) and ``line``.
+    # --- which files count ---
 
-        The bucket folders are listed once and read with a file-name filter;
-        rows of files whose batch has no commit marker are left out."""
+    def _listing(self) -> tuple[list[str], list[int], int, dict[str, tuple[str, int]]]:
+        """Bucket folders, committed batches, the number of the manifest that holds, and what
+        it says: for each compacted bucket the name of its new files, and the last batch in
+        them."""
         from pyarrow import fs as pafs
 
-        filesystem, base = (pafs.FileSystem.from_uri(self.root) if "://" in self.root
-                            else (pafs.LocalFileSystem(), self.root))
-        infos = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
-        committed = sorted(int(i.base_name.split("-", 1)[1]) for i in infos
-                           if i.base_name.startswith("_committed-"))
-        folders = [f"{self.root}/{i.base_name}" for i in infos
-                   if i.type == pafs.FileType.Directory and not i.base_name.startswith(("_", "."))]
+        filesystem, base = _open_root(self.root)
+        found = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+        folders = [i.base_name for i in found if i.type == pafs.FileType.Directory and not i.base_name.startswith(("_", "."))]
+        committed = sorted(int(i.base_name.split("-", 1)[1]) for i in found if i.base_name.startswith("_committed-"))
+        manifests = sorted((int(i.base_name.split("-", 1)[1]) for i in found if i.base_name.startswith("_manifest-")), reverse=True)
+        for number in manifests:
+            with filesystem.open_input_stream(f"{base}/_manifest-{number}") as stream:
+                *rows, end = stream.read().decode("utf-8").split("\n")
+            if end == "end":  # else its writer crashed halfway
+                parts = (row.split("\t") for row in rows)
+                return folders, committed, number, {bucket: (source, int(last)) for bucket, source, last in parts}
+        return folders, committed, 0, {}
+
+    def _marked(self, spark: SparkSession, files: DataFrame, path: str, committed: list[int], compacted: dict) -> DataFrame:
+        """``files`` with the bucket, batch (none for compacted files), number and whether it
+        ``counts`` of the file that the column ``path`` names."""
+        said = spark.createDataFrame([(b, s, last) for b, (s, last) in compacted.items()], "bucket string, _said string, _last bigint")
+        parts = F.split(path, "/")
+        named = files.withColumn("bucket", F.element_at(parts, -2)).withColumn("name", F.element_at(parts, -1))
+        inner = F.split(F.expr(f"substring(name, {len(self.prefix) + 2}, length(name) - {len(self.prefix) + 1 + len(self.suffix)})"), "-")
+        batch = inner[0].try_cast("bigint")
+        counts = F.coalesce(inner[0] == F.col("_said"), F.lit(False)) | (
+            F.coalesce(batch.isin(committed), F.lit(False)) & (batch > F.coalesce("_last", F.lit(-1))))
+        return named.join(said, "bucket", "left").select(
+            "*", batch.alias("batch"), inner[1].cast("bigint").alias("number"), counts.alias("counts")).drop("_said", "_last")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Lines of committed batches: ``bucket`` (folder name) and ``line``."""
+        return self._lines(spark).select("bucket", "line")
+
+    def _lines(self, spark: SparkSession) -> DataFrame:
+        folders, committed, _, compacted = self._listing()
         if not committed or not folders:
-            return spark.createDataFrame([], "bucket string, line string")
-        df = (spark.read.format("text").option("pathGlobFilter", f"{self.prefix}-*{self.suffix}")
-              .load(folders))
-        parts = F.split(F.input_file_name(), "/")
-        name = F.element_at(parts, -1)
-        batch = F.split(F.substring(name, len(self.prefix) + 2, 1 << 20), "-").getItem(0).cast("bigint")
-        return (df.where(batch.isin(committed))
-                .select(F.element_at(parts, -2).alias("bucket"), F.col("value").alias("line")))
+            return spark.createDataFrame([], "bucket string, line string, name string")
+        lines = (spark.read.option("pathGlobFilter", f"{self.prefix}-*{self.suffix}").option("lineSep", "\n")
+                 .text([f"{self.root}/{folder}" for folder in folders]).select(F.col("value").alias("line"), "_metadata.file_path"))
+        return self._marked(spark, lines, "file_path", committed, compacted).where("counts").select("bucket", "line", "name")
+
+    def _files(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        """Path and length of all part files, listed without reading them."""
+        return (spark.read.format("binaryFile").option("pathGlobFilter", f"{self.prefix}-*{self.suffix}")
+                .load([f"{self.root}/{folder}" for folder in folders]).select("path", "length"))
+
+    def replaced(self, spark: SparkSession) -> DataFrame:
+        """Paths of part files that larger ones have replaced, or that a crash left over."""
+        folders, committed, _, compacted = self._listing()
+        if not folders:
+            return spark.createDataFrame([], "path string")
+        return self._marked(spark, self._files(spark, folders), "path", committed, compacted).where("NOT counts").select("path")
+
+    def compact(self, spark: SparkSession, target_bytes: int = 128 << 20) -> None:
+        """Join the part files of each bucket into files of ``target_bytes`` or somewhat more,
+        in the order in which they were written.  Buckets without new files stay as they are.
+
+        Files are copied whole, by many tasks.  One compaction at a time may run; batches
+        may go on being written meanwhile."""
+        folders, committed, manifest, compacted = self._listing()
+        if not committed or not folders:
+            return
+        root, source = self.root, f"c{uuid.uuid4().hex[:12]}"
+        files = self._marked(spark, self._files(spark, folders), "path", committed, compacted).where("counts")
+        fresh = files.where(F.col("batch").isNotNull()).select("bucket").distinct()
+        age = F.coalesce("batch", F.lit(-1).cast("bigint"))
+        files = files.join(fresh, "bucket", "left_semi").withColumn("age", age).select("bucket", "name", "length", "age", "number")
+        placed = running(files, {"_before": sum_of("length")}, keys=["bucket"], order=["age", "number"], inclusive=False)
+        number = F.expr(f"coalesce(_before, 0) div {int(target_bytes)}")
+        placed = placed.withColumn("target", self._name(F.lit(source), number)).repartition(*self.tasks, "bucket", "target")
+        placed = placed.sortWithinPartitions("bucket", "target", "age", "number").select("bucket", "target", "name")
+
+        def copy(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            filesystem, base = _open_root(root)
+            path, out, buckets = None, None, set()
+            for pdf in chunks:
+                for bucket, target, name in zip(pdf["bucket"], pdf["target"], pdf["name"]):
+                    if (bucket, target) != path:
+                        if out is not None:
+                            out.close()
+                        path, out = (bucket, target), filesystem.open_output_stream(f"{base}/{bucket}/{target}")
+                        buckets.add(bucket)
+                    with filesystem.open_input_stream(f"{base}/{bucket}/{name}") as part:
+                        while block := part.read(1 << 22):
+                            out.write(block)
+            if out is not None:
+                out.close()
+            yield pd.DataFrame({"bucket": sorted(buckets)}, dtype=object)
+
+        done = placed.mapInPandas(copy, "bucket string").distinct().collect()
+        if done:
+            said = compacted | {row.bucket: (source, committed[-1]) for row in done}
+            rows = [f"{bucket}\t{name}\t{last}" for bucket, (name, last) in sorted(said.items())]
+            self._put(f"_manifest-{manifest + 1}", "\n".join([*rows, "end"]))
+
+    def sizes(self, spark: SparkSession) -> DataFrame:
+        """``bucket, lines, bytes, files`` of every folder, measured on the files that count."""
+        return self._lines(spark).groupBy("bucket").agg(
+            F.count("*").alias("lines"), F.sum(F.octet_length("line") + 1).cast("bigint").alias("bytes"),
+            F.countDistinct("name").alias("files"))
