@@ -201,34 +201,26 @@ def running_top_k(df: DataFrame, k: int = 3, key: str = "id", order: str = "seq"
 def _top_k_lists(table, k: int, key: str, order: str, value: str):
     """Running k largest values of one (key, bucket) group, in ``order``.
 
-    The state is at most k values, updated row by row into preallocated arrays;
-    the list column is then built in one step from the values and offsets."""
+    Each of the k places keeps the largest value that has come to it and hands the smaller
+    one down to the next, so k running maxima give all lists.  The carried values come
+    first, like rows of their own."""
     import numpy as np
     import pyarrow as pa
     import pyarrow.compute as pc
 
     table = table.take(pc.sort_indices(table, [(order, "ascending")]))
-    vals = table[value].to_numpy(zero_copy_only=False)
-    present = ~pd.isna(vals)
-    first = table["_carry"][0].as_py() if table.num_rows else None
-    top = sorted((int(x) for x in (first or [])), reverse=True)[:k]
-    n = table.num_rows
-    flat = np.zeros(n * k, dtype="int32")
-    sizes = np.zeros(n, dtype="int32")
-    for i in range(n):
-        if present[i]:
-            v = int(vals[i])
-            if len(top) < k:
-                top.append(v)
-                top.sort(reverse=True)
-            elif v > top[-1]:
-                top[-1] = v
-                top.sort(reverse=True)
-        sizes[i] = len(top)
-        flat[i * k:i * k + len(top)] = top
-    keep = np.arange(k)[None, :] < sizes[:, None]
-    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype("int32")
-    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.reshape(n, k)[keep]))
+    carried = np.asarray(table["_carry"][0].as_py() or [] if table.num_rows else [], dtype="int64")
+    none = np.iinfo("int64").min
+    coming = np.concatenate([carried, pc.fill_null(table[value].cast(pa.int64()), none).to_numpy()])
+    places = np.empty((len(coming), k), dtype="int64")
+    for place in places.T:
+        place[:] = np.maximum.accumulate(coming)
+        held = np.concatenate([[none], place[:-1]])[:len(coming)]
+        coming = np.minimum(held, coming)
+    places = places[len(carried):]
+    keep = places != none
+    offsets = np.concatenate([[0], np.cumsum(keep.sum(axis=1))]).astype("int32")
+    lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(places[keep].astype("int32")))
     return pa.table({order: table[order], key: table[key], "top": lists})
 
 

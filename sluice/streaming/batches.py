@@ -75,8 +75,8 @@ class CarriedTable:
     that no replay can need are removed if this object wrote them.
     """
 
-    def __init__(self, path: str, keys: tuple[str, ...] = (), every: int = 16):
-        self.path, self.keys, self.every = path, list(keys), every if keys else 1
+    def __init__(self, path: str, keys: tuple[str, ...] = (), every: int = 16, schema: str | None = None):
+        self.path, self.keys, self.every, self.schema = path, list(keys), every if keys else 1, schema
         self.made: set[int] = set()
 
     def _first(self, batch_id: int) -> int:
@@ -93,8 +93,15 @@ class CarriedTable:
         return self._latest(found) if self.keys else found
 
     def before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """The table that the batches before ``batch_id`` left; None before the first."""
-        return self._read(spark, batch_id - 1).drop(BATCH_COLUMN) if batch_id > 0 else None
+        """The table that the batches before ``batch_id`` left; before the first, an empty one
+        if the schema is known, else None."""
+        if batch_id > 0:
+            return self._read(spark, batch_id - 1).drop(BATCH_COLUMN)
+        return spark.createDataFrame([], self.schema) if self.schema else None
+
+    def values_before(self, spark: SparkSession, batch_id: int) -> tuple:
+        """The values of a table of one row; missing ones before the first batch."""
+        return self.before(spark, batch_id).first() or (None,) * len(self.schema.split(","))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Leave ``rows`` to the next batch: the changed ones with ``keys``, else all."""

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.joins import interval_join
 from ..operators.scan import max_of, running
-from .batches import read_batches, write_batch
+from .batches import CarriedTable, read_batches, write_batch
 
 ROW_SCHEMA = "seq bigint, key string, ts bigint, v int, side int"
 PAIR_SCHEMA = "left_seq bigint, right_seq bigint, key string, left_ts bigint, right_ts bigint, v int"
@@ -38,17 +38,15 @@ PAIR_SCHEMA = "left_seq bigint, right_seq bigint, key string, left_ts bigint, ri
 class IntervalJoinWithLate:
     def __init__(self, out: str, work: str, bound: int = 1, delay: int = 3, time: str = "proc_time"):
         self.out, self.bound, self.delay, self.time = out.rstrip("/"), bound, delay, time
-        self.marks = f"{work}/marks"
-        self.buffer = f"{work}/buffer"
+        self.marks = CarriedTable(f"{work}/marks", schema="ml bigint, mr bigint")
+        self.buffer = CarriedTable(f"{work}/buffer", schema=ROW_SCHEMA)
 
     def _paths(self, kind: str) -> str:
         return f"{self.out}/{kind}"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prior = read_batches(spark, self.marks, "ml bigint, mr bigint", before=batch_id)
-        last = prior.orderBy(F.col("batch_id").desc()).limit(1).collect()
-        ml0, mr0 = (last[0]["ml"], last[0]["mr"]) if last else (None, None)
+        ml0, mr0 = self.marks.values_before(spark, batch_id)
 
         rows = batch.withColumn("_us", F.unix_micros(F.col(self.time)))
         marks = running(rows, {"_ml": max_of(F.when(F.col("side") == 0, F.col("ts"))),
@@ -70,10 +68,7 @@ class IntervalJoinWithLate:
             self._paths("late_right"), batch_id)
 
         fresh = tagged.where(~F.col("_late")).select("seq", "key", "ts", "v", "side")
-        buffered = read_batches(spark, self.buffer, ROW_SCHEMA, before=batch_id)
-        if last:
-            buffered = buffered.where(F.col("batch_id") == F.lit(int(last[0]["batch_id"])))
-        buffered = buffered.drop("batch_id")
+        buffered = self.buffer.before(spark, batch_id)
 
         def left(df):
             return df.where(F.col("side") == 0).select(F.col("seq").alias("left_seq"), "key",
@@ -97,8 +92,8 @@ class IntervalJoinWithLate:
         keep = buffered.unionByName(fresh)
         if ml1 is not None and mr1 is not None:
             keep = keep.where(F.col("ts") >= F.lit(min(ml1, mr1) - self.delay - self.bound))
-        write_batch(keep, self.buffer, batch_id)
-        write_batch(spark.createDataFrame([(ml1, mr1)], "ml bigint, mr bigint"), self.marks, batch_id)
+        self.buffer.write(keep, batch_id)
+        self.marks.write(spark.createDataFrame([(ml1, mr1)], "ml bigint, mr bigint"), batch_id)
         tagged.unpersist()
 
     def start(self, left: DataFrame, right: DataFrame, checkpoint: str, available_now: bool = True,

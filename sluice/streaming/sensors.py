@@ -24,7 +24,7 @@ from ..functions.parsing import parse_sensor_value
 from ..operators import joins as J
 from ..operators import windows as W
 from ..operators.scan import count_of, max_of, running
-from .batches import read_batches, write_batch
+from .batches import CarriedTable, read_batches, write_batch
 
 
 def _start(writer, checkpoint: str, available_now: bool, interval: str | None) -> StreamingQuery:
@@ -36,14 +36,6 @@ def _start(writer, checkpoint: str, available_now: bool, interval: str | None) -
     return writer.start()
 
 
-def _marks_before(spark: SparkSession, marks: str, batch_id: int | None):
-    """``(latest batch id, largest event time)`` recorded by the batches before
-    ``batch_id`` (all batches when None), in one read."""
-    row = read_batches(spark, marks, "max_ts bigint", before=batch_id).agg(
-        F.max("batch_id").alias("b"), F.max("max_ts").alias("m")).first()
-    return row["b"], row["m"]
-
-
 # --- jump alerts with per-sensor state ------------------------------------------------------
 
 JUMP_SCHEMA = "seq bigint, id string, vc int, prev_vc int"
@@ -149,17 +141,15 @@ def running_count_stream(rows: DataFrame, out: str, state: str, checkpoint: str,
     """Running row count of a stream in arrival order.  Each batch records the
     count reached after it in ``state``; the next batch numbers its rows from the
     latest recorded count."""
-    spark = rows.sparkSession
+    spark, totals = rows.sparkSession, CarriedTable(state, schema="total bigint")
 
     def number(batch: DataFrame, batch_id: int) -> None:
-        recorded = read_batches(spark, state, "total bigint", before=batch_id)
-        last = recorded.orderBy(F.col("batch_id").desc()).limit(1).collect()
-        before = int(last[0]["total"]) if last else 0
+        before = totals.values_before(spark, batch_id)[0] or 0
         numbered = running(batch.select(order), {"_n": count_of(F.lit(1))}, keys=[], order=[order])
         numbered = numbered.select(order, (F.col("_n") + F.lit(before)).alias("n")).cache()
         write_batch(numbered, out, batch_id)
         added = numbered.count()
-        write_batch(spark.createDataFrame([(before + added,)], "total bigint"), state, batch_id)
+        totals.write(spark.createDataFrame([(before + added,)], "total bigint"), batch_id)
         numbered.unpersist()
 
     return _start(rows.writeStream.foreachBatch(number), checkpoint, available_now, interval)
@@ -186,21 +176,15 @@ class WindowTopN:
 
     def __init__(self, out: str, work: str, size: int = 10, slide: int = 5, n: int = 2, delay: int = 3):
         self.out, self.size, self.slide, self.n, self.delay = out, size, slide, n, delay
-        self.open = f"{work}/open"
-        self.marks = f"{work}/marks"
+        self.open = CarriedTable(f"{work}/open", schema=self.OPEN_SCHEMA)
+        self.marks = CarriedTable(f"{work}/marks", schema="max_ts bigint")
 
     def _rank(self, counts: DataFrame) -> DataFrame:
         return W.top_n_per_window(counts, self.n)
 
-    def _open_of(self, spark: SparkSession, last: int | None) -> DataFrame:
-        """Open counts left by batch ``last``.  Every batch writes a marks row, but an
-        empty open set writes no rows, so the batch is taken from the marks."""
-        opened = read_batches(spark, self.open, self.OPEN_SCHEMA)
-        return opened.where(F.col("batch_id") == F.lit(-1 if last is None else int(last))).drop("batch_id")
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        last_batch, before = _marks_before(spark, self.marks, batch_id)
+        (before,) = self.marks.values_before(spark, batch_id)
         rows = batch.select("seq", "ts", "vc").where(F.col("ts").isNotNull())
         tagged = running(rows, {"_m": max_of("ts")}, keys=[], order=["seq"], inclusive=False)
         m = F.greatest(F.col("_m"), F.lit(before).cast("bigint")) if before is not None else F.col("_m")
@@ -209,26 +193,26 @@ class WindowTopN:
                            "vc", "_m")
                    .where(F.col("_m").isNull() | (F.col("_m") - F.lit(self.delay) < F.col("window_end")))
                    .groupBy("window_end", "vc").agg(F.count(F.lit(1)).alias("cnt")))
-        merged = (self._open_of(spark, last_batch).unionByName(counted)
+        merged = (self.open.before(spark, batch_id).unionByName(counted)
                   .groupBy("window_end", "vc").agg(F.sum("cnt").alias("cnt")).cache())
         batch_max = rows.agg(F.max("ts")).first()[0]
         seen = [x for x in (before, batch_max) if x is not None]
         new_max = max(seen) if seen else None
         if new_max is None:
-            write_batch(merged, self.open, batch_id)
+            self.open.write(merged, batch_id)
         else:
             hi = new_max - self.delay
             write_batch(self._rank(merged.where(F.col("window_end") <= F.lit(hi))), self.out, batch_id)
-            write_batch(merged.where(F.col("window_end") > F.lit(hi)), self.open, batch_id)
-        write_batch(spark.createDataFrame([(new_max,)], "max_ts bigint"), self.marks, batch_id)
+            self.open.write(merged.where(F.col("window_end") > F.lit(hi)), batch_id)
+        self.marks.write(spark.createDataFrame([(new_max,)], "max_ts bigint"), batch_id)
         merged.unpersist()
 
     def flush(self, spark: SparkSession) -> None:
         """End of input: emit every window the last watermark left open."""
-        last, _ = _marks_before(spark, self.marks, None)
+        last = self.marks.last_batch(spark)
         if last is None:
             return
-        write_batch(self._rank(self._open_of(spark, last)), self.out, int(last) + 1)
+        write_batch(self._rank(self.open.before(spark, last + 1)), self.out, int(last) + 1)
 
     def start(self, readings: DataFrame, checkpoint: str, available_now: bool = True,
               interval: str | None = "5 seconds") -> StreamingQuery:
@@ -328,17 +312,14 @@ class AllowedLateness:
     def __init__(self, out: str, work: str, size: int = 10, delay: int = 3, grace: int = 2):
         self.size, self.delay, self.grace = size, delay, grace
         self.firings, self.late = f"{out.rstrip('/')}/firings", f"{out.rstrip('/')}/late"
-        self.open, self.marks = f"{work}/open", f"{work}/marks"
-
-    def _open_of(self, spark: SparkSession, last: int | None) -> DataFrame:
-        opened = read_batches(spark, self.open, self.OPEN_SCHEMA)
-        return opened.where(F.col("batch_id") == F.lit(-1 if last is None else int(last))).drop("batch_id")
+        self.open = CarriedTable(f"{work}/open", schema=self.OPEN_SCHEMA)
+        self.marks = CarriedTable(f"{work}/marks", schema="max_ts bigint")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         from ..operators.event_time import lateness_status
 
         spark = batch.sparkSession
-        last_batch, before = _marks_before(spark, self.marks, batch_id)
+        (before,) = self.marks.values_before(spark, batch_id)
         rows = batch.select("seq", "id", "ts", "vc").where(F.col("ts").isNotNull())
         tagged = running(rows, {"_m": max_of("ts")}, keys=[], order=["seq"], inclusive=False)
         if before is not None:
@@ -348,7 +329,7 @@ class AllowedLateness:
                   .drop("_m").cache())
         write_batch(tagged.where(F.col("status") == "late").select("seq", "id", "ts", "vc"), self.late, batch_id)
 
-        prev = self._open_of(spark, last_batch)
+        prev = self.open.before(spark, batch_id)
         zero, no = F.lit(0).cast("bigint"), F.lit(0).cast("bigint")
         on_b = (tagged.where(F.col("status") == "on_time").groupBy("id", "window_start")
                 .agg(F.count(F.lit(1)).alias("on_cnt")).select("id", "window_start", "on_cnt",
@@ -378,7 +359,7 @@ class AllowedLateness:
         new_max = max(seen) if seen else None
         if new_max is None:
             write_batch(again, self.firings, batch_id)
-            write_batch(merged, self.open, batch_id)
+            self.open.write(merged, batch_id)
         else:
             hi = new_max - self.delay
             closes = (F.col("on_cnt") > 0) & (F.col("fired") == 0) & (F.col("window_start") + F.lit(self.size) <= hi)
@@ -388,17 +369,17 @@ class AllowedLateness:
             write_batch(first.unionByName(again), self.firings, batch_id)
             still_open = (merged.withColumn("fired", F.when(closes, F.lit(1).cast("bigint")).otherwise(F.col("fired")))
                           .where(F.col("window_start") + F.lit(self.size + self.grace) > F.lit(hi)))
-            write_batch(still_open, self.open, batch_id)
-        write_batch(spark.createDataFrame([(new_max,)], "max_ts bigint"), self.marks, batch_id)
+            self.open.write(still_open, batch_id)
+        self.marks.write(spark.createDataFrame([(new_max,)], "max_ts bigint"), batch_id)
         merged.unpersist()
         tagged.unpersist()
 
     def flush(self, spark: SparkSession) -> None:
         """End of input: fire every window the last watermark left open."""
-        last, _ = _marks_before(spark, self.marks, None)
+        last = self.marks.last_batch(spark)
         if last is None:
             return
-        pending = self._open_of(spark, last).where((F.col("on_cnt") > 0) & (F.col("fired") == 0))
+        pending = self.open.before(spark, last + 1).where((F.col("on_cnt") > 0) & (F.col("fired") == 0))
         write_batch(pending.select("id", "window_start", F.lit(0).alias("firing"),
                                    F.lit(None).cast("bigint").alias("fire_seq"), F.col("on_cnt").alias("cnt")),
                     self.firings, int(last) + 1)

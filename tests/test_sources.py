@@ -3,6 +3,7 @@
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.sources import files as FS
@@ -60,6 +61,18 @@ def test_jdbc_round_trip_with_embedded_derby(spark):
     assert collect(JD.read_table(spark, url, "ws"), "id", "ts", "vc") == [(" s1", 3, 4), ("s1", 1, 2)]
 
 
+def test_jdbc_writes_by_position_and_reads_by_ranges(spark):
+    url = f"jdbc:derby:{tempfile.mkdtemp(prefix='sluice-derby-')}/db;create=true"
+    spark.createDataFrame([], "sensor string, level_time bigint, level int").write.jdbc(url, "ws")
+    rows = [(f"s{i}", None if i == 3 else i, i * i) for i in range(20)]
+    JD.write_table(spark.createDataFrame(rows, "id string, ts bigint, vc int"), url, "ws")
+    found = JD.read_table(spark, url, "ws", split_by="level_time", parts=4)
+    assert found.rdd.getNumPartitions() == 4
+    assert sorted(map(tuple, found.select("sensor", "level_time", "level").collect())) == sorted(rows)
+    with pytest.raises(ValueError, match="3 columns"):
+        JD.write_table(found.select("level"), url, "ws")
+
+
 def test_kafka_helpers_on_kafka_shaped_rows(spark):
     rows = spark.createDataFrame([(0, 1, bytearray(b"s1,1,2\r")), (0, 1, bytearray(b"s1,1,2\r")), (1, 1, None)],
                                  "partition int, offset bigint, value binary")
