@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import in_blocks, text_of, written
-from .terms import terms_of
+from .terms import in_slices, terms_of
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BETWEEN_TERMS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -49,7 +49,7 @@ def bags(docs: DataFrame, id_col: str, text_col: str, vocabulary: list[str]) ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = numbers.value
-        for batch in batches:
+        for batch in in_slices(batches):
             texts, places, words = terms_of(batch.column(1))
             lengths = np.bincount(texts, minlength=batch.num_rows)
             terms = np.fromiter((known.get(word, -1) for word in words.to_pylist()), np.int64, len(words))[places]

@@ -4,6 +4,7 @@ Every character outside ASCII counts as a letter."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,10 +30,20 @@ class Terms(NamedTuple):
 def terms_of(texts: pa.Array) -> Terms:
     texts = pc.fill_null(texts, "")
     _, offsets, data = texts.buffers()
-    plain = pa.py_buffer(AS_TERM[np.frombuffer(data or b"", np.uint8)])
-    split = pc.ascii_split_whitespace(pa.Array.from_buffers(texts.type, len(texts), [None, offsets, plain], offset=texts.offset))
+    ends = np.frombuffer(offsets, np.int64 if pa.types.is_large_string(texts.type) else np.int32)
+    ends = ends[texts.offset : texts.offset + len(texts) + 1]
+    plain = AS_TERM[np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]]]
+    plain = pa.Array.from_buffers(texts.type, len(texts), [None, pa.py_buffer(ends - ends[0]), pa.py_buffer(plain)])
+    split = pc.ascii_split_whitespace(plain)
     coded = pc.dictionary_encode(split.flatten())
     numbers = np.repeat(np.arange(len(texts)), np.diff(split.offsets.to_numpy()))
     places = coded.indices.to_numpy()
     held = places != pc.index(coded.dictionary, "").as_py()
     return Terms(numbers[held], places[held], coded.dictionary)
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, whose terms take less memory."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
