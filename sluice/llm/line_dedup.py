@@ -1,7 +1,10 @@
 """Repeated lines, exact and nearly so, by an edit join.
 
-A line of at least ``least_bytes`` UTF-8 bytes is dropped when an earlier line of the
-corpus (smaller document id, or further up in the same document) equals it or is near it:
+A line is dropped when an earlier line of the corpus (smaller document id, or further up in
+the same document) equals it, whatever its length.  Only lines of white space always stay, as
+they part paragraphs.  A line of at least ``least_bytes`` UTF-8 bytes is also dropped when
+it is near such an earlier one; few edits turn shorter lines into quite different ones.
+Near means:
 
 * at most two characters are inserted, deleted or replaced, or
 * at most one word in twenty is, counted on the shorter line.  Words are runs of letters and
@@ -46,6 +49,8 @@ RANGES = 24
 REMEMBERED = 500_000
 #: Lines of small groups that are prepared together.
 TOGETHER = 1000
+#: Lines of groups of up to so many are paired all at once.
+MANY_LINES = 32
 
 #: A fixed random value for each character.
 CHARACTERS = mixed(np.arange(1, 0x110001, dtype=np.uint64))
@@ -77,6 +82,9 @@ class Lines:
         # Characters from these on take one more byte of UTF-8 each.
         more = np.concatenate([[0], np.cumsum(np.searchsorted([0x80, 0x800, 0x10000], data, "right"))]) if data.size and data.max() > 127 else None
         sizes = ends - starts if more is None else ends - starts + more[ends] - more[starts]
+        if least == 1:  # any line that is not blank
+            solid = np.concatenate([[0], np.cumsum((data < 9) | (data > 13) & (data != 32))])
+            sizes = np.where(solid[ends] > solid[starts], sizes, 0)
         lines = np.flatnonzero(sizes >= least)
         self.starts = starts[lines]
         self.lengths, self.sizes = ends[lines] - self.starts, sizes[lines]
@@ -195,9 +203,21 @@ def near_earlier(groups: list[list[bytes]]) -> list[list[int]]:
     inside = np.arange(len(rows)) + np.repeat(lines.first_word - np.cumsum(words) + words, words)
     classes = (lines.words[inside] & np.uint64(63)).astype(np.int64)
     counts = np.bincount(rows * 64 + classes, minlength=64 * len(words)).reshape(-1, 64)
+    sizes = np.array([len(group) for group in groups])
+    before = np.where(np.repeat(sizes, sizes) <= MANY_LINES, np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes), 0)
+    later = np.repeat(np.arange(len(words)), before)
+    earlier = later - 1 - (np.arange(len(later)) - np.repeat(np.cumsum(before) - before, before))
+    edits = np.minimum(words[earlier], words[later]) // WORDS_AN_EDIT
+    able = (np.abs(words[earlier] - words[later]) <= edits) | (np.abs(lines.lengths[earlier] - lines.lengths[later]) <= EDITS)
+    earlier, later, edits = earlier[able], later[able], edits[able]
+    able = np.abs(counts[earlier] - counts[later]).sum(1) <= np.maximum(2 * edits, 4 * EDITS)
+    near: set[int] = set()
+    for i, j in zip(later[able].tolist(), earlier[able].tolist()):
+        if i not in near and lines.near(j, i):
+            near.add(i)
     for group in groups:
-        found = []
-        for i in range(low + 1, low + len(group)):
+        found = [i - low for i in range(low, low + len(group)) if i in near]
+        for i in range(low + 1, low + len(group)) if len(group) > MANY_LINES else ():
             edits = np.minimum(words[low:i], words[i]) // WORDS_AN_EDIT
             able = (np.abs(words[low:i] - words[i]) <= edits) | (np.abs(lines.lengths[low:i] - lines.lengths[i]) <= EDITS)
             others = np.flatnonzero(able)
@@ -264,7 +284,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _with_removed(docs: DataFrame, id_col: str, text_col: str, least_bytes: int, most_bytes: int) -> tuple[DataFrame, str]:
     """``docs`` and a new column, also named, with the numbers of the lines to drop, or null."""
-    n_doc, n_version, n_wanted, n_removed = fresh_names(docs, "line_doc", "line_version", "wanted", "removed_lines")
+    n_doc, n_version, n_wanted, n_removed, n_of = fresh_names(docs, "line_doc", "line_version", "wanted", "removed_lines", "of")
     keyed = docs.withColumns({n_doc: F.col(id_col).cast("long"), n_version: F.xxhash64(text_of(text_col))})
     texts = keyed.select(
         F.col(n_doc).alias("doc"), F.col(n_version).alias("version"), F.encode(text_of(text_col), "utf-8").alias("text")
@@ -274,7 +294,7 @@ def _with_removed(docs: DataFrame, id_col: str, text_col: str, least_bytes: int,
         """The documents with rows of theirs, which grow with the table and are never broadcast.
 
         All columns go through both joins, so that they share one exchange of the texts."""
-        same = F.col(n_doc).eqNullSafe(F.col("of.doc")) & (F.col(n_version) == F.col("of.version"))
+        same = F.col(n_doc).eqNullSafe(F.col(f"{n_of}.doc")) & (F.col(n_version) == F.col(f"{n_of}.version"))
         return keyed.join(rows.hint("merge"), same, how)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -290,7 +310,7 @@ def _with_removed(docs: DataFrame, id_col: str, text_col: str, least_bytes: int,
 
     where = F.struct(F.col("doc").isNull().alias("missing"), "doc", "version", "number")
     lines = written(
-        texts.mapInArrow(lambda x: _places(x, least_bytes), "doc long, version long, number int, line long, size int"), "lines"
+        texts.mapInArrow(lambda x: _places(x, 1), "doc long, version long, number int, line long, size int"), "lines"
     )
     first = written(lines.groupBy("line").agg(F.min(where).alias("first"), F.max("size").alias("size")), "first-lines")
     in_key = Window.partitionBy("key").orderBy("line")
@@ -306,18 +326,18 @@ def _with_removed(docs: DataFrame, id_col: str, text_col: str, least_bytes: int,
     pair = F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other"))
     placed = members.join(blocks, "group").select("*", block.alias("block"), other.alias("other")).withColumn("group", pair)
     # The texts of these lines are cut out of the documents where they stand first.
-    wanted = placed.groupBy(F.struct("first.doc", "first.version").alias("of")).agg(
+    wanted = placed.groupBy(F.struct("first.doc", "first.version").alias(n_of)).agg(
         F.collect_list(F.struct("group", "line", "first.doc", "first.version", "first.number")).alias(n_wanted)
     )
-    near = beside(wanted, "inner").drop("of").mapInArrow(
+    near = beside(wanted, "inner").drop(n_of).mapInArrow(
         cut, "group long, line long, doc long, version long, number int, text binary"
     ).repartition("group").sortWithinPartitions("group", F.col("doc").isNull(), "doc", "version", "number").select(
         "group", "line", "text"
     ).mapInArrow(_compare, "line long").distinct().withColumn("near", F.lit(True))
     removed = lines.drop("size").join(first.join(near, "line", "left"), "line").where(F.col("near") | (where != F.col("first"))).groupBy(
-        F.struct("doc", "version").alias("of")
+        F.struct("doc", "version").alias(n_of)
     ).agg(F.array_sort(F.collect_set("number")).alias(n_removed))
-    return beside(removed, "left").drop("of"), n_removed
+    return beside(removed, "left").drop(n_of), n_removed
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_bytes: int = 30, most_bytes: int = 2**20) -> DataFrame:

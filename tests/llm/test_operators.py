@@ -134,15 +134,17 @@ def test_lines_near_earlier_ones_are_found(docs, texts):
     for i in sorted(texts):
         gone = []
         for number, line in enumerate(texts[i].split("\n")):
-            if len(line.encode()) >= 30:
-                if any(are_near(line, other) for other in earlier):
+            if line.strip(" \t\v\f\r"):
+                long = len(line.encode()) >= 30
+                if any(line == other or long and len(other.encode()) >= 30 and are_near(line, other) for other in earlier):
                     gone.append(number)
                 earlier.append(line)
         want[i] = gone
     rows = line_dedup.repeated_lines(docs).where("doc_id IS NOT NULL").collect()
     assert {r.doc_id: list(r.removed) for r in rows} == want
-    left = line_dedup.drop_repeated_lines(docs)
-    assert left.columns == docs.columns and left.count() == docs.count()
+    clashing = docs.withColumnsRenamed({"lang": "of", "source": "wanted"})
+    left = line_dedup.drop_repeated_lines(clashing)
+    assert left.columns == clashing.columns and left.count() == docs.count()
 
 
 def test_allowed_edits_grow_with_the_line(spark):
