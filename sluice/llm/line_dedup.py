@@ -147,12 +147,14 @@ class Lines:
         return found
 
     def near(self, i: int, j: int) -> bool:
-        a, b = (self.data[self.starts[k] : self.starts[k] + self.lengths[k]] for k in (i, j))
-        if within_edits(a, b, EDITS):
-            return True
         a, b = (self.words[self.first_word[k] : self.end_word[k]] for k in (i, j))
         edits = min(len(a), len(b)) // WORDS_AN_EDIT
-        return edits > 0 and within_edits(a, b, edits)
+        if edits and within_edits(a, b, edits):
+            return True
+        if abs(self.lengths[i] - self.lengths[j]) > EDITS:
+            return False
+        a, b = (self.data[self.starts[k] : self.starts[k] + self.lengths[k]] for k in (i, j))
+        return within_edits(a, b, EDITS)
 
 
 def within_edits(a: np.ndarray, b: np.ndarray, edits: int) -> bool:
@@ -313,9 +315,9 @@ def _with_removed(docs: DataFrame, id_col: str, text_col: str, least_bytes: int,
         texts.mapInArrow(lambda x: _places(x, 1), "doc long, version long, number int, line long, size int"), "lines"
     )
     first = written(lines.groupBy("line").agg(F.min(where).alias("first"), F.max("size").alias("size")), "first-lines")
-    in_key = Window.partitionBy("key").orderBy("line")
+    in_key = Window.partitionBy("key")  # sorted by this one number, which Spark does by its digits
     met = texts.select("text").mapInArrow(lambda x: _keys(x, least_bytes), "key long, line long").select(
-        "line", F.first("line").over(in_key).alias("group")
+        "line", F.min("line").over(in_key).alias("group")
     ).where("line != group").distinct()
     members = written(
         met.union(met.select(F.col("group").alias("line"), "group")).distinct().join(first, "line"), "near-lines"
