@@ -1,8 +1,8 @@
 """Repeated lines, exact and nearly so, by an edit join.
 
 A line is dropped when an earlier line of the corpus (smaller document id, or further up in
-the same document) equals it, whatever its length.  Only lines of white space always stay, as
-they part paragraphs.  A line of at least ``least_bytes`` UTF-8 bytes is also dropped when
+the same document) equals it, whatever its length; ``least_exact_bytes`` spares shorter ones.
+Only lines of white space always stay, as they part paragraphs.  A line of at least ``least_bytes`` UTF-8 bytes is also dropped when
 it is near such an earlier one; few edits turn shorter lines into quite different ones.
 Near means:
 
@@ -284,7 +284,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield near()
 
 
-def _with_removed(docs: DataFrame, id_col: str, text_col: str, least_bytes: int, most_bytes: int) -> tuple[DataFrame, str]:
+def _with_removed(docs: DataFrame, id_col: str, text_col: str, least_bytes: int, most_bytes: int, least_exact_bytes: int) -> tuple[DataFrame, str]:
     """``docs`` and a new column, also named, with the numbers of the lines to drop, or null."""
     n_doc, n_version, n_wanted, n_removed, n_of = fresh_names(docs, "line_doc", "line_version", "wanted", "removed_lines", "of")
     keyed = docs.withColumns({n_doc: F.col(id_col).cast("long"), n_version: F.xxhash64(text_of(text_col))})
@@ -312,7 +312,7 @@ def _with_removed(docs: DataFrame, id_col: str, text_col: str, least_bytes: int,
 
     where = F.struct(F.col("doc").isNull().alias("missing"), "doc", "version", "number")
     lines = written(
-        texts.mapInArrow(lambda x: _places(x, 1), "doc long, version long, number int, line long, size int"), "lines"
+        texts.mapInArrow(lambda x: _places(x, least_exact_bytes), "doc long, version long, number int, line long, size int"), "lines"
     )
     first = written(lines.groupBy("line").agg(F.min(where).alias("first"), F.max("size").alias("size")), "first-lines")
     in_key = Window.partitionBy("key")  # sorted by this one number, which Spark does by its digits
@@ -342,21 +342,27 @@ def _with_removed(docs: DataFrame, id_col: str, text_col: str, least_bytes: int,
     return beside(removed, "left").drop(n_of), n_removed
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_bytes: int = 30, most_bytes: int = 2**20) -> DataFrame:
+def repeated_lines(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_bytes: int = 30, most_bytes: int = 2**20,
+    least_exact_bytes: int = 1,
+) -> DataFrame:
     """``doc_id, n_lines, removed`` for every row: how many lines its text has, and the numbers
     (from 0, ascending) of those to drop.
 
     Rows that share id and text are one document.  A missing id comes after all others.  A
     missing text is one empty line."""
-    found, removed = _with_removed(docs.select(id_col, text_col), id_col, text_col, least_bytes, most_bytes)
+    found, removed = _with_removed(docs.select(id_col, text_col), id_col, text_col, least_bytes, most_bytes, least_exact_bytes)
     return found.select(
         F.col(id_col).alias("doc_id"), F.size(F.split(text_of(text_col), "\n")).alias("n_lines"),
         F.coalesce(removed, F.array().cast("array<int>")).alias("removed"),
     )
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_bytes: int = 30, most_bytes: int = 2**20) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_bytes: int = 30, most_bytes: int = 2**20,
+    least_exact_bytes: int = 1,
+) -> DataFrame:
     """``docs`` with those lines gone from the texts; every row and every other column stays."""
-    found, removed = _with_removed(docs, id_col, text_col, least_bytes, most_bytes)
+    found, removed = _with_removed(docs, id_col, text_col, least_bytes, most_bytes, least_exact_bytes)
     kept = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains(removed, i)), "\n")
     return found.withColumn(text_col, F.when(F.col(removed).isNull(), F.col(text_col)).otherwise(kept)).select(*docs.columns)
