@@ -20,7 +20,9 @@ def judge_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return line_dedup.drop_repeated_lines(docs)
+    """Short lines stay, even repeated: clean texts share greetings, headings and brackets, and
+    the next stage tells copies by what is left of them."""
+    return line_dedup.drop_repeated_lines(docs, least_exact_bytes=30)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
