@@ -3,8 +3,9 @@
 Each document becomes a vector of transformed statistics.  For every language and source,
 the mean and covariance of the most central documents are estimated by the minimum
 covariance determinant: start from medians, keep the central share of documents, estimate
-from them, and repeat with the distances this gives.  A document is rejected when its
-Mahalanobis distance from its group is beyond what clean text reaches.
+from them, and repeat with the distances this gives.  Small groups lean on the estimates of
+all documents.  A document is rejected when its Mahalanobis distance from its group is
+beyond what clean text reaches.
 
 All of it is DataFrame aggregation over a narrow table of statistics: the texts are read once."""
 
@@ -27,6 +28,8 @@ FEATURES = {
     "repeated_lines": 0.12,
     "repeated_words": 0.12,
 }
+#: How many times the least spread is assumed before any document is seen.
+WIDE = 4
 
 
 def features(c: Column) -> list[Column]:
@@ -60,13 +63,13 @@ def squared_distance(names: list[str], centre: list[Column], inverse: list[list[
     return sum((value * value for value in rows), F.lit(0.0))
 
 
-def with_inverse_factor(estimates: DataFrame, names: list[str], floors: list[float], scale: float) -> DataFrame:
-    """Adds ``w_i_j``, the inverse Cholesky factor of ``scale`` times the covariances ``c_i_j``
-    plus the squared floors; one small step a column, over a table of one row a group."""
-    n = len(names)
+def with_inverse_factor(estimates: DataFrame, floors: list[float]) -> DataFrame:
+    """Adds ``w_i_j``, the inverse Cholesky factor of the covariances ``c_i_j`` plus the squared
+    floors; one small step a column, over a table of one row a group."""
+    n = len(floors)
     for i in range(n):
         for j in range(i + 1):
-            value = F.col(f"c_{i}_{j}") * scale + (floors[i] ** 2 if i == j else 0.0)
+            value = F.col(f"c_{i}_{j}") + (floors[i] ** 2 if i == j else 0.0)
             for k in range(j):
                 value = value - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
             value = F.sqrt(value) if i == j else value / F.col(f"l_{j}_{j}")
@@ -80,53 +83,68 @@ def with_inverse_factor(estimates: DataFrame, names: list[str], floors: list[flo
     return estimates
 
 
+def drawn(moments: DataFrame, group: list[str], towards: dict[str, float], weight: float, n: int) -> DataFrame:
+    """The estimates of ``rows`` documents each, drawn towards others that count for ``weight``
+    documents.  Without centres ``m_i`` in ``towards``, only the covariances are drawn.
+
+    How far the centres are apart doesn't widen the covariance, or else an outlier that is
+    alone in its group would vouch for itself.  A group without rows gets the other estimates."""
+    rows, total = F.col("rows"), F.col("rows") + weight
+    other = [F.lit(towards[f"m_{i}"]) if "m_0" in towards else F.col(f"m_{i}") for i in range(n)]
+    own = [F.coalesce(F.col(f"m_{i}"), other[i]) for i in range(n)]
+    return moments.select(
+        *group,
+        *[((rows * own[i] + weight * other[i]) / total).alias(f"m_{i}") for i in range(n)],
+        *[
+            ((rows * F.coalesce(F.col(f"c_{i}_{j}"), F.lit(0.0)) + weight * F.lit(towards[f"c_{i}_{j}"])) / total).alias(f"c_{i}_{j}")
+            for i in range(n) for j in range(i + 1)
+        ],
+    )
+
+
 def robust_estimates(
-    stats: DataFrame, group: str, names: list[str], floors: list[float],
-    looked_up: Callable[[DataFrame], DataFrame] = lambda table: table, central: float = 0.75, steps: int = 3,
+    stats: DataFrame, group: list[str], names: list[str], floors: list[float], towards: dict[str, float], weight: float,
+    allowed: float, attached: Callable[[DataFrame, DataFrame], DataFrame], central: float = 0.75, steps: int = 3,
 ) -> DataFrame:
-    """``group``, the centres ``m_i`` and the inverse factors ``w_i_j`` of each group.
+    """Centres ``m_i``, covariances ``c_i_j`` and their inverse factors ``w_i_j`` of each group,
+    all drawn ``towards`` known ones (see :func:`drawn`).
 
-    ``looked_up`` says how tables of one row a group are joined."""
+    Only the ``central`` share of a group takes part, and of it what lies within the squared
+    distance ``allowed``: in a group of two, an outlier would belong to that share.
+    ``attached`` gives the first table's rows the columns that the second has for their group."""
     n = len(names)
+    cells = [(i, j) for i in range(n) for j in range(i + 1)]
     inverse = [[F.col(f"w_{i}_{j}") for j in range(i + 1)] for i in range(n)]
     centre = [F.col(f"m_{i}") for i in range(n)]
     half = lambda column: F.percentile_approx(column, F.lit(0.5), F.lit(1000))
-    medians = stats.groupBy(group).agg(*[half(name).alias(f"m_{i}") for i, name in enumerate(names)])
-    spreads = stats.join(looked_up(medians), group).groupBy(group).agg(
-        *[F.first(f"m_{i}").alias(f"m_{i}") for i in range(n)],
-        *[(half(F.abs(F.col(name) - F.col(f"m_{i}"))) * 1.4826).alias(f"s_{i}") for i, name in enumerate(names)],
-    )
-    estimates = spreads.select(
-        group, *centre,
+
+    def estimated(moments: DataFrame) -> DataFrame:
+        return written(with_inverse_factor(drawn(moments, group, towards, weight, n), floors), "estimates")
+
+    medians = stats.groupBy(*group).agg(*[half(name).alias(f"m_{i}") for i, name in enumerate(names)])
+    estimates = estimated(attached(stats, medians).groupBy(*group).agg(
+        F.count("*").alias("rows"), *[F.first(f"m_{i}").alias(f"m_{i}") for i in range(n)],
         *[
-            (1 / F.sqrt(F.col(f"s_{i}") ** 2 + floors[i] ** 2) if i == j else F.lit(0.0)).alias(f"w_{i}_{j}")
-            for i in range(n) for j in range(i + 1)
+            (F.pow(half(F.abs(F.col(names[i]) - centre[i])) * 1.4826, F.lit(2)) if i == j else F.lit(0.0)).alias(f"c_{i}_{j}")
+            for i, j in cells
         ],
-    )
+    ))
     # The covariance of the central share alone is too small by this factor for normal data.
     scale = central / chi_square_below(chi_square_quantile(central, n), n + 2)
     for _ in range(steps):
-        estimates = written(estimates, "estimates")
-        distances = stats.join(looked_up(estimates), group).select(
-            group, *names, squared_distance(names, centre, inverse).alias("distance")
-        )
-        limits = distances.groupBy(group).agg(
-            F.percentile_approx("distance", F.lit(central), F.lit(1000)).alias("limit")
-        )
-        kept = distances.join(looked_up(limits), group).where(F.col("distance") <= F.col("limit"))
-        moments = kept.groupBy(group).agg(
-            *[F.avg(name).alias(f"m_{i}") for i, name in enumerate(names)],
-            *[F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i in range(n) for j in range(i + 1)],
-        )
-        estimates = with_inverse_factor(moments, names, floors, scale).select(
-            group, *centre, *[w for row in inverse for w in row]
-        )
-    return written(estimates, "estimates")
+        distances = attached(stats, estimates).select(*group, *names, squared_distance(names, centre, inverse).alias("distance"))
+        limits = distances.groupBy(*group).agg(F.percentile_approx("distance", F.lit(central), F.lit(1000)).alias("limit"))
+        kept = F.when(F.col("distance") <= F.least(F.col("limit"), F.lit(allowed)), F.struct(*names)).alias("kept")
+        estimates = estimated(attached(distances, limits).select(*group, kept).groupBy(*group).agg(
+            F.count("kept").alias("rows"), *[F.avg(f"kept.{name}").alias(f"m_{i}") for i, name in enumerate(names)],
+            *[(F.covar_pop(f"kept.{names[i]}", f"kept.{names[j]}") * scale).alias(f"c_{i}_{j}") for i, j in cells],
+        ))
+    return estimates
 
 
 def _judged(
     docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source",
-    share: float = 1 - 1e-5, least_group: int = 200, keep: tuple[str, ...] = (), most_groups: int = 50_000,
+    share: float = 1 - 1e-5, weight: float = 20, keep: tuple[str, ...] = (), most_groups: int = 50_000,
 ) -> DataFrame:
     names, floors, n = list(FEATURES), list(FEATURES.values()), len(FEATURES)
     stats = written(
@@ -140,24 +158,25 @@ def _judged(
         "text-stats",
     )
     fit = stats.where(~F.col("failed")).select("group", *names)
-    large = written(
-        fit.groupBy("group").count().where(F.col("count") >= least_group).select("group", F.lit(True).alias("large")), "groups"
-    )
     # A row a group: broadcast where that is few rows, joined like any table where it is many.
-    looked_up = (lambda table: F.broadcast(table)) if large.count() <= most_groups else (lambda table: table)
-
-    def grouped(rows: DataFrame) -> DataFrame:
-        own = F.when(F.col("large"), F.col("group")).otherwise("others")
-        return rows.join(looked_up(large), "group", "left").withColumn("group", own).drop("large")
-
-    fit = grouped(fit)
-    enough = fit.groupBy("group").count().where(F.col("count") >= least_group).select("group")
-    estimates = robust_estimates(fit, "group", names, floors, looked_up).join(enough, "group")
+    few = fit.select("group").distinct().count() <= most_groups
+    looked_up = (lambda table: F.broadcast(table)) if few else (lambda table: table)
+
+    def with_values(rows: DataFrame, table: DataFrame) -> DataFrame:
+        """All rows with the values of a table of one row."""
+        return rows.select("*", *[F.lit(value).cast("double").alias(name) for name, value in table.first().asDict().items()])
+
+    wide = {f"c_{i}_{j}": (WIDE * floors[i]) ** 2 if i == j else 0.0 for i in range(n) for j in range(i + 1)}
+    allowed = chi_square_quantile(share, n)
+    everyone = robust_estimates(fit, [], names, floors, wide, weight, allowed, with_values).first().asDict()
+    estimates = robust_estimates(
+        fit, ["group"], names, floors, everyone, weight, allowed, lambda rows, table: rows.join(looked_up(table), "group")
+    )
     distance = squared_distance(
         names, [F.col(f"m_{i}") for i in range(n)], [[F.col(f"w_{i}_{j}") for j in range(i + 1)] for i in range(n)]
     )
-    near = F.coalesce(distance <= chi_square_quantile(share, n), F.lit(True))
-    return grouped(stats).join(looked_up(estimates), "group", "left").select(
+    near = F.coalesce(distance <= allowed, F.lit(True))
+    return stats.join(looked_up(estimates), "group", "left").select(
         "doc", "counts", F.sqrt(distance).alias("distance"), F.col("failed").alias("base_failed"),
         (~F.col("failed") & near).alias("kept"),
     )
@@ -167,9 +186,10 @@ def judge(docs: DataFrame, keep: tuple[str, ...] = ("doc_id",), **options) -> Da
     """The columns ``keep`` of every row, its counts (see :func:`text_counts`), ``distance``,
     ``base_failed`` (under 50 words, or over half of the words repeated) and ``kept``.
 
-    ``share`` of normal text lies within the distance allowed.  Groups of fewer than
-    ``least_group`` documents are judged together; if even those are fewer, the base rules
-    alone decide.  Rows without language or source form groups like any others.  Documents
+    ``share`` of normal text lies within the distance allowed.  Each group's estimates are drawn
+    towards those of all documents as if these were ``weight`` more documents of the group, and
+    those of all documents towards a wide spread: the fewer documents there are, the less is
+    rejected.  Rows without language or source form groups like any others.  Documents
     that fail the base rules don't take part in the estimates."""
     return _judged(docs, keep=keep, **options).select("doc.*", "counts.*", "distance", "base_failed", "kept")
 

@@ -5,11 +5,13 @@ rows (missing values, empty, repeated and long texts, clashing column names)."""
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -236,6 +238,50 @@ def test_quality_rules_count_and_reject(spark, docs):
     assert quality_rules.keep_good(docs).columns == docs.columns
 
 
+def robust_distances(groups: dict[str, np.ndarray], floors: np.ndarray, weight: float) -> dict[str, np.ndarray]:
+    """Distances by the minimum covariance determinant, one group at a time in plain numpy."""
+    at = lambda values, share: np.sort(values, axis=0)[math.ceil(share * len(values)) - 1]
+    scale = 0.75 / 0.50457  # of chi-square: 5.38527 is the 0.75 quantile for 4 degrees; 0.50457 lies below it for 6
+
+    def estimate(rows, centre, covariance):
+        drawn = lambda m, c, n: (
+            m if centre is None else (n * m + weight * centre) / (n + weight), (n * c + weight * covariance) / (n + weight)
+        )
+        middle = at(rows, 0.5)
+        m, c = drawn(middle, np.diag((at(np.abs(rows - middle), 0.5) * 1.4826) ** 2), len(rows))
+        for _ in range(3):
+            found = squares(rows, m, c)
+            kept = rows[found <= min(at(found, 0.75), 28.4733)]  # the share of 1e-5 lies beyond
+            m, c = drawn(kept.mean(0), np.cov(kept.T, bias=True) * scale, len(kept))
+        return m, c
+
+    def squares(rows, m, c):
+        return np.einsum("ij,jk,ik->i", rows - m, np.linalg.inv(c + np.diag(floors**2)), rows - m)
+
+    everyone = estimate(np.concatenate(list(groups.values())), None, np.diag((4 * floors) ** 2))
+    return {name: np.sqrt(squares(rows, *estimate(rows, *everyone))) for name, rows in groups.items()}
+
+
+def test_robust_distances_match_plain_numpy(spark):
+    dice = random.Random(8)  # made-up texts: groups of 150, 30 and 3, each with its own word lengths
+
+    def text(longest: int) -> str:
+        words = ["".join(dice.choices("abcdefgh#", k=dice.randint(2, longest))) for _ in range(dice.randint(50, 90))]
+        return " ".join(words + words[: dice.choice((0, 0, 9))]) + "\nthe end" * dice.choice((1, 1, 2))
+
+    rows = [(i, text(7 + 2 * (i % 3)), "en", source, None, 0)
+            for i, source in enumerate(["big"] * 150 + ["small"] * 30 + ["few"] * 3)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = quality_rules._judged(docs, keep=("doc_id", "source")).select("doc.*", "distance", *quality_rules.features(F.col("counts")))
+    groups = defaultdict(list)
+    for row in found.orderBy("doc_id").collect():
+        groups[row.source].append(tuple(row)[2:])
+    groups = {source: np.array(rows) for source, rows in groups.items()}
+    want = robust_distances({source: rows[:, 1:] for source, rows in groups.items()}, np.array(list(quality_rules.FEATURES.values())), 20)
+    for source, rows in groups.items():
+        assert rows[:, 0] == pytest.approx(want[source], rel=1e-3)
+
+
 def test_licences_by_phrase_and_by_notice(spark):
     rows = [
         (1, "Released under the MIT License. CC-BY and cc by"), (2, None), (3, "a permit licence"),
