@@ -6,7 +6,8 @@ as at a similarity of 0.8, some four neighbours on the ring of their union are a
 shared, and so are neighbours in both sets.  Runs of four neighbours therefore lead every
 similar pair to a common group: sets of up to 192 elements send all of their runs, larger
 ones those that follow 96 fixed places of the ring (a pair at exactly 0.8 misses all of
-them about once in 10^9).  The smallest member of a run's sets names the group, so that
+them about once in 10^9).  On request, sets of any size send all of their runs, and then no
+pair can be missed.  The smallest member of a run's sets names the group, so that
 sets which share many runs meet once.
 
 In a group, sets go into a prefix tree with the group's common shingles first.  Blocks of
@@ -30,17 +31,18 @@ from .shingles import digest, run_hashes, shingle_set
 RUN = 4
 #: Bytes of the table that says which sets of a block have which shingles.
 CELLS = 2**26
-PLACES = (np.arange(96, dtype=np.uint64) * np.uint64(2**64 // 96)).astype(np.uint64)
 
 
-def ring_runs(values: np.ndarray) -> np.ndarray:
-    """Hashes of the runs by which a sorted set is found."""
+def ring_runs(values: np.ndarray, places: int | None = 96) -> np.ndarray:
+    """Hashes of the runs by which a sorted set is found: those that follow some ``places`` of
+    the ring in sets of over twice as many elements, or all of them."""
     if len(values) < RUN:
         return values[:0]  # as small, only equal sets are similar
     ring = np.concatenate([values, values[: RUN - 1]])
     runs = run_hashes(ring, RUN)
-    if len(values) > 2 * len(PLACES):
-        runs = runs[np.unique(np.searchsorted(values, PLACES) % len(values))]
+    if places is not None and len(values) > 2 * places:
+        fixed = np.arange(places, dtype=np.uint64) * np.uint64(2**64 // places)
+        runs = runs[np.unique(np.searchsorted(values, fixed) % len(values))]
     return np.unique(runs)
 
 
@@ -137,7 +139,7 @@ def linked_sets(sets: list[np.ndarray], percent: int = 80) -> list[int]:
     return first.tolist()
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], places: int | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 1024):
             part = batch.slice(at, 1024)
@@ -146,7 +148,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 values = shingle_set(text.as_py())
                 sizes.append(len(values))
                 digests.append(digest(values))
-                runs.append(ring_runs(values).view(np.int64))
+                runs.append(ring_runs(values, places).view(np.int64))
             ends = np.cumsum([0, *map(len, runs)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
@@ -187,7 +189,8 @@ def _join_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_shingles: int = 20_000_000
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_shingles: int = 20_000_000,
+    places: int | None = 96,
 ) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row.
 
@@ -196,10 +199,14 @@ def near_duplicates(
     words are linked with nothing.  Rows that share an id are one document: they are linked.
     A row without an id has no component of its own, and gets that of documents equal to it.
 
+    Sets of over twice as many shingles as there are ``places`` look for each other there alone,
+    which at 96 places misses a pair at exactly 0.8 about once in 10^9.  With ``None`` every
+    run of every set is looked up: nothing is missed, for a row of shuffle a shingle.
+
     Groups of over ``most_shingles`` shingles are cut into blocks, and each pair of blocks is
     joined in a task of its own."""
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
-    rows = written(texts.mapInArrow(_describe, "doc_id long, n_shingles long, digest binary, runs array<long>"), "shingles")
+    rows = written(texts.mapInArrow(lambda batches: _describe(batches, places), "doc_id long, n_shingles long, digest binary, runs array<long>"), "shingles")
     # One node for each distinct set: the smallest id that has it.
     sets = rows.where("n_shingles > 0").groupBy("digest").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("size"), F.first("runs").alias("runs")

@@ -89,6 +89,22 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert sorted(i for i in kept if i is not None) == sorted(set(found.values())) and kept.count(None) == 1
 
 
+def test_long_near_duplicates_are_found_by_places_and_by_all_runs(spark):
+    dice = random.Random(12)  # made-up texts of 300 words; six replaced words leave a similarity of 0.81, seven 0.79
+    word, texts = lambda: "".join(dice.choices("abcdefgh", k=7)), []
+    for _ in range(15):
+        text = [word() for _ in range(300)]
+        replaced = lambda count: {10 + 40 * i: word() for i in range(count)}
+        texts += [text] + [[new.get(i, old) for i, old in enumerate(text)] for new in (replaced(6), replaced(7))]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    sets = [{tuple(text[i : i + 5]) for i in range(296)} for text in texts]
+    linked = lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    want = {i: next(j for j in range(i + 1) if linked(i, j)) for i in range(len(texts))}
+    assert len(set(want.values())) == 30
+    for places in (96, None):
+        assert {r.doc_id: r.component_id for r in ngram_join.near_duplicates(docs, places=places).collect()} == want
+
+
 def test_repeated_passages_match_a_scan_of_all_strings(docs, texts):
     seen, want = set(), {}
     for i, text in [(None, texts[5]), *sorted(texts.items())]:  # the row without an id comes first
