@@ -4,7 +4,7 @@ Rolling hashes of word k-grams are joined to their positions in known notices.
 of one notice whose text place and notice place differ by the same amount lie on one
 diagonal and vote for it.  Neighbouring diagonals, as edits of a few words leave them,
 are merged, and a span counts when enough of the notice's own k-grams, each counted once,
-lie in it.  Short phrases are notices that must match in full, on one diagonal."""
+lie in it.  Of whole licence texts a passage is enough.  Short phrases are notices that must match in full, on one diagonal."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import let, text_of
+from .license_texts import TEXTS
 
 BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -23,6 +24,8 @@ PHRASES = [
     ("mit", "mit license"),
 ]
 
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
 #: Passages of usual licence notices: label and text.
 NOTICES = [
     ("apache-2.0", "licensed under the Apache License, Version 2.0"),
@@ -39,7 +42,7 @@ NOTICES = [
 
 
 def license_words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), BREAK), "")
+    return F.array_remove(F.split(F.translate(text, CAPITALS, CAPITALS.lower()), BREAK), "")
 
 
 def grams(words: Column, width: int) -> Column:
@@ -67,13 +70,14 @@ def notice_grams(spark: SparkSession, phrases: list, notices: list, phrase_width
 
 
 def license_spans(
-    docs: DataFrame, keep: str = "doc_id", text: str = "text", phrases: list = PHRASES, notices: list = NOTICES,
-    phrase_width: int = 2, notice_width: int = 4, drift: int = 4, share: float = 0.7,
+    docs: DataFrame, keep: str = "doc_id", text: str = "text", phrases: list = PHRASES, notices: list = NOTICES + TEXTS,
+    phrase_width: int = 2, notice_width: int = 4, drift: int = 4, share: float = 0.7, passage: int = 20,
 ) -> DataFrame:
     """Every licence span of every row, and one row without a span (``label`` null) for each row.
 
     Columns: ``row`` (the input row), the column ``keep``, ``n_words``, ``label, is_phrase,
-    first, last`` (words from 0) and ``coverage`` (share of the notice's k-grams found).
+    first, last`` (words from 0) and ``coverage`` (share of the notice's k-grams found
+    between the first and last one that are, or of ``passage`` k-grams if those are fewer).
     ``drift`` is how far apart merged diagonals may be.  Missing and empty texts have no spans."""
     known = notice_grams(docs.sparkSession, phrases, notices, phrase_width, notice_width)
     mark = F.array(F.struct(F.lit(-1).alias("place"), F.lit(None).cast("long").alias("gram")))
@@ -99,7 +103,9 @@ def license_spans(
         *[F.first(c).alias(c) for c in (keep, "n_words", "label", "is_phrase", "total")],
         F.array_distinct(F.flatten(F.collect_list("ats"))).alias("ats"),
         F.min("first").alias("first"), F.max("last").alias("last"),
-    ).withColumn("coverage", F.size("ats") / F.col("total"))
+    )
+    reach = F.greatest(F.least("total", F.lit(passage)), F.array_max("ats") - F.array_min("ats") + 1)
+    spans = spans.withColumn("coverage", F.when(F.col("label").isNotNull(), F.size("ats") / reach))
     enough = F.when(F.col("is_phrase"), F.col("coverage") == 1).otherwise(F.col("coverage") >= share)
     width = F.when(F.col("is_phrase"), phrase_width).otherwise(notice_width)
     return spans.where(F.col("label").isNull() | enough).select(

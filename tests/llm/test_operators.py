@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.llm import (
-    exact_dedup, license_scan, line_dedup, mixing, ngram_join, packing, quality_classifier, quality_rules, repeated_text,
+    exact_dedup, license_scan, license_texts, line_dedup, mixing, ngram_join, packing, quality_classifier, quality_rules, repeated_text,
     sharding,
 )
 
@@ -309,6 +309,22 @@ def test_licences_by_phrase_and_by_notice(spark):
     assert (found[4].n_base, found[4].labels) == (0, "mit")
 
 
+def test_edited_and_cut_licence_texts_are_found(spark):
+    dice, rows = random.Random(13), []  # made-up prose around the licences
+    prose = lambda: " ".join("".join(dice.choices("abcdefgh", k=5)) for _ in range(60))
+    for label, text in license_texts.TEXTS:
+        words = text.split()
+        edited = [word for i, word in enumerate(words) if i % 25 != 24]
+        half = len(words) // 2
+        for part in (words, edited, words[:half], words[half:]):
+            rows.append((len(rows), f"{prose()}\n{' '.join(part)}\n{prose()}", label))
+        rows.append((len(rows), f"{prose()} {' '.join(sorted(words))}", None))
+    found = license_scan.license_labels(spark.createDataFrame(rows, "doc_id long, text string, label string")).collect()
+    for row in found:
+        want, labels = rows[row.doc_id][2], set(row.labels.split(",")) - {"", "apache"}
+        assert labels == set() if want is None else want in labels and all(label.startswith(want) for label in labels)
+
+
 def test_quality_score_holds_on_unseen_documents(spark):
     dice = random.Random(4)
     prose = lambda: " ".join("".join(dice.choices("abcdefgh", k=dice.randint(3, 7))) for _ in range(80))
