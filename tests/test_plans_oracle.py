@@ -10,6 +10,7 @@ from sluice.plans import event_time as ET
 from sluice.plans import generators as G
 from sluice.plans import ingest as I
 from sluice.plans import joins as J
+from sluice.plans import levels as LV
 from sluice.plans import monitoring as M
 from sluice.plans import quality as Q
 from sluice.plans import sensor as S
@@ -82,6 +83,9 @@ JOBS = [
     (M.topic_gap_report, M.TOPIC_GAP_REPORT_SQL),
     (M.threshold_incidents, M.THRESHOLD_INCIDENTS_SQL),
     (M.valve_effect_report, M.VALVE_EFFECT_REPORT_SQL),
+    (LV.level_outliers, LV.LEVEL_OUTLIERS_SQL),
+    (LV.threshold_backtest, LV.THRESHOLD_BACKTEST_SQL),
+    (LV.time_weighted_level, LV.TIME_WEIGHTED_LEVEL_SQL),
 ]
 
 FOLDERS = ["sf0.001", "odd"]
