@@ -10,9 +10,9 @@ import argparse
 import inspect
 import sys
 
-from .plans import event_time, generators, ingest, joins, monitoring, quality, sensor, text
+from .plans import event_time, generators, ingest, joins, levels, monitoring, quality, sensor, text
 
-MODULES = (sensor, event_time, joins, text, ingest, generators, quality, monitoring)
+MODULES = (sensor, event_time, joins, text, ingest, generators, quality, monitoring, levels)
 
 
 def jobs() -> dict[str, object]:

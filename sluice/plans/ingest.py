@@ -101,6 +101,24 @@ FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY kafka_partition, kafka_offset OR
       FROM ({_PARSED_SQL})) WHERE rn = 1 AND valid
 """
 
+#: What becomes of each quarantined line when it is read again.
+QUARANTINE_REPAIR_SQL = f"""
+WITH q AS (
+  SELECT kafka_partition, kafka_offset, value, string_split(value, CASE WHEN contains(value, ',') THEN ',' ELSE ';' END) AS f
+  FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY kafka_partition, kafka_offset ORDER BY line_no) AS rn
+        FROM ({_PARSED_SQL})) WHERE rn = 1 AND value IS NOT NULL AND NOT valid),
+t AS (SELECT *, trim(f[2], ' ' || chr(9) || chr(10) || chr(13)) AS f2, trim(f[3], ' ' || chr(9) || chr(10) || chr(13)) AS f3 FROM q),
+n AS (
+  SELECT *, CASE WHEN regexp_full_match(f2, '[+-]?[0-9]+') THEN TRY_CAST(f2 AS BIGINT) END AS n2,
+         CASE WHEN regexp_full_match(f3, '[+-]?[0-9]+') THEN TRY_CAST(f3 AS INTEGER) END AS n3 FROM t),
+s AS (
+  SELECT *, CASE WHEN len(f) < 3 THEN 'fields' WHEN n2 IS NULL THEN 'time' WHEN n3 IS NULL THEN 'level' ELSE 'repaired' END AS status
+  FROM n)
+SELECT kafka_partition, kafka_offset, value, status, CASE WHEN status = 'repaired' THEN f[1] END AS id,
+       CASE WHEN status = 'repaired' THEN n2 END AS ts, CASE WHEN status = 'repaired' THEN n3 END AS vc
+FROM s
+"""
+
 KAFKA_READ_VALUES_SQL = """
 SELECT DISTINCT kafka_partition, kafka_offset, value FROM sensor_messages
 """

@@ -72,18 +72,22 @@ class CarriedTable:
     what its first attempt saw.  With ``keys``, a batch writes only the rows of keys that
     it changed, and every ``every``-th batch the whole table; a read therefore takes at most
     ``every`` folders, named by their numbers, however long the stream has run.  Folders
-    that no replay can need are removed if this object wrote them.
+    that no replay can need are removed if this object wrote them.  With ``several``, a key
+    may have many rows, and a batch that changes one of them writes them all.
     """
 
-    def __init__(self, path: str, keys: tuple[str, ...] = (), every: int = 16, schema: str | None = None):
+    def __init__(self, path: str, keys: tuple[str, ...] = (), every: int = 16, schema: str | None = None, several: bool = False):
         self.path, self.keys, self.every, self.schema = path, list(keys), every if keys else 1, schema
-        self.made: set[int] = set()
+        self.several, self.made = several, set()
 
     def _first(self, batch_id: int) -> int:
         """The last whole table that the batches up to ``batch_id`` wrote."""
         return batch_id - batch_id % self.every
 
     def _latest(self, rows: DataFrame) -> DataFrame:
+        if self.several:
+            changed = rows.groupBy(*self.keys).agg(F.max(BATCH_COLUMN).alias(BATCH_COLUMN))
+            return rows.join(changed, [*self.keys, BATCH_COLUMN], "left_semi")
         columns = [c for c in rows.columns if c not in (*self.keys, BATCH_COLUMN)]
         newest = F.max_by(F.struct(BATCH_COLUMN, *columns), BATCH_COLUMN).alias("_row")
         return rows.groupBy(*self.keys).agg(newest).select(*self.keys, "_row.*")

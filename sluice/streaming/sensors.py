@@ -1,6 +1,6 @@
 """Structured Streaming jobs over sensor readings and the sensor topic.
 
-Per-key state (previous level per sensor) lives in Spark's state store through
+Per-key state (the last readings of a sensor) lives in Spark's state store through
 ``applyInPandasWithState``.  Global arrival-order state (the largest event time
 so far, the row count so far, the last offset per topic partition) is a few
 values per micro-batch, carried in small tables written idempotently per batch
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..functions.parsing import parse_sensor_value
+from ..functions.parsing import parse_sensor_value, repair_sensor_value
 from ..operators import joins as J
 from ..operators import windows as W
 from ..operators.scan import count_of, max_of, running
@@ -36,43 +36,7 @@ def _start(writer, checkpoint: str, available_now: bool, interval: str | None) -
     return writer.start()
 
 
-# --- jump alerts with per-sensor state ------------------------------------------------------
-
-JUMP_SCHEMA = "seq bigint, id string, vc int, prev_vc int"
-
-
-def jump_alert_stream(readings: DataFrame, limit: int = 10, key: str = "id", order: str = "seq",
-                      key_groups: int = 64) -> DataFrame:
-    """Jump alerts on a readings stream: the previous non-null level of each sensor
-    is kept in the state store, so every reading is checked once, in order, across
-    micro-batches and restarts.
-
-    Sensors are hashed into ``key_groups`` groups whose state maps each sensor to
-    its last level; a group's micro-batch is checked with vectorized pandas in one
-    call (per-sensor forward fill and shift), not one call per sensor."""
-
-    def alerts(k, chunks, state):
-        pdf = pd.concat(list(chunks), ignore_index=True).sort_values([key, order], kind="stable")
-        known = dict(zip(state.get[0], state.get[1])) if state.exists else {}
-        vc = pdf["vc"].astype("float64")
-        last_seen = vc.groupby(pdf[key], sort=False).ffill()
-        prev = last_seen.groupby(pdf[key], sort=False).shift(1)
-        prev = prev.fillna(pdf[key].map(known)).fillna(0.0)
-        hit = vc.notna() & ((vc - prev).abs() > limit)
-        out = pd.DataFrame({order: pdf.loc[hit, order].astype("int64").values,
-                            key: pdf.loc[hit, key].astype(object).values,
-                            "vc": vc[hit].astype("int32").values,
-                            "prev_vc": prev[hit].astype("int32").values})
-        latest = pdf.assign(_v=vc).dropna(subset=["_v"]).groupby(key, sort=False)["_v"].last()
-        for sensor, v in latest.items():
-            known[sensor] = int(v)
-        state.update((list(known.keys()), list(known.values())))
-        yield out
-
-    grouped = readings.select(order, key, "vc").withColumn("_group", F.pmod(F.xxhash64(key), F.lit(key_groups)))
-    return grouped.groupBy("_group").applyInPandasWithState(
-        alerts, JUMP_SCHEMA, "sensors array<string>, levels array<long>", "append", GroupStateTimeout.NoTimeout)
-
+# --- windows by number of readings, with per-sensor state ------------------------------------
 
 COUNT_WINDOW_SCHEMA = "kind string, id string, fire_seq bigint, first_seq bigint, size int"
 
@@ -223,6 +187,8 @@ class WindowTopN:
 
 SENSOR_TABLE_SCHEMA = "kafka_partition int, kafka_offset bigint, id string, ts bigint, vc int"
 QUARANTINE_SCHEMA = "kafka_partition int, kafka_offset bigint, raw_value string"
+#: The batch that repaired readings are written as; the batches of streams count from 0.
+REPAIRED_BATCH = -1
 
 class SensorIngest:
     """Consume sensor topic records: drop records already read, parse the lines,
@@ -240,15 +206,17 @@ class SensorIngest:
     def __init__(self, table: str, quarantine: str):
         self.table, self.quarantine = table, quarantine
 
+    def _add(self, readings: DataFrame, batch_id: int) -> None:
+        hour = (F.col("ts") - F.pmod(F.col("ts"), F.lit(3600))).alias("hour")
+        write_batch(readings.select("kafka_partition", "kafka_offset", "id", "ts", "vc", hour), self.table, batch_id,
+                    partition_by=("hour",))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = batch.select("kafka_partition", "kafka_offset", "value",
                               parse_sensor_value(F.col("value")).alias("_p")).cache()
-        good = parsed.where(F.col("_p.valid")).select(
-            "kafka_partition", "kafka_offset", "_p.id", "_p.ts", "_p.vc",
-            (F.col("_p.ts") - F.pmod(F.col("_p.ts"), F.lit(3600))).alias("hour"))
         bad = parsed.where(~F.col("_p.valid")).select("kafka_partition", "kafka_offset",
                                                        F.col("value").alias("raw_value"))
-        write_batch(good, self.table, batch_id, partition_by=("hour",))
+        self._add(parsed.where(F.col("_p.valid")).select("kafka_partition", "kafka_offset", "_p.*"), batch_id)
         write_batch(bad, self.quarantine, batch_id)
         parsed.unpersist()
 
@@ -264,6 +232,22 @@ class SensorIngest:
     def quarantine_table(self, spark: SparkSession) -> DataFrame:
         return read_batches(spark, self.quarantine, QUARANTINE_SCHEMA).drop("batch_id")
 
+    def reread(self, spark: SparkSession) -> DataFrame:
+        """Every quarantined line read again less strictly, with the fault of those that stay:
+        ``kafka_partition, kafka_offset, value, status, id, ts, vc``; see
+        :func:`sluice.functions.parsing.repair_sensor_value`."""
+        lines = self.quarantine_table(spark).where(F.col("raw_value").isNotNull())
+        return lines.select("kafka_partition", "kafka_offset", F.col("raw_value").alias("value"),
+                            repair_sensor_value("raw_value").alias("_r")).select(
+            "kafka_partition", "kafka_offset", "value", "_r.*")
+
+    def repair(self, spark: SparkSession) -> None:
+        """Add the quarantined readings that can be recovered to the sensor table.
+
+        The quarantine keeps every line, and each run writes all repaired ones anew in the place
+        of the run before, so a reading is added once however often this runs."""
+        self._add(self.reread(spark).where("status = 'repaired'"), REPAIRED_BATCH)
+
 
 def interval_join_stream(left: DataFrame, right: DataFrame, lo: int = -3, hi: int = 3,
                          watermark_delay_s: int | None = None) -> DataFrame:

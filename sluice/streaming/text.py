@@ -1,13 +1,11 @@
 """Structured Streaming jobs over text lines: a folder of text files as a line
-stream, restartable word totals and a running word count per occurrence."""
+stream and restartable word totals."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.text import java_split
 from .batches import read_batches, write_batch
@@ -78,37 +76,3 @@ def word_totals(spark: SparkSession, out: str) -> DataFrame:
     """Current totals written by :func:`restartable_word_count` (the latest per word)."""
     rows = read_batches(spark, out, WORD_TOTALS_SCHEMA)
     return rows.groupBy("word").agg(F.max_by("cnt", "batch_id").alias("cnt"))
-
-
-RUNNING_WORD_SCHEMA = "line_id bigint, pos int, word string, n bigint"
-
-
-def running_word_count(lines: DataFrame, line: str = "line", order: str = "line_id",
-                       key_groups: int = 64) -> DataFrame:
-    """For each word occurrence of a line stream: how many times the word has been
-    seen so far, in ``(line_id, pos)`` order.  One output row per occurrence.
-
-    Words are hashed into ``key_groups`` groups; each group's state is the count of
-    every word of the group seen so far, kept in the state store.  A micro-batch
-    of a group is counted with vectorized pandas in one call (the rank of each
-    occurrence within the batch plus the word's count before the batch), so the
-    number of Python calls per batch is the number of groups, not of words."""
-    tokens = lines.select(F.col(order).alias("line_id"),
-                          F.posexplode(java_split(F.col(line))).alias("pos", "word"))
-    tokens = tokens.withColumn("_group", F.pmod(F.xxhash64("word"), F.lit(key_groups)))
-
-    def count(key, chunks, state):
-        pdf = pd.concat(list(chunks), ignore_index=True).sort_values(["line_id", "pos"], kind="stable")
-        known = dict(zip(state.get[0], state.get[1])) if state.exists else {}
-        before = pdf["word"].map(known).fillna(0).astype("int64")
-        n = before + pdf.groupby("word", sort=False).cumcount().astype("int64") + 1
-        for w, c in pdf.groupby("word", sort=False).size().items():
-            known[w] = known.get(w, 0) + int(c)
-        state.update((list(known.keys()), list(known.values())))
-        yield pd.DataFrame({"line_id": pdf["line_id"].astype("int64").values,
-                            "pos": pdf["pos"].astype("int32").values,
-                            "word": pdf["word"].astype(object).values, "n": n.values})
-
-    return tokens.groupBy("_group").applyInPandasWithState(
-        count, RUNNING_WORD_SCHEMA, "words array<string>, counts array<long>", "append",
-        GroupStateTimeout.NoTimeout)

@@ -9,6 +9,7 @@ import datetime as dt
 import os
 import random
 
+import duckdb
 import pandas as pd
 import pytest
 
@@ -16,7 +17,10 @@ from sluice.operators.scan import bucketize
 from sluice.operators.silence import SILENCE_ALERTS_SQL, silence_alerts
 from sluice.operators.stats import SENSOR_STATS_SQL, sensor_stats
 from sluice.streaming.batches import CarriedTable
-from sluice.streaming.carried import SensorStats, SilenceAlerts, WindowProcess
+from sluice.streaming.carried import (
+    HOURLY_CORRECTIONS_SQL, LATEST_LEVELS_SQL, HourlyFigures, JumpAlerts, LatestLevels, RunningWords, SensorStats,
+    SilenceAlerts, WindowProcess,
+)
 
 from .conftest import as_rows, duck_views
 
@@ -97,6 +101,71 @@ def test_sensor_stats_do_not_depend_on_batches(spark, tmp_path, cuts, again):
     assert as_rows(job.results(spark).collect()) == as_rows(want)
 
 
+@pytest.mark.parametrize("cuts, again", [([], False), ([1, 150, 150, 300], True)])
+def test_jump_alerts_do_not_depend_on_batches(spark, tmp_path, cuts, again):
+    rows, last, want = made_up(), {}, []
+    job = JumpAlerts(f"{tmp_path}/out", f"{tmp_path}/work")
+    in_batches(spark, job, rows, cuts, again)
+    for seq, sensor, _, vc, _ in rows:
+        if vc is not None:
+            if abs(vc - last.get(sensor, 0)) > 10:
+                want.append((seq, sensor, vc, last.get(sensor, 0)))
+            last[sensor] = vc
+    assert as_rows(job.results(spark).collect()) == as_rows(want)
+
+
+def test_word_counts_go_on_from_batch_to_batch(spark, tmp_path):
+    lines = [(i, line) for i, line in enumerate(["a b a", "", "b", "a", "c  a"])]
+    job = RunningWords(f"{tmp_path}/out", f"{tmp_path}/work")
+    for number, (a, b) in enumerate([(0, 1), (1, 1), (1, 4), (4, 5)]):
+        for _ in range(2):
+            job.process(spark.createDataFrame(lines[a:b], "line_id bigint, line string"), number)
+    want = [(0, 0, "a", 1), (0, 1, "b", 1), (0, 2, "a", 2), (1, 0, "", 1), (2, 0, "b", 2), (3, 0, "a", 3),
+            (4, 0, "c", 1), (4, 1, "", 2), (4, 2, "a", 4)]
+    assert as_rows(job.results(spark).collect()) == want
+
+
+@pytest.mark.parametrize("cuts", [[], [1, 100, 100, 230]])
+def test_newest_levels_ignore_replays_late_rows_and_wrong_clocks(spark, tmp_path, cuts):
+    dice, records, rows = random.Random(3), [], []
+    for i in range(400):
+        if records and dice.random() < 0.2:
+            offset, sent, value = dice.choice(records[-20:])  # read again
+        else:
+            offset, sent = i, START + dt.timedelta(seconds=i // 4)
+            ts = int((sent - dt.datetime(1970, 1, 1)).total_seconds()) + dice.choice([0, 0, 0, -50, 3600, 3601, 10**12])
+            value = dice.choice([f"{dice.choice('aab')},{ts},{i}"] * 9 + [f"a;{ts};1", None])
+            records.append((offset, sent, value))
+        rows.append((i, START + dt.timedelta(seconds=i), 0, offset, sent, None, value))
+    schema = ("line_no bigint, arrived timestamp, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, "
+              "msg_key string, value string")
+    job = LatestLevels(f"{tmp_path}/latest")
+    assert job.levels(spark).collect() == []
+    for number, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(rows)])):
+        for _ in range(2):
+            job.process(spark.createDataFrame(rows[a:b], schema), number)
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/messages")
+    con = duckdb.connect()
+    con.execute(f"SET TimeZone = 'UTC'; CREATE VIEW sensor_messages AS SELECT * FROM '{tmp_path}/messages/*.parquet'")
+    assert as_rows(job.levels(spark).collect()) == as_rows(con.execute(LATEST_LEVELS_SQL).fetchall())
+
+
+@pytest.mark.parametrize("cuts, again", [([], False), ([1, 150, 150, 300], True)])
+def test_late_readings_correct_published_hours(spark, tmp_path, cuts, again):
+    rows = [(seq, sensor, ts and ts * 40, vc, at) for seq, sensor, ts, vc, at in made_up()]  # over some 60 hours
+    job = HourlyFigures(f"{tmp_path}/work")
+    in_batches(spark, job, rows, cuts, again)
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/readings")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW readings AS SELECT * FROM '{tmp_path}/readings/*.parquet'")
+    want = as_rows(con.execute(HOURLY_CORRECTIONS_SQL).fetchall())
+    assert as_rows(job.corrections(spark).collect()) == want and len(want) > 10
+    hours = as_rows(con.execute("""
+        SELECT id, ts // 3600 * 3600 AS hour, COUNT(*), AVG(vc), MAX(vc) FROM readings
+        WHERE ts IS NOT NULL GROUP BY 1, 2 HAVING hour + 3603 <= (SELECT MAX(ts) FROM readings)""").fetchall())
+    assert as_rows(job.published(spark).collect()) == hours
+
+
 def lower_median(key, rows: pd.DataFrame) -> list[tuple]:
     levels = sorted(rows["vc"].dropna())
     assert list(rows["seq"]) == sorted(rows["seq"])

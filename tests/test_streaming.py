@@ -19,6 +19,7 @@ from sluice.operators.sql import query_view
 from sluice.streaming import sensors as SS
 from sluice.streaming import text as ST
 from sluice.streaming.batches import read_batches
+from sluice.streaming.carried import JumpAlerts, RunningWords
 
 from .conftest import collect
 
@@ -64,11 +65,11 @@ def readings(spark):
 
 
 def test_jump_alert_stream_equals_batch(spark, readings):
-    src, out, ckpt = fresh("in"), fresh("out"), fresh("ckpt")
+    src, ckpt = fresh("in"), fresh("ckpt")
+    job = JumpAlerts(fresh("out"), fresh("work"))
     for _ in stage(readings, src, "seq"):
-        stream = spark.readStream.schema(READINGS).option("maxFilesPerTrigger", 1).parquet(src)
-        run(SS.append_to_table(SS.jump_alert_stream(stream), out, ckpt))
-    assert collect(spark.read.parquet(out)) == collect(R.jump_alert(readings))
+        run(job.start(spark.readStream.schema(READINGS).option("maxFilesPerTrigger", 1).parquet(src), ckpt))
+    assert collect(job.results(spark)) == collect(R.jump_alert(readings))
 
 
 def test_running_count_resumes(spark, readings):
@@ -121,12 +122,13 @@ def test_restartable_word_count(spark):
 def test_running_word_count_stream(spark):
     values = ["hello world", "hello", "b hello  a", "", "hello"] * 20
     df = spark.createDataFrame([(i, T0, v) for i, v in enumerate(values)], "line_id bigint, arrived timestamp, line string")
-    src, out, ckpt = fresh("in"), fresh("out"), fresh("ckpt")
+    src, ckpt = fresh("in"), fresh("ckpt")
+    job = RunningWords(fresh("out"), fresh("work"))
     for _ in stage(df, src, "line_id"):
         stream = spark.readStream.schema("line_id bigint, arrived timestamp, line string") \
             .option("maxFilesPerTrigger", 1).parquet(src)
-        run(SS.append_to_table(ST.running_word_count(stream), out, ckpt))
-    assert collect(spark.read.parquet(out)) == collect(T.word_count_running(df))
+        run(job.start(stream, ckpt))
+    assert collect(job.results(spark)) == collect(T.word_count_running(df))
 
 
 @pytest.mark.parametrize("per_trigger", [1, None])
@@ -441,3 +443,18 @@ def test_count_windows_go_on_across_batches_and_restarts(spark):
     assert collect(spark.read.parquet(out), "kind", "first_seq", "fire_seq", "size") == [
         ("sliding", 1, 2, 2), ("sliding", 1, 4, 4), ("sliding", 2, 6, 5), ("sliding", 4, 8, 5), ("sliding", 6, 10, 5),
         ("tumbling", 1, 5, 5), ("tumbling", 6, 10, 5)]
+
+
+def test_repaired_readings_are_added_once(spark):
+    values = ["a,1,2", "a;5;7", "b, 6 ,8\r", "b,x,9", "c,7", None, "c,8,1.5"]  # made up: damaged lines
+    rows = [(0, i, v) for i, v in enumerate(values)]
+    job = SS.SensorIngest(fresh("table"), fresh("quarantine"))
+    job.process(spark.createDataFrame(rows, "kafka_partition int, kafka_offset bigint, value string"), 0)
+    for _ in range(2):
+        job.repair(spark)
+    assert collect(job.sensor_table(spark), "kafka_offset", "id", "ts", "vc") == [(0, "a", 1, 2), (1, "a", 5, 7), (2, "b", 6, 8)]
+    job.process(spark.createDataFrame([(0, 9, "d;4;4")], "kafka_partition int, kafka_offset bigint, value string"), 1)
+    job.repair(spark)
+    assert collect(job.sensor_table(spark), "kafka_offset") == [(0,), (1,), (2,), (9,)]
+    assert collect(job.reread(spark).where("status <> 'repaired'"), "kafka_offset", "status", "id") == [
+        (3, "time", None), (4, "fields", None), (6, "level", None)]
