@@ -11,9 +11,10 @@ bounded per-bucket summaries and finish each bucket in one Arrow function call
 from __future__ import annotations
 
 import heapq
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -230,18 +231,18 @@ def running_histogram(df: DataFrame, key: str = "id", order: str = "seq", value:
     has been seen (null values add nothing).  Returns ``seq, id, histogram``.
 
     Per-bucket counts are computed in the JVM; a pandas pass per key turns them
-    into the counts carried into each bucket, and a pandas pass per bucket emits
-    each row's map as sorted key and count arrays, joined into a map in the JVM.
+    into the counts carried into each bucket.  These stand before the bucket's first row
+    as one more row.  A bucket's maps take far more room than its rows, so they leave in
+    blocks (:data:`HISTOGRAM_BLOCK_CELLS`) and are never held together.
     """
     base = df.select(order, key, value)
     b, plan = _bucket_rows(base, key, order, rows_per_bucket)
     key_type = dict(base.dtypes)[key]
     order_type = dict(base.dtypes)[order]
+    # Empty arrays, as null ones take Spark far longer to hand to Python.
+    rows = b.withColumns({"_row": F.lit(True), "_ck": F.array().cast("array<int>"), "_cv": F.array().cast("array<bigint>")})
 
-    if plan.hot_keys == 0:
-        rows = (b.withColumn("_ck", F.array().cast("array<int>"))
-                .withColumn("_cv", F.array().cast("array<bigint>")))
-    else:
+    if plan.hot_keys != 0:
         # Null values are kept as their own group so that every bucket gets a carry row.
         counts = b.groupBy(key, _BUCKET, value).count()
 
@@ -262,20 +263,20 @@ def running_histogram(df: DataFrame, key: str = "id", order: str = "seq", value:
 
         carried = counts.groupBy(key).applyInPandas(
             carry, f"{key} {key_type}, {_BUCKET} bigint, _ck array<int>, _cv array<bigint>")
-        rows = b.join(carried, [key, _BUCKET], "left")
+        rows = rows.unionByName(carried.withColumn("_row", F.lit(False)), allowMissingColumns=True)
 
-    def finish(table):
-        return _histogram_block_maps(table, key, order, value)
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _histogram_blocks(pa.Table.from_batches(batches), key, order, value)
 
     return rows.groupBy(key, _BUCKET).applyInArrow(
         finish, f"{order} {order_type}, {key} {key_type}, histogram map<int,bigint>")
 
 
 #: Most cells (rows times distinct values) of one cumulative-count block.
-HISTOGRAM_BLOCK_CELLS = 1 << 22
+HISTOGRAM_BLOCK_CELLS = 1 << 19
 
 
-def _histogram_block_maps(table, key: str, order: str, value: str):
+def _histogram_blocks(table: pa.Table, key: str, order: str, value: str) -> Iterator[pa.RecordBatch]:
     """Running histograms of one (key, bucket) group, vectorized.
 
     Rows are taken in ``order`` in blocks; a block's histograms are the counts
@@ -283,34 +284,28 @@ def _histogram_block_maps(table, key: str, order: str, value: str):
     distinct values, and each row's map is the non-zero cells of its row, built
     straight into an Arrow map column."""
     import numpy as np
-    import pyarrow as pa
     import pyarrow.compute as pc
 
-    table = table.take(pc.sort_indices(table, [(order, "ascending")]))
-    vals = table[value].to_numpy(zero_copy_only=False)
-    present = ~pd.isna(vals)
-    ints = np.where(present, np.nan_to_num(vals.astype("float64")), 0).astype("int64")
-    ck = table["_ck"][0].as_py() if table.num_rows else None
-    cv = table["_cv"][0].as_py() if table.num_rows else None
-    ck = np.asarray(ck or [], dtype="int64")
-    cv = np.asarray(cv or [], dtype="int64")
+    carried = table.filter(pc.invert(table["_row"])).select(["_ck", "_cv"]).to_pylist()
+    table = table.filter(table["_row"]).select([order, key, value])
+    table = table.take(pc.sort_indices(table, [(order, "ascending")])).combine_chunks()
+    present = pc.is_valid(table[value]).to_numpy()
+    ints = pc.fill_null(table[value].cast(pa.int64()), 0).to_numpy()
+    ck, cv = (np.asarray(carried[0][c] if carried else [], dtype="int64") for c in ("_ck", "_cv"))
     levels = np.union1d(ck, ints[present])
     running_counts = np.zeros(len(levels), dtype="int64")
     running_counts[np.searchsorted(levels, ck)] = cv
     col = np.searchsorted(levels, ints)
     block = max(1, HISTOGRAM_BLOCK_CELLS // max(1, len(levels)))
-    maps = []
     for start in range(0, table.num_rows, block):
-        stop = min(start + block, table.num_rows)
-        rows = stop - start
-        onehot = np.zeros((rows, len(levels)), dtype="int64")
-        hit = present[start:stop]
-        onehot[np.nonzero(hit)[0], col[start:stop][hit]] = 1
-        counts = running_counts + np.cumsum(onehot, axis=0)
-        running_counts = counts[-1] if rows else running_counts
+        rows = table.slice(start, block)
+        hit = np.flatnonzero(present[start:start + block])
+        counts = np.zeros((rows.num_rows, len(levels)), dtype="int64")
+        counts[hit, col[start:start + block][hit]] = 1
+        counts[0] += running_counts
+        np.cumsum(counts, axis=0, out=counts)
+        running_counts = counts[-1].copy()
         r, c = np.nonzero(counts)
-        offsets = np.concatenate([[0], np.cumsum(np.bincount(r, minlength=rows))]).astype("int32")
-        maps.append(pa.MapArray.from_arrays(pa.array(offsets), pa.array(levels[c].astype("int32")),
-                                            pa.array(counts[r, c])))
-    histogram = pa.chunked_array(maps, type=pa.map_(pa.int32(), pa.int64()))
-    return pa.table({order: table[order], key: table[key], "histogram": histogram})
+        offsets = np.concatenate([[0], np.cumsum(np.bincount(r, minlength=rows.num_rows))]).astype("int32")
+        maps = pa.MapArray.from_arrays(pa.array(offsets), pa.array(levels[c].astype("int32")), pa.array(counts[r, c]))
+        yield pa.record_batch([rows[order].combine_chunks(), rows[key].combine_chunks(), maps], [order, key, "histogram"])

@@ -5,6 +5,7 @@ into many buckets so that carried values cross bucket boundaries."""
 import datetime as dt
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -185,3 +186,15 @@ def test_distant_order_values_leave_no_crowded_bucket(spark, monkeypatch, keys,
         total += i % 7
         want.append((i, total))
     assert collect(got, "seq", "total") == want
+
+
+def test_histograms_leave_in_blocks():
+    """A sensor's maps are never held together: with 1,000 levels, 20,000 of them take 200 MB."""
+    n, levels = 20_000, 1_000
+    table = pa.table({"seq": range(n), "id": ["s1"] * n, "vc": pa.array([i % levels for i in range(n)], pa.int32()),
+                      "_row": [True] * n, "_ck": pa.array([[]] * n, pa.list_(pa.int32())), "_cv": pa.array([[]] * n, pa.list_(pa.int64()))})
+    seen, last = 0, None
+    for batch in R._histogram_blocks(table, "id", "seq", "vc"):
+        assert batch["histogram"].nbytes < 10 << 20
+        seen, last = seen + batch.num_rows, batch["histogram"][-1].as_py()
+    assert seen == n and last == [(level, n // levels) for level in range(levels)]
