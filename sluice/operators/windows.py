@@ -36,11 +36,44 @@ def proc_window(time: str, size_s: float, slide_s: float | None = None) -> Colum
 def window_counts(df: DataFrame, size_s: float = 5, slide_s: float | None = None, key: str = "id",
                   time: str = "proc_time") -> DataFrame:
     """Rows per key and processing-time window: ``id, window_start, window_end, cnt``."""
+    if slide_s is not None and slide_s < size_s and _micros(size_s) % _micros(slide_s) == 0:
+        return _sliding_counts(df, _micros(size_s), _micros(slide_s), key, time)
     return (df.groupBy(key, proc_window(time, size_s, slide_s).alias("w"))
             .agg(F.count(F.lit(1)).alias("cnt"))
             .select(key, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cnt"))
 
 
+def _micros(seconds: float) -> int:
+    return round(seconds * 1_000_000)
+
+
+#: Windows' lengths in one span of time that :func:`_sliding_counts` counts in one task.
+SPAN_WINDOWS = 64
+
+
+def _sliding_counts(df: DataFrame, size: int, slide: int, key: str, time: str) -> DataFrame:
+    """Rows per key and sliding window, with ``size`` a multiple of ``slide`` (microseconds).
+
+    A row lies in ``size / slide`` windows.  Rows are counted per slide, the counts are dealt
+    out by key and span of time, and are added up to windows only there.  So a row's count is
+    not shuffled once per window it lies in; only counts beside a span's edge, whose windows
+    begin in two spans, are sent to both."""
+    span, start, last = size * SPAN_WINDOWS, F.col("_start"), F.col("_last")
+    first = last - F.lit(size - slide)
+
+    def steps(a: Column, b: Column, step: int) -> Column:
+        return F.explode(F.sequence(a, b, F.lit(step).cast("bigint")))
+
+    per_slide = (df.where(F.col(time).isNotNull())
+                 .groupBy(key, aligned_start(F.unix_micros(F.col(time)), slide).alias("_last")).agg(F.count(F.lit(1)).alias("_n")))
+    dealt = per_slide.select("*", steps(aligned_start(first, span), aligned_start(last, span), span).alias("_span"))
+    windows = (dealt.repartition(key, "_span").select(key, "_span", "_n", steps(first, last, slide).alias("_start"))
+               .where(aligned_start(start, span) == F.col("_span")))
+    return (windows.groupBy(key, "_span", "_start").agg(F.sum("_n").alias("cnt"))
+            .select(key, F.timestamp_micros(start).alias("window_start"),
+                    F.timestamp_micros(start + F.lit(size)).alias("window_end"), "cnt"))
+
+
 def window_reduce(df: DataFrame, size_s: float = 5, key: str = "id", time: str = "proc_time",
                   fields: Sequence[str] = ("ts", "vc")) -> DataFrame:
     """64-bit sums of ``fields`` per key and tumbling window (null when no value)."""

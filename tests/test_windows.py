@@ -97,3 +97,21 @@ def test_format_top_n_report(spark):
     top = spark.createDataFrame([(10, 2, 1, 2), (10, 1, 3, 3)], "window_end bigint, rank int, vc int, cnt bigint")
     got = collect(W.format_top_n_report(top))
     assert got == [(10, "window end 10\nNo.1 vc=3 count=3\nNo.2 vc=1 count=2")]
+
+
+def test_sliding_counts_at_the_edges_of_spans(spark):
+    """Each row counts in all windows it lies in, also where these begin in two spans of time."""
+    edge = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=10 * W.SPAN_WINDOWS)
+    times = [edge + dt.timedelta(seconds=s) for s in (-9, -2, -0.000001, 0, 0, 1.5, 7)]
+    rows = [("s1", t) for t in times] + [(None, edge), ("s2", None)]
+    df = spark.createDataFrame(rows, "id string, proc_time timestamp")
+    plain = df.groupBy("id", F.window("proc_time", "10 seconds", "2 seconds").alias("w")).count()
+    assert collect(W.window_counts(df, 10, 2)) == collect(plain.select("id", "w.start", "w.end", "count"))
+
+
+def test_sliding_counts_are_not_shuffled_once_per_window(spark):
+    """The windows of a row are made after the last shuffle."""
+    df = spark.createDataFrame([("s1", at(0))], "id string, proc_time timestamp")
+    plan = W.window_counts(df, 10, 2)._jdf.queryExecution().executedPlan().toString()
+    windows = next(i for i, line in enumerate(plan.splitlines()) if "Generate" in line)
+    assert not any("Exchange" in line for line in plan.splitlines()[:windows])
