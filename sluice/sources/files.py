@@ -7,12 +7,15 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.format import sensor_line
 from ..operators.scan import running, sum_of
+from ..session import default_parallelism
 
 
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,6 +58,21 @@ def _open_root(root: str):
     return pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
 
 
+def _blocks(filesystem, path: str) -> Iterator[bytes]:
+    """The content of a file in pieces of whole lines, of about 4 MB or one line."""
+    with filesystem.open_input_stream(path) as stream:
+        rest = []
+        while block := stream.read(1 << 22):
+            end = block.rfind(b"\n") + 1
+            if end:
+                yield b"".join([*rest, block[:end]])
+                rest = []
+            if end < len(block):
+                rest.append(block[end:])
+        if rest:
+            yield b"".join(rest)
+
+
 class RollingFileSink:
     """Lines in ``root/<bucket>/`` folders of part files named
     ``<prefix>-<batch>-<n><suffix>``; a new part file begins once one has ``max_bytes``.
@@ -64,6 +82,9 @@ class RollingFileSink:
     Tasks write through ``pyarrow.fs``.  A batch becomes visible to :meth:`read` with its
     ``_committed-<batch>`` marker, written after all its files.
 
+    There can be very many small files, so tasks list the folders and read the files, and
+    no list of them passes through the driver.
+
     :meth:`compact` joins small part files into large ones.  Which files of a bucket count
     from then on is said by a manifest, a single small file with a number of its own, and
     the manifest with the largest number holds.  Before it is complete, readers see
@@ -85,7 +106,7 @@ class RollingFileSink:
 
         def write(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             filesystem, base = _open_root(root)
-            path, stream, count = None, None, 0
+            path, stream, count, folders = None, None, 0, set()
             for pdf in chunks:
                 new = (pdf["bucket"] + "/" + pdf["name"]).to_numpy()
                 starts = [0, *[i for i in range(1, len(new)) if new[i] != new[i - 1]], len(new)]
@@ -94,7 +115,10 @@ class RollingFileSink:
                         if stream is not None:
                             stream.close()
                         path = new[a]
-                        filesystem.create_dir(f"{base}/{path.rsplit('/', 1)[0]}", recursive=True)
+                        folder = path.rsplit("/", 1)[0]
+                        if folder not in folders:
+                            filesystem.create_dir(f"{base}/{folder}", recursive=True)
+                            folders.add(folder)
                         stream, count = filesystem.open_output_stream(f"{base}/{path}"), count + 1
                     stream.write("".join(line + "\n" for line in pdf["line"].iloc[a:b]).encode("utf-8"))
             if stream is not None:
@@ -145,42 +169,76 @@ class RollingFileSink:
                 return folders, committed, number, {bucket: (source, int(last)) for bucket, source, last in parts}
         return folders, committed, 0, {}
 
-    def _marked(self, spark: SparkSession, files: DataFrame, path: str, committed: list[int], compacted: dict) -> DataFrame:
-        """``files`` with the bucket, batch (none for compacted files), number and whether it
-        ``counts`` of the file that the column ``path`` names."""
-        said = spark.createDataFrame([(b, s, last) for b, (s, last) in compacted.items()], "bucket string, _said string, _last bigint")
-        parts = F.split(path, "/")
-        named = files.withColumn("bucket", F.element_at(parts, -2)).withColumn("name", F.element_at(parts, -1))
-        inner = F.split(F.expr(f"substring(name, {len(self.prefix) + 2}, length(name) - {len(self.prefix) + 1 + len(self.suffix)})"), "-")
+    def _files(self, spark: SparkSession, folders: list[str], committed: list[int], compacted: dict) -> DataFrame:
+        """All part files: ``bucket, name, length``, the ``batch`` (none for compacted files) and
+        ``number`` in the name, and whether the file ``counts``."""
+        root, prefix, suffix = self.root, f"{self.prefix}-", self.suffix
+
+        def listed(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            from pyarrow import fs as pafs
+
+            filesystem, base = _open_root(root)
+            for pdf in chunks:
+                for folder in pdf["bucket"]:
+                    found = [(folder, i.base_name, i.size) for i in filesystem.get_file_info(pafs.FileSelector(f"{base}/{folder}"))
+                             if i.type == pafs.FileType.File and i.base_name.startswith(prefix) and i.base_name.endswith(suffix)]
+                    yield pd.DataFrame(found, columns=["bucket", "name", "length"])
+
+        said = [(folder, *compacted.get(folder, (None, -1))) for folder in folders]
+        said = spark.createDataFrame(said, "bucket string, _said string, _last bigint")
+        tasks = spark.createDataFrame([(folder,) for folder in folders], "bucket string").repartition(len(folders))
+        named = tasks.mapInPandas(listed, "bucket string, name string, length bigint")
+        inner = F.split(F.expr(f"substring(name, {len(prefix) + 1}, length(name) - {len(prefix) + len(suffix)})"), "-")
         batch = inner[0].try_cast("bigint")
         counts = F.coalesce(inner[0] == F.col("_said"), F.lit(False)) | (
-            F.coalesce(batch.isin(committed), F.lit(False)) & (batch > F.coalesce("_last", F.lit(-1))))
-        return named.join(said, "bucket", "left").select(
-            "*", batch.alias("batch"), inner[1].cast("bigint").alias("number"), counts.alias("counts")).drop("_said", "_last")
+            F.coalesce(batch.isin(committed), F.lit(False)) & (batch > F.col("_last")))
+        return named.join(F.broadcast(said), "bucket").select(
+            "bucket", "name", "length", batch.alias("batch"), inner[1].cast("bigint").alias("number"), counts.alias("counts"))
+
+    def _counting(self, spark: SparkSession) -> DataFrame | None:
+        """``bucket, name`` of the files that count, dealt to many tasks; None while there are none."""
+        folders, committed, _, compacted = self._listing()
+        if not committed or not folders:
+            return None
+        tasks = self.tasks or [max(4 * default_parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))]
+        return self._files(spark, folders, committed, compacted).where("counts").select("bucket", "name").repartition(*tasks, "bucket", "name")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Lines of committed batches: ``bucket`` (folder name) and ``line``."""
-        return self._lines(spark).select("bucket", "line")
+        files, root = self._counting(spark), self.root
+        if files is None:
+            return spark.createDataFrame([], "bucket string, line string")
 
-    def _lines(self, spark: SparkSession) -> DataFrame:
-        folders, committed, _, compacted = self._listing()
-        if not committed or not folders:
-            return spark.createDataFrame([], "bucket string, line string, name string")
-        lines = (spark.read.option("pathGlobFilter", f"{self.prefix}-*{self.suffix}").option("lineSep", "\n")
-                 .text([f"{self.root}/{folder}" for folder in folders]).select(F.col("value").alias("line"), "_metadata.file_path"))
-        return self._marked(spark, lines, "file_path", committed, compacted).where("counts").select("bucket", "line", "name")
+        def lines(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            filesystem, base = _open_root(root)
 
-    def _files(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        """Path and length of all part files, listed without reading them."""
-        return (spark.read.format("binaryFile").option("pathGlobFilter", f"{self.prefix}-*{self.suffix}")
-                .load([f"{self.root}/{folder}" for folder in folders]).select("path", "length"))
+            def batch(buckets: list[str], texts: list[bytes]) -> pa.RecordBatch:
+                split = pc.split_pattern(pa.array(texts, pa.string()), "\n")
+                return pa.record_batch([pa.array(buckets, pa.string()).take(pc.list_parent_indices(split)), split.flatten()],
+                                       ["bucket", "line"])
+
+            buckets, texts, size = [], [], 0
+            for chunk in chunks:
+                for bucket, name in zip(chunk["bucket"].to_pylist(), chunk["name"].to_pylist()):
+                    for block in _blocks(filesystem, f"{base}/{bucket}/{name}"):
+                        buckets.append(bucket)
+                        texts.append(block.removesuffix(b"\n"))
+                        size += len(block)
+                        if size >= 1 << 22:
+                            yield batch(buckets, texts)
+                            buckets, texts, size = [], [], 0
+            if texts:
+                yield batch(buckets, texts)
+
+        return files.mapInArrow(lines, "bucket string, line string")
 
     def replaced(self, spark: SparkSession) -> DataFrame:
         """Paths of part files that larger ones have replaced, or that a crash left over."""
         folders, committed, _, compacted = self._listing()
         if not folders:
             return spark.createDataFrame([], "path string")
-        return self._marked(spark, self._files(spark, folders), "path", committed, compacted).where("NOT counts").select("path")
+        files = self._files(spark, folders, committed, compacted).where("NOT counts")
+        return files.select(F.concat_ws("/", F.lit(self.root), "bucket", "name").alias("path"))
 
     def compact(self, spark: SparkSession, target_bytes: int = 128 << 20) -> None:
         """Join the part files of each bucket into files of ``target_bytes`` or somewhat more,
@@ -192,7 +250,7 @@ class RollingFileSink:
         if not committed or not folders:
             return
         root, source = self.root, f"c{uuid.uuid4().hex[:12]}"
-        files = self._marked(spark, self._files(spark, folders), "path", committed, compacted).where("counts")
+        files = self._files(spark, folders, committed, compacted).where("counts")
         fresh = files.where(F.col("batch").isNotNull()).select("bucket").distinct()
         age = F.coalesce("batch", F.lit(-1).cast("bigint"))
         files = files.join(fresh, "bucket", "left_semi").withColumn("age", age).select("bucket", "name", "length", "age", "number")
@@ -226,6 +284,20 @@ class RollingFileSink:
 
     def sizes(self, spark: SparkSession) -> DataFrame:
         """``bucket, lines, bytes, files`` of every folder, measured on the files that count."""
-        return self._lines(spark).groupBy("bucket").agg(
-            F.count("*").alias("lines"), F.sum(F.octet_length("line") + 1).cast("bigint").alias("bytes"),
-            F.countDistinct("name").alias("files"))
+        files, root = self._counting(spark), self.root
+        if files is None:
+            return spark.createDataFrame([], "bucket string, lines bigint, bytes bigint, files bigint")
+
+        def measured(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            filesystem, base = _open_root(root)
+            for pdf in chunks:
+                rows = []
+                for bucket, name in zip(pdf["bucket"], pdf["name"]):
+                    lines = size = 0
+                    for block in _blocks(filesystem, f"{base}/{bucket}/{name}"):
+                        lines, size = lines + block.count(b"\n"), size + len(block)
+                    rows.append((bucket, lines, size))
+                yield pd.DataFrame(rows, columns=["bucket", "lines", "bytes"])
+
+        return files.mapInPandas(measured, "bucket string, lines bigint, bytes bigint").groupBy("bucket").agg(
+            F.sum("lines").alias("lines"), F.sum("bytes").alias("bytes"), F.count("*").alias("files"))

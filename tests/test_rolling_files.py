@@ -92,3 +92,11 @@ def test_a_crash_at_any_step_loses_and_doubles_nothing(spark, sink, monkeypatch)
 def test_an_empty_sink_compacts_to_nothing(spark, sink):
     sink.compact(spark)
     assert sink.read(spark).count() == sink.replaced(spark).count() == 0
+
+
+def test_lines_longer_than_a_block_and_empty_ones(spark, sink):
+    rows = [(0, "h1", ""), (1, "h1", "ü" * (5 << 20)), (2, "h1", ""), (3, "h1", "x\ty")]
+    sink.write_batch(spark.createDataFrame(rows, "seq long, bucket string, line string"), 0)
+    sink.compact(spark)
+    assert lines(spark, sink) == Counter(row[1:] for row in rows)
+    assert sizes(spark, sink) == {"h1": (4, sum(len(line.encode()) + 1 for *_, line in rows), 1)}
