@@ -100,3 +100,11 @@ def test_lines_longer_than_a_block_and_empty_ones(spark, sink):
     sink.compact(spark)
     assert lines(spark, sink) == Counter(row[1:] for row in rows)
     assert sizes(spark, sink) == {"h1": (4, sum(len(line.encode()) + 1 for *_, line in rows), 1)}
+
+
+def test_tasks_list_and_read_the_part_files(spark, sink):
+    """Spark's own readers list every file on the driver and open few of them in a task."""
+    want = Counter(write(spark, sink, 0))
+    read = sink.read(spark)
+    assert read.inputFiles() == [] and Counter(map(tuple, read.collect())) == want
+    assert sink.sizes(spark).inputFiles() == [] and sink.replaced(spark).inputFiles() == []
