@@ -17,6 +17,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import empty_table
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -42,7 +44,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
     """All rows written by batches (those before ``before`` when given); empty when none yet."""
     if not _exists(spark, path):
-        return spark.createDataFrame([], schema + f", {BATCH_COLUMN} bigint")
+        return empty_table(spark, schema + f", {BATCH_COLUMN} bigint")
     df = spark.read.schema(schema + f", {BATCH_COLUMN} bigint").parquet(path)
     if before is not None:
         df = df.where(F.col(BATCH_COLUMN) < F.lit(int(before)))
@@ -101,7 +103,7 @@ class CarriedTable:
         if the schema is known, else None."""
         if batch_id > 0:
             return self._read(spark, batch_id - 1).drop(BATCH_COLUMN)
-        return spark.createDataFrame([], self.schema) if self.schema else None
+        return empty_table(spark, self.schema) if self.schema else None
 
     def values_before(self, spark: SparkSession, batch_id: int) -> tuple:
         """The values of a table of one row; missing ones before the first batch."""

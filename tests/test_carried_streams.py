@@ -212,3 +212,11 @@ def test_carried_tables_keep_the_newest_rows_and_few_folders(spark, tmp_path):
         assert dict(map(tuple, table.before(spark, batch + 1).collect())) == want
     assert table.last_batch(spark) == 10 and len(os.listdir(f"{tmp_path}/t")) <= 8
     assert table.before(spark, 0) is None
+
+
+def test_the_first_batch_finds_an_empty_table_that_needs_no_python(spark, tmp_path):
+    job = RunningWords(f"{tmp_path}/out", f"{tmp_path}/work")
+    for table in (job.totals.before(spark, 0), job.results(spark)):
+        assert table.collect() == []
+        assert "ExistingRDD" not in table._jdf.queryExecution().toString()
+    assert job.results(spark).dtypes == [("line_id", "bigint"), ("pos", "int"), ("word", "string"), ("n", "bigint")]
