@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -24,7 +24,7 @@ from ..functions.parsing import parse_sensor_value, repair_sensor_value
 from ..operators import joins as J
 from ..operators import windows as W
 from ..operators.scan import count_of, max_of, running
-from .batches import CarriedTable, read_batches, write_batch
+from .batches import CarriedTable, holding, read_batches, write_batch
 
 
 def _start(writer, checkpoint: str, available_now: bool, interval: str | None) -> StreamingQuery:
@@ -189,6 +189,17 @@ SENSOR_TABLE_SCHEMA = "kafka_partition int, kafka_offset bigint, id string, ts b
 QUARANTINE_SCHEMA = "kafka_partition int, kafka_offset bigint, raw_value string"
 #: The batch that repaired readings are written as; the batches of streams count from 0.
 REPAIRED_BATCH = -1
+#: Readings of one folder above which several tasks write them.
+ROWS_PER_FILE = 1 << 18
+#: In a batch with more hours than this, those with few readings share a folder.
+MANY_HOURS = 256
+FEW_READINGS = 1000
+
+
+def event_hour(ts: str) -> Column:
+    """The start of the hour of an event time in seconds."""
+    return F.col(ts) - F.pmod(F.col(ts), F.lit(3600))
+
 
 class SensorIngest:
     """Consume sensor topic records: drop records already read, parse the lines,
@@ -201,15 +212,27 @@ class SensorIngest:
     no record is lost in whatever order a topic is read; for long topics set
     ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider, which keeps
     that state on disk.  Each batch writes its own partition of the sensor and quarantine
-    tables, replaced on replay."""
+    tables, replaced on replay.
+
+    Nearly every reading from a wrong clock has an hour of its own.  If a batch has very many
+    hours, those with few readings share the folder of the null hour, so that the number of
+    folders does not grow with the faults; :meth:`sensor_table` gives them their hours."""
 
     def __init__(self, table: str, quarantine: str):
         self.table, self.quarantine = table, quarantine
 
     def _add(self, readings: DataFrame, batch_id: int) -> None:
-        hour = (F.col("ts") - F.pmod(F.col("ts"), F.lit(3600))).alias("hour")
-        write_batch(readings.select("kafka_partition", "kafka_offset", "id", "ts", "vc", hour), self.table, batch_id,
-                    partition_by=("hour",))
+        """Each folder's readings go to one task, or to several if they are very many."""
+        rows = readings.select("kafka_partition", "kafka_offset", "id", "ts", "vc", event_hour("ts").alias("_hour"))
+        with holding() as hold:
+            hours = hold(rows.groupBy("_hour").agg(F.count(F.lit(1)).alias("_n")))
+            few, (found, rest) = F.col("_n") < FEW_READINGS, hours.agg(
+                F.count(F.lit(1)), F.sum(F.when(F.col("_n") < FEW_READINGS, F.col("_n")))).first()
+            own = hours.where(~few | F.lit(found <= MANY_HOURS)).withColumn("hour", F.col("_hour"))
+            count = F.coalesce("_n", F.lit(rest or 0))
+            file = F.pmod(F.xxhash64("kafka_partition", "kafka_offset"), F.ceil(count / ROWS_PER_FILE))
+            dealt = rows.join(F.broadcast(own), "_hour", "left").repartition("hour", file).drop("_hour", "_n")
+            write_batch(dealt, self.table, batch_id, partition_by=("hour",))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = batch.select("kafka_partition", "kafka_offset", "value",
@@ -227,7 +250,10 @@ class SensorIngest:
         return _start(records.writeStream.foreachBatch(self.process), checkpoint, available_now, interval)
 
     def sensor_table(self, spark: SparkSession) -> DataFrame:
-        return read_batches(spark, self.table, SENSOR_TABLE_SCHEMA + ", hour bigint").drop("batch_id")
+        """All readings with their event hours; a filter on ``hour`` reads only the folder of
+        that hour and the shared one."""
+        rows = read_batches(spark, self.table, SENSOR_TABLE_SCHEMA + ", hour bigint").drop("batch_id")
+        return rows.where("hour IS NOT NULL").union(rows.where("hour IS NULL").withColumn("hour", event_hour("ts")))
 
     def quarantine_table(self, spark: SparkSession) -> DataFrame:
         return read_batches(spark, self.quarantine, QUARANTINE_SCHEMA).drop("batch_id")

@@ -5,6 +5,7 @@ runs to the end of the first phase (``availableNow``), stops, and restarts on
 the same checkpoint after the second phase arrives."""
 
 import datetime as dt
+import os
 import random
 import tempfile
 import time
@@ -458,3 +459,14 @@ def test_repaired_readings_are_added_once(spark):
     assert collect(job.sensor_table(spark), "kafka_offset") == [(0,), (1,), (2,), (9,)]
     assert collect(job.reread(spark).where("status <> 'repaired'"), "kafka_offset", "status", "id") == [
         (3, "time", None), (4, "fields", None), (6, "level", None)]
+
+
+def test_hours_of_wrong_clocks_share_a_folder(spark):
+    """Made up: 300 readings whose clocks are wrong, each in an hour of its own, and one busy hour."""
+    values = [f"a,{i},1" for i in range(1200)] + [f"b,{-i * 3600 - 1},2" for i in range(300)]
+    job = SS.SensorIngest(fresh("table"), fresh("quarantine"))
+    job.process(spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "kafka_partition int, kafka_offset bigint, value string"), 0)
+    table = job.sensor_table(spark)
+    assert collect(table, "kafka_offset", "hour") == [(i, 0 if i < 1200 else -(i - 1199) * 3600) for i in range(1500)]
+    assert collect(table.where("hour = -7200"), "id", "ts") == [("b", -3601)]
+    assert sorted(name for name in os.listdir(job.table) if name.startswith("hour=")) == ["hour=0", "hour=__HIVE_DEFAULT_PARTITION__"]
