@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from .scan import bucketize, first_of, last_of, max_of, running, scan, sum_of
+from .scan import _BUCKET, bucketize
 
 #: What is kept of a sensor's readings: enough to go on with every statistic.
 KEPT = ["first", "best", "ts_sum", "vc_sum", "vc_n", "last", "top"]
@@ -18,6 +18,16 @@ def _sum(a: str, b: str) -> Column:
     return F.coalesce(F.col(a) + F.col(b), F.col(a), F.col(b))
 
 
+def _best() -> Column:
+    """A reading's level with its place; of equal levels the first one is the largest."""
+    return F.when(F.col("vc").isNotNull(), F.struct("vc", (-F.col("seq")).alias("back"), "seq", "ts"))
+
+
+def _largest(lists: Column, k: int) -> Column:
+    """The ``k`` largest values in a list of lists, in descending order."""
+    return F.slice(F.sort_array(F.flatten(lists), asc=False), 1, k)
+
+
 def sensor_stats(readings: DataFrame, known: DataFrame | None = None, levels: DataFrame | None = None, k: int = 3,
                  limit: int = 10, ttl_seconds: int = 5, hold: Callable[[DataFrame], DataFrame] = DataFrame.cache,
                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -29,62 +39,73 @@ def sensor_stats(readings: DataFrame, known: DataFrame | None = None, levels: Da
     the sensors read (``id`` and :data:`KEPT`) and of their levels (``id, vc, n``); a later
     call takes those as ``known`` and ``levels`` and goes on from there.
 
-    What is kept joins the readings as one more row before a sensor's first.  A sensor with
-    very many readings is then split like in any other running scan.  ``hold`` caches tables
-    that are read more than once."""
-    vc, at = F.col("vc"), F.unix_micros("proc_time")
-    rows = readings.select(
-        "seq", "id", "ts", "vc", "proc_time", F.lit(True).alias("is_reading"), F.struct("ts").alias("first"),
-        F.when(vc.isNotNull(), F.struct("vc", (-F.col("seq")).alias("back"), "seq", "ts")).alias("best"),
-        F.col("ts").cast("bigint").alias("ts_sum"), vc.cast("bigint").alias("vc_sum"),
-        F.when(vc.isNotNull(), 1).cast("bigint").alias("vc_n"),
-        F.when(vc > limit, F.struct("vc", at.alias("at"))).alias("last"),
-        F.array().cast("array<int>").alias("top"), F.when(vc.isNotNull(), 1).cast("bigint").alias("n"),
-    )
-    counted = rows.select("seq", "id", "vc", "n", "is_reading")
+    A sensor with very many readings is split into buckets of them.  Counts per bucket and level
+    give each bucket's totals; with what is kept, those of the buckets before are where a
+    bucket's own running statistics go on.  ``hold`` caches tables that are read more than once."""
+    vc, part = F.col("vc"), ["id", _BUCKET]
+    rows, _ = bucketize(readings.select("seq", "id", "ts", "vc", F.unix_micros("proc_time").alias("at")), ["id"], "seq")
+
+    per_level = hold(rows.groupBy(*part, "vc").agg(
+        F.count(F.lit(1)).alias("n"), F.min("seq").alias("seq"), F.min_by("ts", "seq").alias("ts"),
+        F.sum("ts").alias("ts_sum"), F.max("seq").alias("last_seq"), F.max_by("at", "seq").alias("at")))
+    place = F.row_number().over(Window.partitionBy(*part).orderBy(F.desc("vc")))
+    largest = F.when((F.col("place") <= k) & vc.isNotNull(), F.array_repeat("vc", F.least("n", F.lit(k)).cast("int")))
+    totals = per_level.withColumn("place", place).groupBy(*part).agg(
+        F.struct(F.min(F.struct("seq", "ts"))["ts"].alias("ts")).alias("first"), F.max(_best()).alias("best"),
+        F.sum("ts_sum").alias("ts_sum"), F.sum(vc * F.col("n")).alias("vc_sum"), F.sum(F.when(vc.isNotNull(), F.col("n"))).alias("vc_n"),
+        F.max(F.when(vc > limit, F.struct("last_seq", F.struct("vc", "at").alias("v"))))["v"].alias("last"),
+        _largest(F.collect_list(largest), k).alias("top"))
+    counts = per_level.where(vc.isNotNull()).select(*part, "vc", "n")
     if known is not None:
-        start = readings.agg(F.min("seq") - 1).first()[0]
-        active = readings.select("id").distinct()
-        rows = rows.unionByName(known.join(active, "id", "left_semi").select(
-            "id", *KEPT, F.lit(start).cast("bigint").alias("seq"), F.lit(False).alias("is_reading")), allowMissingColumns=True)
-        counted = counted.unionByName(levels.join(readings.select("id", "vc").distinct(), ["id", "vc"], "left_semi").select(
-            "id", "vc", "n", F.lit(start).cast("bigint").alias("seq"), F.lit(False).alias("is_reading")))
-
-    spread, plan = bucketize(rows, ["id"], "seq")
-
-    def before(table: DataFrame, **aggs) -> DataFrame:
-        return hold(scan(table, plan, aggs, keys=["id"], order=["seq"], inclusive=False))
-
-    out = before(
-        spread, first0=first_of("first"), best0=max_of("best"), ts_sum0=sum_of("ts_sum"), vc_sum0=sum_of("vc_sum"),
-        vc_n0=sum_of("vc_n"), last0=last_of("last"),
-    )
+        earliest = F.lit(-(1 << 63)).cast("bigint").alias(_BUCKET)
+        active, read = totals.select("id").distinct(), counts.select("id", "vc").distinct()
+        totals = totals.unionByName(known.join(active, "id", "left_semi").select("id", earliest, *KEPT))
+        counts = counts.unionByName(levels.join(read, ["id", "vc"], "left_semi").select("id", earliest, "vc", "n"))
+    totals = hold(totals)
+
+    def merged(w: WindowSpec) -> list[Column]:
+        return [F.first("first").over(w).alias("first"), F.max("best").over(w).alias("best"),
+                *[F.sum(name).over(w).alias(name) for name in ("ts_sum", "vc_sum", "vc_n")],
+                F.last("last", ignorenulls=True).over(w).alias("last"), _largest(F.collect_list("top").over(w), k).alias("top")]
+
+    by_bucket = Window.partitionBy("id").orderBy(_BUCKET)
+    kept = totals.select("id", *merged(by_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).dropDuplicates(["id"])
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(*part, F.struct(*merged(earlier)).alias("was"))
+    seen = F.sum("n").over(Window.partitionBy("id", "vc").orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1))
+    seen = counts.select(*part, "vc", seen.alias("seen")).where("seen IS NOT NULL")
+
+    same = F.count("vc").over(Window.partitionBy(*part, "vc").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0))
+    out = rows.withColumn("same", same).join(seen, [*part, "vc"], "left")
+    w = Window.partitionBy(*part).orderBy("seq")
+    upto, before = w.rowsBetween(Window.unboundedPreceding, 0), w.rowsBetween(Window.unboundedPreceding, -1)
+    out = out.select(
+        "*", F.struct(F.first("ts").over(upto).alias("ts")).alias("first"), F.max(_best()).over(upto).alias("best"),
+        F.sum("ts").over(upto).alias("ts_sum"), F.sum("vc").over(upto).alias("vc_sum"),
+        F.nullif(F.count("vc").over(upto), F.lit(0)).alias("vc_n"),
+        F.last(F.when(vc > limit, F.struct("vc", "at")), ignorenulls=True).over(before).alias("last"),
+        vc.alias("down"), F.max("vc").over(before).alias("held"))
     # The largest levels so far: each place keeps the larger of what it holds and what comes,
     # and hands the smaller one down to the next place.
-    out = out.withColumn("place0", F.greatest("best0.vc", "best.vc")).withColumn("down", F.when(
-        F.col("is_reading"), F.when(F.col("best0").isNotNull() & vc.isNotNull(), F.least("best0.vc", "vc"))
-    ).otherwise(F.get("top", F.lit(1))))
-    for i in range(1, k):
-        out = before(out, held=max_of("down"))
+    for i in range(k):
         handed = F.when(F.col("held").isNotNull() & F.col("down").isNotNull(), F.least("held", "down"))
-        out = out.withColumn(f"place{i}", F.greatest("held", "down")).withColumn(
-            "down", F.when(F.col("is_reading"), handed).otherwise(F.get("top", F.lit(i + 1)))).drop("held")
-
-    out = out.where("is_reading").select(
-        "seq", "id", "vc", "proc_time", F.coalesce("first0", "first").alias("first"), F.greatest("best0", "best").alias("best"),
-        *[_sum(name, f"{name}0").alias(name) for name in ("ts_sum", "vc_sum", "vc_n")], F.coalesce("last", "last0").alias("last"),
-        F.array_compact(F.array(*[f"place{i}" for i in range(k)])).alias("top"), "last0",
-    )
-    kept = out.groupBy("id").agg(F.max_by(F.struct(*KEPT), "seq").alias("kept")).select("id", "kept.*")
-    counts = hold(running(counted, {"vc_cnt": sum_of("n")}, keys=["id", "vc"], order=["seq"]).where("is_reading").select(
-        "seq", "id", "vc", "vc_cnt"))
-    fresh = F.unix_micros("proc_time") < F.col("last0.at") + ttl_seconds * 1_000_000
-    stats = out.join(counts.select("seq", "vc_cnt"), "seq").select(
+        if i > 0:
+            out = out.withColumn("held", F.max("down").over(before))
+        out = out.withColumn(f"place{i}", F.greatest("held", "down")).withColumn("down", handed)
+
+    out = out.join(carried, part, "left")
+    top, last = F.array_compact(F.array(*[f"place{i}" for i in range(k)])), F.coalesce("last", "was.last")
+    out = out.select(
+        "seq", "id", "at", F.coalesce("was.first", "first").alias("first"), F.greatest("was.best", "best").alias("best"),
+        *[_sum(name, f"was.{name}").alias(name) for name in ("ts_sum", "vc_sum", "vc_n")],
+        F.when(vc.isNotNull(), F.col("same") + F.coalesce("seen", F.lit(0))).alias("vc_cnt"), last.alias("last"),
+        F.when(F.size("was.top") > 0, _largest(F.array("was.top", top), k)).otherwise(top).alias("top"))
+    fresh = F.col("at") < F.col("last.at") + ttl_seconds * 1_000_000
+    stats = out.select(
         "seq", "id", F.col("first.ts").alias("first_ts"), F.col("best.vc").alias("vc_max"), F.col("best.seq").alias("max_seq"),
         F.col("best.ts").alias("max_ts"), "ts_sum", "vc_sum", (F.col("vc_sum") / F.col("vc_n")).alias("vc_avg"), "vc_cnt", "top",
-        F.when(fresh, F.col("last0.vc")).alias("stored"),
-    )
-    return stats, kept, counts.where("vc IS NOT NULL").groupBy("id", "vc").agg(F.max("vc_cnt").alias("n"))
+        F.when(fresh, F.col("last.vc")).alias("stored"))
+    return stats, kept, counts.groupBy("id", "vc").agg(F.sum("n").alias("n"))
 
 
 #: The same statistics over the table ``readings`` as DuckDB SQL.

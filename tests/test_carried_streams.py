@@ -220,3 +220,15 @@ def test_the_first_batch_finds_an_empty_table_that_needs_no_python(spark, tmp_pa
         assert table.collect() == []
         assert "ExistingRDD" not in table._jdf.queryExecution().toString()
     assert job.results(spark).dtypes == [("line_id", "bigint"), ("pos", "int"), ("word", "string"), ("n", "bigint")]
+
+
+def test_sensor_stats_hold_totals_and_not_readings(spark):
+    rows = [(i, "hot", i, i % 7, START + dt.timedelta(seconds=i)) for i in range(5000)]
+    held = []
+
+    def hold(table):
+        held.append(table)
+        return table
+
+    assert sensor_stats(spark.createDataFrame(rows, SCHEMA), hold=hold)[0].count() == len(rows)
+    assert max(table.count() for table in held) < 200
