@@ -470,3 +470,13 @@ def test_hours_of_wrong_clocks_share_a_folder(spark):
     assert collect(table, "kafka_offset", "hour") == [(i, 0 if i < 1200 else -(i - 1199) * 3600) for i in range(1500)]
     assert collect(table.where("hour = -7200"), "id", "ts") == [("b", -3601)]
     assert sorted(name for name in os.listdir(job.table) if name.startswith("hour=")) == ["hour=0", "hour=__HIVE_DEFAULT_PARTITION__"]
+
+
+def test_repaired_readings_of_wrong_clocks_share_a_folder(spark):
+    """Made up: 300 damaged lines, each in an hour of its own."""
+    rows = [(0, i, f"a;{i * 3600};2") for i in range(300)]
+    job = SS.SensorIngest(fresh("table"), fresh("quarantine"))
+    job.process(spark.createDataFrame(rows, "kafka_partition int, kafka_offset bigint, value string"), 0)
+    job.repair(spark)
+    assert collect(job.sensor_table(spark), "kafka_offset", "hour") == [(i, i * 3600) for i in range(300)]
+    assert [name for name in os.listdir(job.table) if name.startswith("hour=")] == ["hour=__HIVE_DEFAULT_PARTITION__"]
