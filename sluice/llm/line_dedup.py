@@ -20,23 +20,22 @@ each of 24 equal ranges, so their number of keys doesn't grow with their length.
 with as many edits as allowed, all far apart, miss each other about once in 10^9; fewer or
 closer edits make that rarer still.
 
-The smallest line that a hash reaches names a group; the lines of a group are compared by a
-banded bit-parallel edit distance.  Equal lines are one line there, so a line that stands in
+The smallest line that a hash reaches names a group; the lines of a group are compared by an
+edit distance that stops at the edits allowed.  Equal lines are one line there, so a line that stands in
 a third of all documents costs no more than any other.  Groups of over ``most_bytes`` are cut
 into blocks, and each pair of blocks is compared in a task of its own."""
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .common import fresh_names, text_of, written
-from .shingles import _powers, mixed, run_hashes
+from .shingles import _powers, common_prefix, mixed, run_hashes
 
 EDITS = 2
 #: So many words allow one of them to be edited.
@@ -47,6 +46,9 @@ SHINGLE = 5
 RANGES = 24
 #: Lines whose keys a task remembers having sent, so that common lines are sent once.
 REMEMBERED = 500_000
+#: Keys are dealt to tasks by their first bits, and about so many are sorted at once.
+KEY_BITS = 12
+MANY_KEYS = 1 << 20
 #: Lines of small groups that are prepared together.
 TOGETHER = 1000
 #: Lines of groups of up to so many are paired all at once.
@@ -80,11 +82,15 @@ class Lines:
         breaks = np.flatnonzero(data == 10)
         starts, ends = np.concatenate([[0], breaks + 1]), np.concatenate([breaks, [len(data)]])
         # Characters from these on take one more byte of UTF-8 each.
-        more = np.concatenate([[0], np.cumsum(np.searchsorted([0x80, 0x800, 0x10000], data, "right"))]) if data.size and data.max() > 127 else None
+        more = None
+        if data.size and data.max() > 127:
+            more = np.zeros(len(data) + 1, np.int64)
+            np.cumsum((data > 0x7F).view(np.uint8) + (data > 0x7FF) + (data > 0xFFFF), out=more[1:])
         sizes = ends - starts if more is None else ends - starts + more[ends] - more[starts]
         if least == 1:  # any line that is not blank
-            solid = np.concatenate([[0], np.cumsum((data < 9) | (data > 13) & (data != 32))])
-            sizes = np.where(solid[ends] > solid[starts], sizes, 0)
+            solid = np.zeros(len(data) + 1, bool)  # a line break isn't solid, so each line may include its own
+            solid[:-1] = (data < 9) | (data > 13) & (data != 32)
+            sizes = np.where(np.logical_or.reduceat(solid, starts), sizes, 0)
         lines = np.flatnonzero(sizes >= least)
         self.starts = starts[lines]
         self.lengths, self.sizes = ends[lines] - self.starts, sizes[lines]
@@ -101,10 +107,15 @@ class Lines:
 
     def find_words(self) -> None:
         """Hashes of all words, and where those of each line start and end among them."""
-        kinds = np.concatenate([[0], KINDS[self.data], [0]])
-        inside, alone = kinds == 1, kinds[1:-1] == 2
-        starts = np.flatnonzero(alone | inside[1:-1] & ~inside[:-2])
-        ends = np.flatnonzero(alone | inside[1:-1] & ~inside[2:]) + 1
+        kinds = np.zeros(len(self.data) + 2, np.uint8)
+        kinds[1:-1] = KINDS[self.data]
+        if kinds.max() < 2:
+            edges = np.flatnonzero(kinds[1:] != kinds[:-1])
+            starts, ends = edges[::2], edges[1::2]
+        else:
+            inside, alone = kinds == 1, kinds[1:-1] == 2
+            starts = np.flatnonzero(alone | inside[1:-1] & ~inside[:-2])
+            ends = np.flatnonzero(alone | inside[1:-1] & ~inside[2:]) + 1
         self.words = self.part(starts, ends - starts, 0)
         self.first_word = np.searchsorted(starts, self.starts)
         self.end_word = np.searchsorted(starts, self.starts + self.lengths)
@@ -157,39 +168,32 @@ class Lines:
         return within_edits(a, b, EDITS)
 
 
+def in_common(a: bytes, i: int, b: bytes, j: int) -> int:
+    """How many bytes from ``a[i]`` and ``b[j]`` on are equal."""
+    found, step = 0, 256
+    while (more := common_prefix(a[i + found : i + found + step], b[j + found : j + found + step])) == step:
+        found, step = found + step, 4 * step
+    return found + more
+
+
 def within_edits(a: np.ndarray, b: np.ndarray, edits: int) -> bool:
     """Whether ``a`` becomes ``b`` by at most so many edits of single elements.
 
-    Bit ``i`` of ``reach[d]`` says that ``d`` edits match the elements of ``b`` so far with a
-    prefix of ``a`` that is ``i - edits`` elements longer; other prefixes can't be reached."""
-    if abs(len(a) - len(b)) > edits:
-        return False
-    size = min(len(a), len(b))
-    differ = a[:size] != b[:size]
-    start = int(differ.argmax()) if differ.any() else size
-    size -= start
-    differ = (a[len(a) - size :] != b[len(b) - size :])[::-1]
-    end = int(differ.argmax()) if differ.any() else size
-    a, b = a[start : len(a) - end].tolist(), b[start : len(b) - end].tolist()
-    if max(len(a), len(b)) <= edits:
-        return True
-    places: dict[int, int] = defaultdict(int)
-    for i, element in enumerate(a):
-        places[element] |= 1 << (i + edits)
-    band = (1 << (2 * edits + 1)) - 1
-    reach = [((1 << (d + 1)) - 1) << edits for d in range(edits + 1)]
-    for j, element in enumerate(b):
-        same, before = places[element] >> j & band if element in places else 0, None
-        last = 0
-        for d, now in enumerate(reach):
-            new = now & same
-            if before is not None:
-                new |= before | before >> 1 | last << 1
-            before, last = now, new & band
-            reach[d] = last
-        if not last:
-            return False
-    return bool(reach[edits] >> (len(a) - len(b) + edits) & 1)
+    ``reach[shift]`` is how much of ``a`` the edits so far can match with a prefix of ``b`` that is
+    ``shift`` elements shorter.  Each further edit goes on from there as far as elements are
+    equal, so the work depends on the number of edits and hardly on the length."""
+    size, goal = a.itemsize, len(a) - len(b)
+    x, y, reach = a.tobytes(), b.tobytes(), {}
+    for edit in range(edits + 1):
+        before, reach, left = reach, {}, edits - edit
+        for shift in range(max(-edit, goal - left), min(edit, goal + left) + 1):
+            i = max(before.get(shift, -1) + 1, before.get(shift - 1, -1) + 1, before.get(shift + 1, 0))
+            i = min(i, len(a), len(b) + shift)
+            i += in_common(x, i * size, y, (i - shift) * size) // size
+            if i == len(a) and shift == goal:
+                return True
+            reach[shift] = i
+    return False
 
 
 def near_earlier(groups: list[list[bytes]]) -> list[list[int]]:
@@ -246,17 +250,61 @@ def _places(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Record
 
 
 def _keys(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """The keys of all lines.  There are many times more of them than lines, so a row holds all
+    keys of one range that were found together, and the line of each."""
     sent: set[int] = set()
+    found: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def rows() -> pa.RecordBatch:
+        keys, owners = (np.concatenate(column) for column in zip(*found))
+        ranges = (keys >> np.uint64(64 - KEY_BITS)).astype(np.uint16)
+        order = np.argsort(ranges, kind="stable")
+        sizes = np.bincount(ranges, minlength=1 << KEY_BITS)
+        some = np.flatnonzero(sizes)
+        ends = pa.py_buffer(np.concatenate([[0], np.cumsum(sizes[some]) * 8]).astype(np.int32))
+        columns = [pa.Array.from_buffers(pa.binary(), len(some), [None, ends, pa.py_buffer(c[order])]) for c in (keys, owners)]
+        return pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), *columns], ["range", "keys", "lines"])
+
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             lines = Lines([text.as_py() for text in batch.column(0).slice(at, 256)], least)
             new = [i for i, line in enumerate(lines.hashes.tolist()) if line not in sent and not sent.add(line)]
             keys, owners = lines.keys(np.array(new, np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.view(np.int64)), pa.array(lines.hashes[owners].view(np.int64))], ["key", "line"]
-            )
+            found.append((keys, lines.hashes[owners]))
+            if sum(len(keys) for keys, _ in found) >= MANY_KEYS:
+                yield rows()
+                found.clear()
             if len(sent) > REMEMBERED:
                 sent.clear()
+    if found:
+        yield rows()
+
+
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All lines that share a key with another one, and the smallest line of that key; the rows
+    of a range follow one another."""
+    now, waiting, size = None, [], 0
+
+    def met() -> pa.RecordBatch:
+        keys, lines = (np.frombuffer(b"".join(column), np.int64) for column in zip(*waiting))
+        order = np.argsort(keys)
+        keys, lines = keys[order], lines[order]
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        first, last = np.minimum.reduceat(lines, starts), np.maximum.reduceat(lines, starts)
+        counts = np.diff(starts, append=len(keys))
+        several = np.repeat(first != last, counts)
+        return pa.RecordBatch.from_arrays([pa.array(lines[several]), pa.array(np.repeat(first, counts)[several])], ["line", "group"])
+
+    for batch in batches:
+        for place, keys, lines in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            if place != now and size >= 8 * MANY_KEYS:
+                yield met()
+                waiting, size = [], 0
+            now = place
+            waiting.append((keys, lines))
+            size += len(keys)
+    if size:
+        yield met()
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -315,13 +363,9 @@ def _with_removed(docs: DataFrame, id_col: str, text_col: str, least_bytes: int,
         texts.mapInArrow(lambda x: _places(x, least_exact_bytes), "doc long, version long, number int, line long, size int"), "lines"
     )
     first = written(lines.groupBy("line").agg(F.min(where).alias("first"), F.max("size").alias("size")), "first-lines")
-    in_key = Window.partitionBy("key")  # sorted by this one number, which Spark does by its digits
-    met = texts.select("text").mapInArrow(lambda x: _keys(x, least_bytes), "key long, line long").select(
-        "line", F.min("line").over(in_key).alias("group")
-    ).where("line != group").distinct()
-    members = written(
-        met.union(met.select(F.col("group").alias("line"), "group")).distinct().join(first, "line"), "near-lines"
-    )
+    keys = texts.select("text").mapInArrow(lambda x: _keys(x, least_bytes), "range int, keys binary, lines binary")
+    met = keys.repartition("range").sortWithinPartitions("range").mapInArrow(_meet, "line long, group long")
+    members = written(met.distinct().join(first, "line"), "near-lines")
     blocks = members.groupBy("group").agg(F.ceil(F.sum("size") / most_bytes).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("line"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))

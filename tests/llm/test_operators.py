@@ -12,6 +12,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -343,3 +344,15 @@ def test_empty_tables(spark, empty):
         quality_rules.keep_good(empty), license_scan.license_labels(empty), quality_classifier.score_quality(empty, labels, F.lit(True)),
     ):
         assert found.count() == 0
+
+
+def test_keys_of_lines_travel_together_and_still_meet():
+    lines = [f"{i} apples and {i * i} pears lie in basket {i % 7}" for i in range(3000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(["\n".join(lines).encode(), (lines[5] + "s").encode()], pa.binary())], ["text"])
+    rows = [row for found in line_dedup._keys(iter([batch]), 30) for row in found.to_pylist()]
+    assert len(rows) <= 1 << line_dedup.KEY_BITS and sum(len(row["keys"]) for row in rows) >= 8 * 12 * 3000
+    columns = [pa.array([row[name] for row in rows]) for name in ("range", "keys", "lines")]
+    met = [row for found in line_dedup._meet(iter([pa.RecordBatch.from_arrays(columns, ["range", "keys", "lines"])])) for row in found.to_pylist()]
+    near = line_dedup.Lines([lines[5].encode(), (lines[5] + "s").encode()], 30).hashes.view("int64").tolist()
+    groups = [{row["group"] for row in met if row["line"] == line} for line in near]
+    assert groups[0] & groups[1]
