@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sluice.llm import (
     exact_dedup, license_scan, license_texts, line_dedup, mixing, ngram_join, packing, quality_classifier, quality_rules, repeated_text,
-    sharding,
+    sharding, tokens,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string, size int"
@@ -215,6 +215,15 @@ def test_packing_gives_back_every_token(docs, texts):
     assert len(found) == len(texts) - 1 and max(used.values()) <= 64
 
 
+def test_a_word_is_encoded_once_for_all_its_signs_and_capitals():
+    encoder = tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words = ["harbour", "Harbour,", "(HARBOUR)", "harbour's", "été.", "été", "İ.", "H\u0331.", "a×b", "x<|endoftext|>y", "<|EndOfText|>", "42.5km"]
+    ids, ends = encoder.encode(pa.array([*words, " ".join(words), None]))
+    for i, text in enumerate([*words, " ".join(words), ""]):
+        assert ids[ends[i] : ends[i + 1]].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert [part for part in encoder.places if "harbour" in part.lower()] == ["harbour"]
+
+
 def test_best_fit_takes_the_tightest_window():
     windows = packing.OpenWindows(10)
     assert [windows.place(n) for n in (7, 6, 4, 3, 10, 1)] == [(0, 0), (1, 0), (1, 6), (0, 7), (2, 0), (3, 0)]
