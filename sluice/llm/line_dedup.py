@@ -76,29 +76,30 @@ class Lines:
     """The lines of some texts that are long enough, with hashes of any of their substrings."""
 
     def __init__(self, texts: list[bytes], least: int):
-        decoded = [text.decode() for text in texts]
-        self.data = data = np.frombuffer("\n".join(decoded).encode("utf-32-le"), np.uint32)
+        joined = b"\n".join(texts)
+        raw, self.data = np.frombuffer(joined, np.uint8), np.frombuffer(joined.decode().encode("utf-32-le"), np.uint32)
+        data = self.data
         _powers.grow(len(data) + 1)
-        breaks = np.flatnonzero(data == 10)
-        starts, ends = np.concatenate([[0], breaks + 1]), np.concatenate([breaks, [len(data)]])
-        # Characters from these on take one more byte of UTF-8 each.
-        more = None
-        if data.size and data.max() > 127:
-            more = np.zeros(len(data) + 1, np.int64)
-            np.cumsum((data > 0x7F).view(np.uint8) + (data > 0x7FF) + (data > 0xFFFF), out=more[1:])
-        sizes = ends - starts if more is None else ends - starts + more[ends] - more[starts]
+        breaks = np.flatnonzero(raw == 10)
+        low = np.concatenate([[0], breaks + 1])
+        sizes = np.concatenate([breaks, [len(raw)]]) - low
         if least == 1:  # any line that is not blank
-            solid = np.zeros(len(data) + 1, bool)  # a line break isn't solid, so each line may include its own
-            solid[:-1] = (data < 9) | (data > 13) & (data != 32)
-            sizes = np.where(np.logical_or.reduceat(solid, starts), sizes, 0)
+            solid = np.zeros(len(raw) + 1, bool)  # a line break isn't solid, so each line may include its own
+            solid[:-1] = (raw < 9) | (raw > 13) & (raw != 32)
+            sizes = np.where(np.logical_or.reduceat(solid, low), sizes, 0)
+        if len(raw) > len(data):  # places of characters, not of bytes
+            breaks = np.flatnonzero(data == 10)
+        starts, ends = np.concatenate([[0], breaks + 1]), np.concatenate([breaks, [len(data)]])
         lines = np.flatnonzero(sizes >= least)
         self.starts = starts[lines]
         self.lengths, self.sizes = ends[lines] - self.starts, sizes[lines]
-        text_starts = np.cumsum([0, *(len(text) + 1 for text in decoded[:-1])])
-        self.texts = np.searchsorted(text_starts, self.starts, "right") - 1
-        self.numbers = lines - np.searchsorted(starts, text_starts)[self.texts]
+        first_lines = np.cumsum([0, *(text.count(b"\n") + 1 for text in texts[:-1])])
+        self.texts = np.searchsorted(first_lines, lines, "right") - 1
+        self.numbers = lines - first_lines[self.texts]
+        values = CHARACTERS[data]
+        values *= _powers.up[: len(data)]
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(CHARACTERS[data] * _powers.up[: len(data)], out=self.sums[1:])
+        np.cumsum(values, out=self.sums[1:])
         self.hashes = self.part(self.starts, self.lengths, 0)
 
     def part(self, start: np.ndarray, size: np.ndarray, kind: np.ndarray | int) -> np.ndarray:
@@ -108,7 +109,9 @@ class Lines:
     def find_words(self) -> None:
         """Hashes of all words, and where those of each line start and end among them."""
         kinds = np.zeros(len(self.data) + 2, np.uint8)
-        kinds[1:-1] = KINDS[self.data]
+        kinds[1:-1] = np.frombuffer(np.minimum(self.data, 255).astype(np.uint8).tobytes().translate(KINDS[:256].tobytes()), np.uint8)
+        far = np.flatnonzero(self.data > 255)
+        kinds[1 + far] = KINDS[self.data[far]]
         if kinds.max() < 2:
             edges = np.flatnonzero(kinds[1:] != kinds[:-1])
             starts, ends = edges[::2], edges[1::2]
@@ -157,10 +160,11 @@ class Lines:
             np.minimum.at(found.reshape(-1), row * RANGES + column, values)
         return found
 
-    def near(self, i: int, j: int) -> bool:
+    def near(self, i: int, j: int, apart: int = 0) -> bool:
+        """Whether two lines are near, if the counts of their words differ by ``apart`` at least."""
         a, b = (self.words[self.first_word[k] : self.end_word[k]] for k in (i, j))
         edits = min(len(a), len(b)) // WORDS_AN_EDIT
-        if edits and within_edits(a, b, edits):
+        if apart <= 2 * edits and edits and within_edits(a, b, edits):
             return True
         if abs(self.lengths[i] - self.lengths[j]) > EDITS:
             return False
@@ -216,10 +220,11 @@ def near_earlier(groups: list[list[bytes]]) -> list[list[int]]:
     edits = np.minimum(words[earlier], words[later]) // WORDS_AN_EDIT
     able = (np.abs(words[earlier] - words[later]) <= edits) | (np.abs(lines.lengths[earlier] - lines.lengths[later]) <= EDITS)
     earlier, later, edits = earlier[able], later[able], edits[able]
-    able = np.abs(counts[earlier] - counts[later]).sum(1) <= np.maximum(2 * edits, 4 * EDITS)
+    apart = np.abs(counts[earlier] - counts[later]).sum(1)
+    able = apart <= np.maximum(2 * edits, 4 * EDITS)
     near: set[int] = set()
-    for i, j in zip(later[able].tolist(), earlier[able].tolist()):
-        if i not in near and lines.near(j, i):
+    for i, j, least in zip(later[able].tolist(), earlier[able].tolist(), apart[able].tolist()):
+        if i not in near and lines.near(j, i, least):
             near.add(i)
     for group in groups:
         found = [i - low for i in range(low, low + len(group)) if i in near]
@@ -337,7 +342,7 @@ def _with_removed(docs: DataFrame, id_col: str, text_col: str, least_bytes: int,
     n_doc, n_version, n_wanted, n_removed, n_of = fresh_names(docs, "line_doc", "line_version", "wanted", "removed_lines", "of")
     keyed = docs.withColumns({n_doc: F.col(id_col).cast("long"), n_version: F.xxhash64(text_of(text_col))})
     texts = keyed.select(
-        F.col(n_doc).alias("doc"), F.col(n_version).alias("version"), F.encode(text_of(text_col), "utf-8").alias("text")
+        F.col(n_doc).alias("doc"), F.col(n_version).alias("version"), text_of(text_col).cast("binary").alias("text")
     )
 
     def beside(rows: DataFrame, how: str) -> DataFrame:
@@ -349,14 +354,16 @@ def _with_removed(docs: DataFrame, id_col: str, text_col: str, least_bytes: int,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text, wanted in zip(batch.column(text_col), batch.column(n_wanted)):
-                lines = text.as_py().encode().split(b"\n")
-                rows += [(w["group"], w["line"], w["doc"], w["version"], w["number"], lines[w["number"]]) for w in wanted.as_py()]
-            names = ["group", "line", "doc", "version", "number", "text"]
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-            columns = zip(*rows) if rows else [[]] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
+            wanted, found = batch.column(n_wanted), []
+            rows = wanted.flatten()
+            columns = [rows.field(i) for i in range(rows.type.num_fields)]
+            numbers, ends = columns[-1].to_pylist(), np.cumsum(wanted.value_lengths().to_numpy()).tolist()
+            for text, low, high in zip(batch.column(text_col).cast(pa.binary()).to_pylist(), [0, *ends], ends):
+                lines = text.split(b"\n")
+                found += [lines[number] for number in numbers[low:high]]
+            yield pa.RecordBatch.from_arrays(
+                [*columns, pa.array(found, pa.binary())], ["group", "line", "doc", "version", "number", "text"]
+            )
 
     where = F.struct(F.col("doc").isNull().alias("missing"), "doc", "version", "number")
     lines = written(

@@ -200,6 +200,15 @@ def test_large_groups_of_lines_are_compared_by_blocks(spark, monkeypatch, tmp_pa
     assert sizes and max(sizes) < 60
 
 
+def test_lines_with_too_many_other_words_are_told_apart_by_counts(monkeypatch):
+    compared = []
+    monkeypatch.setattr(line_dedup, "within_edits", lambda a, b, edits: compared.append(edits) or True)
+    words = [f"word{i}" for i in range(24)]
+    other, near = [*words[:21], "altogether", "different", "conclusions"], [*words[:23], "somewhere"]
+    assert line_dedup.near_earlier([[" ".join(words).encode(), " ".join(other).encode()]]) == [[]] and not compared
+    assert line_dedup.near_earlier([[" ".join(words).encode(), " ".join(near).encode()]]) == [[1]] and compared == [1]
+
+
 def test_packing_gives_back_every_token(docs, texts):
     from tokenizers import Tokenizer
 
